@@ -125,3 +125,9 @@ def fill_template(template: str, text: Column | str, placeholder: str = "{text}"
         pieces.append(_c(text))
         pieces.append(F.lit(part))
     return F.concat(*pieces)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    wall = _c(ts).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), wall))
