@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sieveworks.functions.text import (
     cloze_repairs,
@@ -143,7 +143,9 @@ def generate_text(df: DataFrame, prompt_col: str, model_fn: ModelFn, out_col: st
     is not called twice.
     """
     err_col = f"{out_col}_error"
-    schema = df.schema.add(out_col, "string").add(err_col, "string")
+    schema = T.StructType(
+        [*df.schema.fields, T.StructField(out_col, T.StringType()), T.StructField(err_col, T.StringType())]
+    )
 
     def call_batches(batches):
         for pdf in batches:
@@ -157,7 +159,7 @@ def generate_text(df: DataFrame, prompt_col: str, model_fn: ModelFn, out_col: st
                 except Exception as exc:  # a failed call yields NULL, never a failed task
                     outs.append(None)
                     errs.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(**{out_col: pd.Series(outs, dtype=object), err_col: pd.Series(errs, dtype=object)})
+            yield pdf.assign(**{out_col: outs, err_col: errs})
 
     return df.mapInPandas(call_batches, schema)
 

@@ -49,23 +49,29 @@ def first_seen(titles: DataFrame) -> DataFrame:
     return titles.groupBy("run_id", "title").agg(F.min("pass_no").alias("first_pass"))
 
 
-def title_growth(snapshots: DataFrame) -> DataFrame:
-    """Per (run, pass): visible titles, titles new at that pass, running distinct count."""
-    passes = pass_titles(snapshots).select("run_id", "pass_no", F.size("titles").cast("long").alias("items"))
-    firsts = first_seen(extract_titles(snapshots))
+def pass_items(snapshots: DataFrame) -> DataFrame:
+    """Per stored pass: (run, feed, pass, number of visible titles)."""
+    return pass_titles(snapshots).select("run_id", "feed", "pass_no", F.size("titles").cast("long").alias("items"))
+
+
+def growth_from(firsts: DataFrame, passes: DataFrame) -> DataFrame:
+    """Per (run, pass): items, titles first seen at that pass and the running distinct count."""
     new = firsts.groupBy("run_id", F.col("first_pass").alias("pass_no")).agg(F.count(F.lit(1)).alias("new_titles"))
-    joined = passes.join(new, ["run_id", "pass_no"], "left").withColumn(
+    joined = passes.select("run_id", "feed", "pass_no", "items").join(new, ["run_id", "pass_no"], "left").withColumn(
         "new_titles", F.coalesce(F.col("new_titles"), F.lit(0)).cast("long")
     )
     w = Window.partitionBy("run_id").orderBy("pass_no").rowsBetween(Window.unboundedPreceding, 0)
     return joined.withColumn("cumulative", F.sum("new_titles").over(w).cast("long")).select(
-        "run_id", "pass_no", "items", "new_titles", "cumulative"
+        "run_id", "feed", "pass_no", "items", "new_titles", "cumulative"
     )
 
 
-def stop_passes(snapshots: DataFrame, cap: int | None = CAP, patience: int = PATIENCE) -> DataFrame:
+def title_growth(snapshots: DataFrame) -> DataFrame:
+    return growth_from(first_seen(extract_titles(snapshots)), pass_items(snapshots)).drop("feed")
+
+
+def stop_passes(growth: DataFrame, cap: int | None = CAP, patience: int = PATIENCE) -> DataFrame:
     """Per run, the last pass that counts (``stop_pass``) and whether it collects anything."""
-    growth = title_growth(snapshots)
     w = Window.partitionBy("run_id").orderBy("pass_no")
     stale_window = w.rowsBetween(-(patience - 1), 0)
     limit = max_passes(cap)
@@ -81,36 +87,39 @@ def stop_passes(snapshots: DataFrame, cap: int | None = CAP, patience: int = PAT
         stop_here = stop_here | (F.col("cumulative") >= cap) | (F.col("_ordinal") >= limit)
     per_run = marked.groupBy("run_id").agg(
         F.min(F.when(stop_here, F.col("pass_no"))).alias("_stop"),
+        F.max("feed").alias("feed"),
         F.max("pass_no").alias("_last"),
         F.max(F.when(F.col("pass_no") == 1, F.col("items"))).alias("_items1"),
         F.max(F.when(F.col("pass_no") == 2, F.col("items"))).alias("_items2"),
     )
     return per_run.select(
         "run_id",
+        "feed",
         F.coalesce(F.col("_stop"), F.col("_last")).alias("stop_pass"),
         (~(F.coalesce(F.col("_items1") == 0, F.lit(False)) & F.coalesce(F.col("_items2") == 0, F.lit(False))))
         .alias("collects"),
     )
 
 
-def collect_titles(snapshots: DataFrame, cap: int | None = CAP, patience: int = PATIENCE) -> DataFrame:
-    """Titles each run gathers under the cap, patience and pass-limit stop rules.
+def collect_from(firsts: DataFrame, passes: DataFrame, cap: int | None = CAP, patience: int = PATIENCE) -> DataFrame:
+    """Collected titles from first-seen passes and per-pass item counts.
 
     At each pass, titles not yet collected are added in code-point order
     until the run holds ``cap`` titles, so a title's place is its rank by
-    (first pass, title); the cap keeps the first ``cap`` of those that were
-    first seen no later than the stop pass.
+    (first pass, title); the cap keeps the first ``cap`` of those first
+    seen no later than the stop pass.  ``firsts`` may be cut to each run's
+    first ``cap`` titles by that rank without changing the result.
     """
-    titles = extract_titles(snapshots)
-    feeds = distinct_snapshots(snapshots).select("run_id", "feed").dropDuplicates(["run_id"])
-    firsts = first_seen(titles)
-    stops = stop_passes(snapshots, cap, patience).filter(F.col("collects"))
+    stops = stop_passes(growth_from(firsts, passes), cap, patience).filter(F.col("collects"))
     eligible = firsts.join(stops, "run_id", "inner").filter(F.col("first_pass") <= F.col("stop_pass"))
     if cap is not None:
         eligible = ranked_per_group(eligible, ["run_id"], cap, [F.col("first_pass"), F.col("title")], "_rank")
-    return eligible.join(feeds, "run_id", "left").select(
-        "run_id", "feed", "title", F.col("first_pass").cast("int").alias("first_pass")
-    )
+    return eligible.select("run_id", "feed", "title", F.col("first_pass").cast("int").alias("first_pass"))
+
+
+def collect_titles(snapshots: DataFrame, cap: int | None = CAP, patience: int = PATIENCE) -> DataFrame:
+    """Titles each run gathers under the cap, patience and pass-limit stop rules."""
+    return collect_from(first_seen(extract_titles(snapshots)), pass_items(snapshots), cap, patience)
 
 
 def title_preview(collected: DataFrame, n: int = 20) -> DataFrame:

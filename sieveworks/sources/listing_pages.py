@@ -67,15 +67,13 @@ def _details(article) -> F.Column:
     return F.transform(H.child_html_with_class(article, "span", "item-detail"), lambda d: F.lower(inner_text(d)))
 
 
-def parse_articles(pages: DataFrame) -> DataFrame:
-    """One row per listing card of the given pages, with typed fields.
+CARD_TYPE = (
+    "struct<position: int, id: string, title: string, price: bigint, price_mq: double, rooms: bigint, area: bigint>"
+)
 
-    Expects the ``_articles`` column added by :func:`with_article_counts`.
-    """
-    exploded = pages.select(
-        "crawl_id", "segment", "page_no", "fetched_at", F.posexplode("_articles").alias("_pos", "_a")
-    )
-    a = F.col("_a")
+
+def card_fields(a: F.Column, position: F.Column) -> F.Column:
+    """Typed fields of one listing card (the HTML of one ``<article>``)."""
     tag = H.opening_tag(a)
     title = trim_ws(H.first_child_text_with_class(a, "a", "item-link"))
     price_text = H.first_child_text_with_class(a, "span", "item-price")
@@ -93,26 +91,37 @@ def parse_articles(pages: DataFrame) -> DataFrame:
         .when(rooms_d.contains("quadrilocale"), F.lit(4).cast("bigint"))
         .otherwise(parse_integer(rooms_d))
     )
-    out = exploded.select(
-        "crawl_id",
-        "segment",
-        "page_no",
-        "fetched_at",
-        (F.col("_pos") + 1).cast("int").alias("position"),
+    price = F.when(price_text.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(price_text))
+    area = F.when(area_d.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(area_d))
+    shown = F.when(by_area_text.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(by_area_text)).cast("double")
+    price_mq = F.when((shown == 0) & (area > 0), round_half_away(price / area, 2)).otherwise(shown)
+    return F.struct(
+        position.cast("int").alias("position"),
         H.attr(tag, "data-element-id").alias("id"),
         F.coalesce(title, F.lit("N/A")).alias("title"),
-        F.when(price_text.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(price_text)).alias("price"),
-        F.when(by_area_text.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(by_area_text))
-        .cast("double").alias("_pmq"),
+        price.alias("price"),
+        price_mq.alias("price_mq"),
         rooms.alias("rooms"),
-        F.when(area_d.isNull(), F.lit(0).cast("bigint")).otherwise(parse_integer(area_d)).alias("area"),
+        area.alias("area"),
+    )
+
+
+def page_cards(articles: F.Column) -> F.Column:
+    """Array of typed cards of a page, positions numbered from 1."""
+    return F.transform(articles, lambda a, i: card_fields(a, i + 1))
+
+
+def parse_articles(pages: DataFrame) -> DataFrame:
+    """One row per listing card of the given pages, with typed fields.
+
+    Expects the ``_articles`` column added by :func:`with_article_counts`.
+    """
+    exploded = pages.select(
+        "crawl_id", "segment", "page_no", "fetched_at", F.posexplode("_articles").alias("_pos", "_a")
     )
-    return out.withColumn(
-        "price_mq",
-        F.when(
-            (F.col("_pmq") == 0) & (F.col("area") > 0), round_half_away(F.col("price") / F.col("area"), 2)
-        ).otherwise(F.col("_pmq")),
-    ).drop("_pmq")
+    return exploded.select(
+        "crawl_id", "segment", "page_no", "fetched_at", card_fields(F.col("_a"), F.col("_pos") + 1).alias("_c")
+    ).select("crawl_id", "segment", "page_no", "fetched_at", "_c.*")
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:

@@ -36,3 +36,8 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob matching exactly the stored file of a table, usable as a file-stream source."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")

@@ -1,0 +1,50 @@
+"""Replay-safe state tables for ``foreachBatch`` streams.
+
+Each micro-batch ``N`` reads the committed state of batches ``< N`` and
+writes its own output into partition ``batch=N`` with dynamic partition
+overwrite.  A replayed batch therefore recomputes the same rows from the same
+earlier state and replaces only its own partition: nothing is admitted twice
+and nothing is lost after a stop, a restart or an executor loss.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def read_state(spark: SparkSession, root: str, name: str, schema: str, before_batch: int | None = None) -> DataFrame:
+    """Committed rows of state table ``name`` (all batches, or those before ``before_batch``)."""
+    path = os.path.join(root, name)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch BIGINT")
+    df = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
+    if before_batch is not None:
+        df = df.filter(F.col("batch") < before_batch)
+    return df
+
+
+def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Replace partition ``batch=batch_id`` of state table ``name`` with ``df``."""
+    (
+        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(os.path.join(root, name))
+    )
+
+
+def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the latest batch per key (a key's state is replaced by each batch that touches it)."""
+    last = df.groupBy(*keys).agg(F.max("batch").alias("_last"))
+    return df.join(last, keys).filter(F.col("batch") == F.col("_last")).drop("_last")
