@@ -25,7 +25,7 @@ def write_snapshot(df: DataFrame, path: str, sep: str = ",", header: bool = True
     """Write a CSV snapshot with a header; nothing is written when ``df`` is empty."""
     if df.isEmpty():
         return None
-    df.write.mode("errorifexists").option("header", header).option("sep", sep).csv(path)
+    df.write.mode("errorifexists").option("header", header).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("sep", sep).csv(path)
     return path
 
 
@@ -42,7 +42,7 @@ def write_delimited_decimal_comma(df: DataFrame, path: str, columns: list[str],
             out.append(F.translate(F.col(c).cast("string"), ".", ",").alias(c))
         else:
             out.append(F.col(c))
-    df.select(*out).write.mode(mode).option("header", True).option("sep", sep).csv(path)
+    df.select(*out).write.mode(mode).option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("sep", sep).csv(path)
     return path
 
 
