@@ -74,7 +74,9 @@ def split_paragraphs(pages: DataFrame) -> DataFrame:
     whitespace contributes the newline before it as context.  A running sum
     of breaks over the document's pages gives every piece its paragraph.
     """
-    distinct = pages.dropDuplicates(["doc_id", "page_no"]).filter(F.col("text") != "")
+    # one exchange by document serves the de-duplication, the page window and the paragraph grouping
+    by_doc = pages.select("doc_id", "page_no", "text").repartition("doc_id")
+    distinct = first_per_key(by_doc, ["doc_id", "page_no"], ["text"]).filter(F.col("text") != "")
     split = distinct.select(
         "doc_id", "page_no", F.split(F.col("text"), PARAGRAPH_BREAK, -1).alias("pieces")
     ).withColumns(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieveworks.functions.text import decode_entities, trim_ws
+from sieveworks.operators.incremental import first_per_key
 from sieveworks.operators.ranking import ranked_per_group
 from sieveworks.sources import html as H
 
@@ -25,23 +26,30 @@ def max_passes(cap: int | None) -> int | None:
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    return snapshots.dropDuplicates(["run_id", "pass_no"])
+    """Identical repeated passes (same run and pass number) once."""
+    return first_per_key(snapshots, ["run_id", "pass_no"], ["captured_at"])
 
 
 def pass_titles(snapshots: DataFrame) -> DataFrame:
     """Per stored pass: its run, feed, time and the array of distinct visible titles."""
     raw = H.attr_values_of(F.col("html"), "div", "data-title", ("data-testid", "titleItem"))
     cleaned = F.filter(F.transform(raw, lambda t: trim_ws(decode_entities(t))), lambda t: t.isNotNull() & (t != ""))
-    return distinct_snapshots(snapshots).select(
-        "run_id", "feed", "pass_no", "captured_at", F.array_distinct(cleaned).alias("titles")
-    )
+    parsed = snapshots.select("run_id", "feed", "pass_no", "captured_at", F.array_distinct(cleaned).alias("titles"))
+    return distinct_snapshots(parsed)
+
+
+def titles_of(parsed: DataFrame) -> DataFrame:
+    """One row per title of parsed passes (see :func:`pass_titles`)."""
+    return parsed.select("run_id", "feed", "pass_no", "captured_at", F.explode("titles").alias("title"))
+
+
+def items_of(parsed: DataFrame) -> DataFrame:
+    return parsed.select("run_id", "feed", "pass_no", F.size("titles").cast("long").alias("items"))
 
 
 def extract_titles(snapshots: DataFrame) -> DataFrame:
     """One row per distinct (run, pass, title), with the pass's feed and capture time."""
-    return pass_titles(snapshots).select(
-        "run_id", "feed", "pass_no", "captured_at", F.explode("titles").alias("title")
-    )
+    return titles_of(pass_titles(snapshots))
 
 
 def first_seen(titles: DataFrame) -> DataFrame:
@@ -51,7 +59,7 @@ def first_seen(titles: DataFrame) -> DataFrame:
 
 def pass_items(snapshots: DataFrame) -> DataFrame:
     """Per stored pass: (run, feed, pass, number of visible titles)."""
-    return pass_titles(snapshots).select("run_id", "feed", "pass_no", F.size("titles").cast("long").alias("items"))
+    return items_of(pass_titles(snapshots))
 
 
 def growth_from(firsts: DataFrame, passes: DataFrame) -> DataFrame:
@@ -134,7 +142,7 @@ def feed_titles(titles: DataFrame) -> DataFrame:
 
 def approx_distinct_titles(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct titles per feed (HyperLogLog++, fixed memory per feed)."""
-    runs = distinct_snapshots(snapshots).groupBy("feed").agg(F.count_distinct("run_id").alias("runs"))
+    runs = snapshots.groupBy("feed").agg(F.count_distinct("run_id").alias("runs"))
     approx = extract_titles(snapshots).groupBy("feed").agg(
         F.approx_count_distinct("title", rsd).alias("approx_titles")
     )

@@ -32,7 +32,7 @@ def listing_url(listing_id: Column | str) -> Column:
 
 def kept_articles(pages: DataFrame) -> DataFrame:
     """Cards of the pages a crawl would have read (page limits, stop at an empty page)."""
-    return lp.parse_articles(lp.pages_until_empty(pages))
+    return lp.explode_cards(lp.pages_until_empty(pages))
 
 
 def first_occurrences(articles: DataFrame) -> DataFrame:

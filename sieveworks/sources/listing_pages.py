@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from sieveworks.functions.numbers import parse_integer, round_half_away
 from sieveworks.functions.text import inner_text, trim_ws
+from sieveworks.operators.incremental import first_per_key
 from sieveworks.sources import html as H
 
 # Page limits per segment: how many result pages a crawl may read.
 PAGE_LIMITS = {"flipping": 3, "premium": 2}
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Stored pages of the homes site, identical repeated pages once."""
-    return pages.filter(F.col("site") == "homes").dropDuplicates(["crawl_id", "page_no"])
+def homes_pages(pages: DataFrame) -> DataFrame:
+    return pages.filter(F.col("site") == "homes")
 
 
 def listing_articles(html) -> F.Column:
@@ -35,30 +35,40 @@ def listing_articles(html) -> F.Column:
     return F.filter(arts, qualifies)
 
 
-def with_article_counts(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_articles", listing_articles(F.col("html")))
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Homes pages parsed where they are read: card count and typed cards per page.
+
+    Parsing happens before any shuffle, so only the small parsed rows move;
+    identical repeated pages (same crawl and page number) are then kept once.
+    """
+    with_arts = homes_pages(pages).select(
+        "crawl_id", F.col("section").alias("segment"), "page_no", "fetched_at",
+        listing_articles(F.col("html")).alias("_articles"),
+    )
+    parsed = with_arts.select(
+        "crawl_id", "segment", "page_no", "fetched_at",
+        F.size("_articles").cast("int").alias("articles"),
+        page_cards(F.col("_articles")).alias("cards"),
+    )
+    return first_per_key(parsed, ["crawl_id", "page_no"], ["fetched_at"])
 
 
 def pages_until_empty(pages: DataFrame, limits: dict[str, int] = PAGE_LIMITS) -> DataFrame:
     """Per crawl, the pages within the limit that come before the first empty page.
 
-    Returns the page rows with ``segment``, ``articles`` (count) and the
-    ``_articles`` array, so extraction does not parse the HTML twice.  The
-    window is per crawl, and a crawl has a handful of pages.
+    Returns parsed page rows (``articles`` count and ``cards``).  The window
+    is per crawl over page rows, and a crawl has a handful of pages.
     """
-    parsed = with_article_counts(distinct_pages(pages)).withColumn(
-        "articles", F.size("_articles").cast("int")
-    )
+    parsed = parsed_pages(pages)
     limit = F.lit(None).cast("int")
     for seg, n in limits.items():
-        limit = F.when(F.col("section") == seg, F.lit(n)).otherwise(limit)
+        limit = F.when(F.col("segment") == seg, F.lit(n)).otherwise(limit)
     w = Window.partitionBy("crawl_id")
     first_empty = F.min(F.when(F.col("articles") == 0, F.col("page_no"))).over(w)
     return (
         parsed.withColumn("_first_empty", first_empty)
         .filter(F.col("page_no") <= limit)
         .filter(F.col("_first_empty").isNull() | (F.col("page_no") < F.col("_first_empty")))
-        .withColumn("segment", F.col("section"))
         .drop("_first_empty")
     )
 
@@ -111,20 +121,11 @@ def page_cards(articles: F.Column) -> F.Column:
     return F.transform(articles, lambda a, i: card_fields(a, i + 1))
 
 
-def parse_articles(pages: DataFrame) -> DataFrame:
-    """One row per listing card of the given pages, with typed fields.
-
-    Expects the ``_articles`` column added by :func:`with_article_counts`.
-    """
-    exploded = pages.select(
-        "crawl_id", "segment", "page_no", "fetched_at", F.posexplode("_articles").alias("_pos", "_a")
-    )
-    return exploded.select(
-        "crawl_id", "segment", "page_no", "fetched_at", card_fields(F.col("_a"), F.col("_pos") + 1).alias("_c")
-    ).select("crawl_id", "segment", "page_no", "fetched_at", "_c.*")
+def explode_cards(pages: DataFrame) -> DataFrame:
+    """One row per card of parsed page rows."""
+    return pages.select("crawl_id", "segment", "page_no", "fetched_at", F.inline("cards"))
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:
     """Every listing card on every stored homes page (no page limit)."""
-    parsed = with_article_counts(distinct_pages(pages)).withColumn("segment", F.col("section"))
-    return parse_articles(parsed)
+    return explode_cards(parsed_pages(pages))

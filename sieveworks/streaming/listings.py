@@ -28,15 +28,7 @@ PAGE_STATE = (
 
 
 def parse_page_batch(pages: DataFrame) -> DataFrame:
-    parsed = lp.with_article_counts(lp.distinct_pages(pages))
-    return parsed.select(
-        "crawl_id",
-        F.col("section").alias("segment"),
-        "page_no",
-        "fetched_at",
-        F.size("_articles").cast("int").alias("articles"),
-        lp.page_cards(F.col("_articles")).alias("cards"),
-    )
+    return lp.parsed_pages(pages)
 
 
 def released_pages(pages: DataFrame, limits: dict[str, int] = lp.PAGE_LIMITS) -> DataFrame:

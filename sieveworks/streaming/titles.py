@@ -25,9 +25,9 @@ PASS_STATE = "run_id STRING, feed STRING, pass_no INT, items BIGINT"
 def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | None = tt.CAP) -> None:
     spark = batch.sparkSession
     prev_passes = read_state(spark, state_root, "passes", PASS_STATE, before_batch=batch_id).drop("batch")
-    snaps = tt.distinct_snapshots(batch).join(prev_passes.select("run_id", "pass_no"), ["run_id", "pass_no"], "left_anti")
-    new_passes = tt.pass_items(snaps)
-    new_titles = tt.extract_titles(snaps).select("run_id", "title", F.col("pass_no").alias("first_pass"))
+    parsed = tt.pass_titles(batch).join(prev_passes.select("run_id", "pass_no"), ["run_id", "pass_no"], "left_anti")
+    new_passes = tt.items_of(parsed)
+    new_titles = tt.titles_of(parsed).select("run_id", "title", F.col("pass_no").alias("first_pass"))
     touched = new_passes.select("run_id").distinct()
     prev_titles = latest_per_key(
         read_state(spark, state_root, "titles", TITLE_STATE, before_batch=batch_id), ["run_id"]
