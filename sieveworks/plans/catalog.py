@@ -130,6 +130,20 @@ def write_category_paths(paths: DataFrame, path: str) -> str | None:
     return write_snapshot(paths, path, sep=";")
 
 
+def write_category_urls(urls: DataFrame, path: str) -> str | None:
+    """The category id and URL file with a header; nothing is written when no URL is found."""
+    return write_snapshot(urls.select("category_id", "url"), path)
+
+
+def write_dead_letters(letters: DataFrame, root: str, run_id: str) -> str | None:
+    """Dead letters as JSON lines in a new file per run, written only when there are rows.
+
+    Readers take the latest run folder, so a run with no dead letters leaves
+    the previous file in place.
+    """
+    return write_json_lines(letters, os.path.join(root, f"run={run_id}"))
+
+
 def extract_category_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.category_urls(read_table(spark, tables_dir, "site_documents"))
 

@@ -19,7 +19,6 @@ from sieveworks.operators.incremental import first_per_key, number_within_groups
 from sieveworks.operators.responses import enrich_geo as _enrich_geo
 from sieveworks.operators.responses import geo_status_counts as _geo_status_counts
 from sieveworks.sources import listing_pages as lp
-from sieveworks.sources.sinks import write_new_version
 from sieveworks.sources.tables import read_table
 
 LISTING_URL_PREFIX = "https://www.casedimora.example/immobile/"
@@ -154,27 +153,37 @@ def listing_run_summary(spark: SparkSession, tables_dir: str, run_date: str | No
 
 @dataclass
 class IngestRun:
-    added: int
+    counts: dict
     master_path: str | None
 
 
 def run_ingest(pages: DataFrame, responses: DataFrame, listings: DataFrame, out_root: str,
-               version: str, run_date: str) -> IngestRun:
-    """The ingest job: write the next master version (stored rows, then added rows).
+               version: str, run_date: str, history: DataFrame | None = None) -> IngestRun:
+    """The ingest job: write the next master version, one folder per segment.
 
-    Nothing is written when no row is new.  The version being read is never
-    touched; the new one goes to ``out_root/version=<version>`` partitioned
-    by segment.
+    Each segment's folder holds its stored rows followed by its added rows
+    (``seq`` continues the stored order).  Nothing is written when no row is
+    new; the version being read is never touched.  Returns the run counts.
     """
     added = ingest_rows(pages, responses, listings, run_date).persist()
-    n = added.count()
+    counts = added.agg(
+        F.count(F.lit(1)).alias("unseen"),
+        F.count(F.when(mk.is_resolved_zone(F.col("geo_id")), F.lit(1))).alias("geo_ok"),
+    ).first().asDict()
+    counts["scraped"] = kept_articles(pages).count()
+    counts["geo_failed"] = counts["unseen"] - counts["geo_ok"]
+    if history is not None:
+        scored = mk.score_candidates(mk.valid_listings(listings), history)
+        counts["analysed"] = scored.count()
+        counts["accepted"] = scored.filter(F.col("is_deal")).count()
     path = None
-    if n > 0:
+    if counts["unseen"] > 0:
         stored = mk.stored_listings(listings).select(*mk.LISTING_COLS)
         merged = stored.unionByName(added)
-        path = write_new_version(merged, out_root, version)
+        path = os.path.join(out_root, f"version={version}")
+        merged.write.mode("errorifexists").partitionBy("segment").parquet(path)
     added.unpersist()
-    return IngestRun(n, path)
+    return IngestRun(counts, path)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
