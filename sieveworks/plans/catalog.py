@@ -64,6 +64,23 @@ def cheapest_protein(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def catalog_nutrient_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per top-level category: products and the share of them with each nutrient filled.
+
+    Products are the first stored row per id, read as in typed_catalog;
+    missing categories are grouped under their stored text.  A low share
+    points at labels the nutrient rules do not recognise yet.
+    """
+    products = cat.first_products(read_table(spark, tables_dir, "catalog"))
+    top = F.when(cat.is_missing_category(F.col("category")), F.col("category")).otherwise(
+        cat.top_category(F.col("category"))
+    )
+    return products.groupBy(top.alias("top_category")).agg(
+        F.count(F.lit(1)).alias("products"),
+        *[F.round(F.avg(F.col(c).isNotNull().cast("double")), 4).alias(f"{c}_share") for c in NUTRIENTS],
+    )
+
+
 # --- category pages and backfill -------------------------------------------
 
 def category_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,6 +151,31 @@ def listing_run_summary(spark: SparkSession, tables_dir: str, run_date: str | No
     )
 
 
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored listings whose card on this run's kept pages shows another price.
+
+    Stored rows never update, so this is the view of what changed on the
+    site: one row per (segment, id) found in both, with the stored and the
+    current price and price per m², the change in euro and percent, and the
+    page where the current card was first seen.
+    """
+    pages, _, listings = _inputs(spark, tables_dir)
+    current = first_occurrences(kept_articles(pages)).select(
+        "segment", "id", F.col("price").alias("current_price"), F.col("price_mq").alias("current_price_mq"),
+        "crawl_id", "page_no", "fetched_at",
+    )
+    stored = mk.stored_listings(listings).select(
+        "segment", "id", F.col("price").alias("stored_price"), F.col("price_mq").alias("stored_price_mq")
+    )
+    joined = current.join(stored, ["segment", "id"], "inner").filter(F.col("current_price") != F.col("stored_price"))
+    change = F.col("current_price") - F.col("stored_price")
+    return joined.select(
+        "segment", "id", "stored_price", "current_price", change.alias("price_change"),
+        F.when(F.col("stored_price") > 0, F.round(change / F.col("stored_price") * 100.0, 2)).alias("change_pct"),
+        "stored_price_mq", "current_price_mq", "crawl_id", "page_no", "fetched_at",
+    )
+
+
 @dataclass
 class IngestRun:
     counts: dict

@@ -138,3 +138,12 @@ def test_backfill_only_missing_categories(spark):
     assert [out[k]["backfilled"] for k in "12345"] == [True, True, True, False, False]
     with pytest.raises(ValueError):
         cat.typed_catalog(catalog.drop("url"))
+
+
+def test_nutrient_coverage_shares(spark, sf001):
+    from sieveworks.plans.catalog import catalog_nutrient_coverage
+
+    rows = rows_of(catalog_nutrient_coverage(spark, sf001))
+    assert rows and all(0.0 <= r["energy_share"] <= 1.0 for r in rows)
+    total = sum(r["products"] for r in rows)
+    assert total == spark.read.parquet(f"{sf001}/catalog.parquet").select("id").distinct().count()

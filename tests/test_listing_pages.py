@@ -93,3 +93,12 @@ def test_ingest_admits_new_ids_once(spark, sf001):
             .groupBy("segment").agg(F.max("seq").alias("m")).collect()}
     for seg, seqs in by_seg.items():
         assert sorted(seqs) == list(range(last[seg] + 1, last[seg] + 1 + len(seqs)))
+
+
+def test_price_changes_are_real_changes(spark, sf001):
+    changes = rows_of(ingest.listing_price_changes(spark, sf001))
+    stored = {(r["segment"], r["id"]): r for r in rows_of(
+        spark.read.parquet(f"{sf001}/listings.parquet").orderBy("seq").dropDuplicates(["segment", "id"]))}
+    assert all(r["current_price"] != r["stored_price"] for r in changes)
+    assert all((r["segment"], r["id"]) in stored for r in changes)
+    assert len({(r["segment"], r["id"]) for r in changes}) == len(changes)
