@@ -131,11 +131,22 @@ def _solve_scenario(scenario, pool: pd.DataFrame, cons: pd.DataFrame) -> pd.Data
     return pd.concat([pd.DataFrame([summary]), lines], ignore_index=True)
 
 
-def solve_scenarios(pools: DataFrame, constraints: DataFrame) -> DataFrame:
-    """Summary row and chosen-food rows of every scenario that has constraints."""
-    cons = constraint_rows(constraints)
+def solve_scenarios(pools: DataFrame, constraints: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Summary row and chosen-food rows of every scenario that has constraints.
+
+    The inputs are small but the solves are CPU-bound, so both sides are
+    hash-partitioned by scenario into a fixed number of partitions (the
+    session's parallelism by default): adaptive execution would otherwise
+    coalesce the few megabytes into one partition and solve every scenario
+    in a single task.  The co-group reuses that partitioning without
+    another shuffle.
+    """
+    spark = pools.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cons = constraint_rows(constraints).repartition(n, "scenario_id")
     return (
-        pools.groupBy("scenario_id")
+        pools.repartition(n, "scenario_id")
+        .groupBy("scenario_id")
         .cogroup(cons.groupBy("scenario_id"))
         .applyInPandas(_solve_group, SOLUTION_SCHEMA)
     )
