@@ -30,8 +30,6 @@ SMALL_CAP_MARKERS = ("Olio", "Condimenti")
 SMALL_CAP_KG = 0.05
 DEFAULT_CAP_KG = 0.5
 
-POOL_COLUMNS = ["scenario_id", "name", "category", "price_per_kg", "cap_kg", *POOL_NUTRIENTS]
-
 
 def _present(col: str, dtype: str):
     c = F.col(col)

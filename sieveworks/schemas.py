@@ -53,9 +53,4 @@ TABLES: dict[str, str] = {
 }
 
 
-def schema(name: str) -> str:
-    """DDL schema string of a stored table."""
-    return TABLES[name]
-
-
 NUTRIENTS = ("saturated_fat", "sugar", "fat", "carbohydrate", "energy", "protein", "fibre", "salt")

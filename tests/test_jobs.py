@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from sieveworks.operators import market as mk
 from sieveworks.operators import titles as tt
