@@ -157,7 +157,38 @@ SELECT line_no, id, name,
 FROM t
 """
 
+FIRST_PRODUCTS_SQL = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn FROM ({TYPED_CATALOG_SQL})
+) WHERE rn = 1
+"""
+
+CATEGORY_PRICE_STATS_SQL = f"""
+WITH p AS ({FIRST_PRODUCTS_SQL})
+SELECT trim(split_part(category, ' -> ', 1)) AS top_category, count(*) AS products,
+       min(price_per_kg) AS min_price, median(price_per_kg) AS median_price, max(price_per_kg) AS max_price
+FROM p
+WHERE category NOT IN ('', 'Nessuna', 'N/A') AND NOT starts_with(category, 'Unknown_ID_')
+  AND price_per_kg IS NOT NULL
+GROUP BY 1
+"""
+
+CHEAPEST_PROTEIN_SQL = f"""
+WITH p AS ({FIRST_PRODUCTS_SQL}),
+s AS (
+  SELECT trim(split_part(category, ' -> ', 1)) AS top_category, id, name,
+         protein * 10.0 / price_per_kg AS protein_per_euro
+  FROM p
+  WHERE price_per_kg > 0 AND protein IS NOT NULL
+    AND category NOT IN ('', 'Nessuna', 'N/A') AND NOT starts_with(category, 'Unknown_ID_')
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY top_category ORDER BY protein_per_euro DESC, id) AS rank FROM s)
+SELECT top_category, rank::INTEGER AS rank, id, name, protein_per_euro FROM r WHERE rank <= 10
+"""
+
 ORACLES = {
+    "category_price_stats": CATEGORY_PRICE_STATS_SQL,
+    "cheapest_protein": CHEAPEST_PROTEIN_SQL,
     "valid_listings": VALID_LISTINGS_SQL,
     "zone_medians": ZONE_MEDIANS_SQL,
     "zone_stats": ZONE_STATS_SQL,
