@@ -27,8 +27,11 @@ def latest_response(responses: DataFrame, source: str) -> DataFrame:
         rows.groupBy("key")
         .agg(
             F.max_by(F.struct(*cols), order).alias("_r"),
-            F.count_distinct(F.struct("requested_at", "status", "content_type", "body", "error"))
-            .alias("attempts"),
+            # distinct responses, with the body represented by its 64-bit hash so
+            # the distinct step does not shuffle whole bodies
+            F.count_distinct(
+                F.struct("requested_at", "status", "content_type", "error", F.xxhash64("body").alias("_b"))
+            ).alias("attempts"),
         )
         .select("key", *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("attempts").cast("int"))
     )
