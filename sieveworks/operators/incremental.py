@@ -37,22 +37,25 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], o
 
     A ``row_number`` partitioned only by the group would move a whole group
     (say, every new listing of one segment) into one task.  Instead the rows
-    are range-partitioned by (group, order) across all tasks, each task
-    numbers its own rows, and a per-task offset, computed from a table with
-    one row per (task, group) — bounded by the number of tasks times the
-    groups present in each — turns local numbers into group-wide ones.
+    are range-partitioned by (group, order) across all tasks and sorted
+    within each task, so ``monotonically_increasing_id`` runs in order inside
+    a task.  A table with one row per (task, group) — at most the number of
+    tasks times the groups each holds — gives every task its offset within
+    the group; it is broadcast back, and no second shuffle of the rows is
+    needed.  ``order`` should be a total order (unique keys).
     """
-    keyed = df.repartitionByRange(*[F.col(g) for g in group], *order).withColumn(
-        "_part", F.spark_partition_id()
+    keys = [F.col(g) for g in group]
+    keyed = (
+        df.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )
-    local_w = Window.partitionBy("_part", *group).orderBy(*order)
-    local = keyed.withColumn("_local", F.row_number().over(local_w))
-    sizes = local.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = keyed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = local.join(offsets, ["_part", *group], "inner").withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("long")
+    numbered = keyed.join(F.broadcast(offsets), ["_part", *group], "inner").withColumn(
+        out, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")
     )
     if start is not None:
         numbered = numbered.withColumn(out, F.col(out) + start)
-    return numbered.drop("_part", "_local", "_offset")
+    return numbered.drop("_part", "_mid", "_first", "_offset")
