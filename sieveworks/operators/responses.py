@@ -16,12 +16,18 @@ _NO_STATUS = 2**31 - 1
 def latest_response(responses: DataFrame, source: str) -> DataFrame:
     """One row per key: the latest response by ``requested_at``.
 
-    Among equal times the lowest status wins, NULL status last.  Also counts
+    Among equal times the lowest status wins, NULL status last; a remaining
+    tie prefers the response with a body (the greater text).  Also counts
     the key's distinct responses as ``attempts``.  A grouped ``max_by`` keeps
     map-side partial aggregation, so a key retried many times costs no sort.
     """
     rows = responses.filter(F.col("source") == source)
-    order = F.struct(F.col("requested_at"), -F.coalesce(F.col("status"), F.lit(_NO_STATUS)))
+    # latest first; then lowest status (NULL last); then a response with a body, greater text first
+    order = F.struct(
+        F.col("requested_at"),
+        -F.coalesce(F.col("status"), F.lit(_NO_STATUS)),
+        F.coalesce(F.col("body"), F.lit("")),
+    )
     cols = ["requested_at", "status", "content_type", "body", "error"]
     return (
         rows.groupBy("key")

@@ -110,7 +110,7 @@ SELECT scenario_id, kind, name, foods, pool_size, foods > 0 AS applied FROM coun
 
 ENRICH_GEO_SQL = """
 WITH g AS (
-  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST, coalesce(body, '') DESC) AS rn
   FROM responses WHERE source = 'geo'
 )
 SELECT key AS listing_id,
@@ -119,7 +119,7 @@ SELECT key AS listing_id,
                                   THEN 'CRITICAL_WORKER_ERROR' ELSE 'TIMEOUT_OR_PARSE_FAIL' END
     WHEN status <> 200 THEN 'ERROR_' || status::VARCHAR
     WHEN contains(lower(coalesce(content_type, '')), 'application/json')
-         AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+         AND (CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END)
       THEN coalesce(json_extract_string(body, '$.geoLocationId'), 'N/A')
     WHEN contains(lower(coalesce(content_type, '')), 'application/json') THEN 'TIMEOUT_OR_PARSE_FAIL'
     ELSE 'CHALLENGE_BLOCKED'
@@ -186,7 +186,119 @@ r AS (SELECT *, row_number() OVER (PARTITION BY top_category ORDER BY protein_pe
 SELECT top_category, rank::INTEGER AS rank, id, name, protein_per_euro FROM r WHERE rank <= 10
 """
 
+TOP_DEALS_SQL = f"""
+WITH a AS ({DEAL_ANALYSIS_SQL}),
+src AS (SELECT * FROM a WHERE is_deal OR NOT EXISTS (SELECT 1 FROM a WHERE is_deal)),
+r AS (
+  SELECT row_number() OVER (ORDER BY potential_profit DESC, id) AS rank, id,
+         CASE WHEN length(title) > 35 THEN left(title, 35) || '…' ELSE title END AS label, potential_profit
+  FROM src
+)
+SELECT rank::INTEGER AS rank, id, label, potential_profit FROM r WHERE rank <= 10
+"""
+
+NEAR_MISSES_SQL = f"""
+WITH a AS ({DEAL_ANALYSIS_SQL}),
+pool AS (
+  SELECT * FROM a
+  WHERE zone_density >= 2 AND area >= 40 AND premium_median_mq <= 12000
+    AND NOT EXISTS (SELECT 1 FROM a WHERE is_deal)
+),
+r AS (SELECT row_number() OVER (ORDER BY potential_profit DESC, id) AS rank, * FROM pool)
+SELECT rank::INTEGER AS rank, id, title, geo_id, area, price, premium_median_mq, zone_density, potential_profit,
+       deviation_pct
+FROM r WHERE rank <= 3
+"""
+
+DEAL_ROI_RANKING_SQL = f"""
+WITH a AS ({DEAL_ANALYSIS_SQL}),
+d AS (SELECT coalesce(string_split(geo_id, '-')[4], 'Unknown') AS province, * FROM a WHERE is_deal),
+r AS (SELECT row_number() OVER (PARTITION BY province ORDER BY roi_pct DESC, id) AS rank, * FROM d)
+SELECT province, rank::INTEGER AS rank, id, roi_pct, potential_profit FROM r WHERE rank <= 5
+"""
+
+PRICE_AREA_POINTS_SQL = f"""
+SELECT id, area, price, is_deal AS selected FROM ({DEAL_ANALYSIS_SQL})
+"""
+
+ZONE_REPORT_SQL = f"""
+WITH valid AS ({VALID_LISTINGS_SQL}),
+a AS ({DEAL_ANALYSIS_SQL}),
+z AS (
+  SELECT geo_id,
+         count(*) FILTER (WHERE segment = 'premium') AS premium_count,
+         median(price_mq) FILTER (WHERE segment = 'premium') AS premium_median_mq,
+         count(*) FILTER (WHERE segment = 'flipping') AS flipping_count,
+         median(price_mq) FILTER (WHERE segment = 'flipping') AS flipping_median_mq
+  FROM valid GROUP BY geo_id
+),
+c AS (SELECT geo_id, count(*) AS candidates, count(*) FILTER (WHERE is_deal) AS deals FROM a GROUP BY geo_id)
+SELECT z.geo_id, coalesce(string_split(z.geo_id, '-')[4], 'Unknown') AS province, premium_count,
+       premium_median_mq, flipping_count, flipping_median_mq,
+       coalesce(candidates, 0) AS candidates, coalesce(deals, 0) AS deals
+FROM z LEFT JOIN c USING (geo_id)
+"""
+
+GEO_STATUS_COUNTS_SQL = f"""
+WITH e AS ({ENRICH_GEO_SQL}),
+o AS (
+  SELECT CASE WHEN geo_id IN ('N/A', 'CHALLENGE_BLOCKED', 'TIMEOUT_OR_PARSE_FAIL', 'CRITICAL_WORKER_ERROR')
+                   OR starts_with(geo_id, 'ERROR_') THEN geo_id ELSE 'zone' END AS outcome
+  FROM e
+)
+SELECT outcome, count(*) AS lookups, count(*) / (SELECT count(*) FROM e) AS share FROM o GROUP BY outcome
+"""
+
+LATEST_PRODUCT_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST, coalesce(body, '') DESC) AS rn,
+         count(DISTINCT (requested_at, status, content_type, body, error)) OVER (PARTITION BY key) AS attempts
+  FROM responses WHERE source = 'product'
+) WHERE rn = 1
+"""
+
+USABLE_DOCUMENT_SQL = """(CASE WHEN coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT' THEN
+  len(json_keys(body)) > 0 AND NOT list_contains(json_keys(body), 'error')
+  AND coalesce(json_type(body, '$.displayableProduct') = 'OBJECT', false)
+  ELSE false END)"""
+
+PRODUCT_FETCH_STATUS_SQL = f"""
+SELECT key AS code,
+  CASE WHEN status IS NULL THEN 'TIMEOUT'
+       WHEN status = 200 AND {USABLE_DOCUMENT_SQL} THEN 'SUCCESS'
+       WHEN status = 200 THEN 'PARSE_FAILURE'
+       WHEN status = 404 THEN 'NOT_FOUND'
+       WHEN status = 429 THEN 'RATE_LIMITED'
+       ELSE 'HTTP_ERROR' END AS status,
+  status AS http_status, attempts::INTEGER AS attempts
+FROM ({LATEST_PRODUCT_SQL})
+"""
+
+DEAD_LETTER_PRODUCTS_SQL = f"""
+SELECT key AS code, requested_at, body FROM ({LATEST_PRODUCT_SQL})
+WHERE status = 200 AND NOT coalesce({USABLE_DOCUMENT_SQL}, false)
+"""
+
+REPAIR_CLOZES_SQL = r"""
+SELECT doc_id, para_no, generated_at,
+  regexp_replace(cloze, '\{+c(\d+)::(.*?)\}+', '{{c\1::\2}}', 'g') AS cloze_out,
+  coalesce(len(list_filter(regexp_extract_all(cloze, '\{+c\d+::.*?\}+'),
+                           lambda x: NOT regexp_full_match(x, '\{\{c\d+::[^}]*\}\}'))), 0)::INTEGER AS repairs,
+  coalesce(regexp_matches(regexp_replace(cloze, '\{+c(\d+)::(.*?)\}+', '{{c\1::\2}}', 'g'),
+                          '\{\{c\d+::.*?\}\}'), false) AS valid
+FROM (SELECT DISTINCT * FROM card_drafts)
+"""
+
 ORACLES = {
+    "top_deals": TOP_DEALS_SQL,
+    "near_misses": NEAR_MISSES_SQL,
+    "deal_roi_ranking": DEAL_ROI_RANKING_SQL,
+    "price_area_points": PRICE_AREA_POINTS_SQL,
+    "zone_report": ZONE_REPORT_SQL,
+    "geo_status_counts": GEO_STATUS_COUNTS_SQL,
+    "product_fetch_status": PRODUCT_FETCH_STATUS_SQL,
+    "dead_letter_products": DEAD_LETTER_PRODUCTS_SQL,
+    "repair_clozes": REPAIR_CLOZES_SQL,
     "category_price_stats": CATEGORY_PRICE_STATS_SQL,
     "cheapest_protein": CHEAPEST_PROTEIN_SQL,
     "valid_listings": VALID_LISTINGS_SQL,

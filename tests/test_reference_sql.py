@@ -2,7 +2,7 @@
 
 import pytest
 
-from sieveworks.plans import baskets, catalog, ingest, market
+from sieveworks.plans import baskets, cards, catalog, ingest, market
 from sieveworks.plans.reference_sql import ORACLES
 
 from helpers import assert_same_rows, duckdb_rows, rows_of
@@ -20,8 +20,17 @@ QUERIES = {
     "typed_catalog": catalog.typed_catalog,
     "category_price_stats": catalog.category_price_stats,
     "cheapest_protein": catalog.cheapest_protein,
+    "top_deals": market.top_deals,
+    "near_misses": market.near_misses,
+    "deal_roi_ranking": market.deal_roi_ranking,
+    "price_area_points": market.price_area_points,
+    "zone_report": market.zone_report,
+    "geo_status_counts": ingest.geo_status_counts,
+    "product_fetch_status": catalog.product_fetch_status,
+    "dead_letter_products": catalog.dead_letter_products,
+    "repair_clozes": cards.repair_clozes,
 }
-TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses"]
+TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
