@@ -1,10 +1,12 @@
 """Replay-safe state tables for ``foreachBatch`` streams.
 
 Each micro-batch ``N`` reads the committed state of batches ``< N`` and
-writes its own output into partition ``batch=N`` with dynamic partition
-overwrite.  A replayed batch therefore recomputes the same rows from the same
-earlier state and replaces only its own partition: nothing is admitted twice
-and nothing is lost after a stop, a restart or an executor loss.
+appends its own output as partition ``batch=N``.  Spark's file commit makes
+a partition appear only when its job commits, so an existing ``batch=N`` is
+complete: a replayed batch (after a stop, a restart or an executor loss)
+finds it and writes nothing, and a batch that never committed is computed
+again from the same earlier state.  Nothing is admitted twice, nothing is
+lost, and no file is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -34,11 +36,12 @@ def read_state(spark: SparkSession, root: str, name: str, schema: str, before_ba
 
 
 def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Replace partition ``batch=batch_id`` of state table ``name`` with ``df``."""
+    """Append ``df`` as partition ``batch=batch_id`` of state table ``name``, once."""
+    if _exists(df.sparkSession, os.path.join(root, name, f"batch={batch_id}")):
+        return
     (
         df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("batch")
         .parquet(os.path.join(root, name))
     )

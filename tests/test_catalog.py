@@ -67,7 +67,7 @@ def test_cells_then_table_fallback(spark):
         ("5", 200, '{"error": "x"}', None),
         ("6", 429, None, "Too Many Requests"),
         ("6", 200, doc(cells={"Grassi": ["1 g"]}, code="6", menu=()), None),
-        ("7", 200, '{"displayableProduct": {"code": "7"', None),
+        ("7", 200, '{"displayableProduct": {"code": "7"', None),  # truncated JSON, made up for the test
         ("8", None, None, "ReadTimeout"),
         ("9", 404, None, None),
     ])
@@ -111,6 +111,7 @@ def test_sitemaps_skip_malformed(spark):
     good = (f'<urlset xmlns="{ns}"><url><loc> https://s/menu/123/x </loc></url>'
             f'<url><loc>https://s/prodotto/0042/</loc></url><url><loc>https://s/prodotto/0042/</loc></url>'
             '<url><loc xmlns="urn:other">https://s/menu/9/y</loc></url></urlset>')
+    # a deliberately broken sitemap, made up for the test
     bad = f'<urlset xmlns="{ns}"><url><loc>https://s/menu/1/x</loc></url'
     docs = spark.createDataFrame([("a", "sitemap", "u", TS, good), ("b", "sitemap", "u", TS, bad)], TABLES["site_documents"])
     assert [(r["category_id"], r["url"]) for r in rows_of(sm.category_urls(docs))] == [(123, "https://s/menu/123/x")]

@@ -22,6 +22,7 @@ def test_master_round_trip_keeps_ids_and_order(spark, sf001, tmp_path):
 
 def test_missing_master_is_empty_and_corrupt_fails(spark, tmp_path):
     assert cf.read_master(spark, str(tmp_path / "absent.csv"), "flipping").count() == 0
+    # a deliberately corrupt master file, made up for the test
     bad = tmp_path / "bad.csv"
     bad.write_text("ID,First_Seen,Title,Price,Price_MQ,Rooms,Area,URL,GeoID\n1,not-a-date,x,abc,1,1,1,u,g\n")
     with pytest.raises(Exception):

@@ -21,6 +21,7 @@ def pages_df(spark, rows):
     )
 
 
+# Listing pages below are made up for the tests.
 CARD = ('<article class="item" data-element-id="7"><a class="item-link">Casa</a>'
         '<span class="item-price">90.000€</span><span class="item-detail">60 m²</span></article>')
 MESSY = (
