@@ -235,3 +235,15 @@ def constraint_coverage(pools: DataFrame, constraints: DataFrame) -> DataFrame:
         F.coalesce(F.col("pool_size"), F.lit(0)).cast("long").alias("pool_size"),
         (F.col("foods") > 0).alias("applied"),
     )
+
+
+def category_spend(lines: DataFrame) -> DataFrame:
+    """Spend per (scenario, category) of the basket lines, with its share of the basket."""
+    per_cat = lines.groupBy("scenario_id", "category").agg(
+        F.count(F.lit(1)).alias("foods"), F.sum("kg").alias("kg"), F.sum("cost").alias("cost")
+    )
+    totals = lines.groupBy("scenario_id").agg(F.sum("cost").alias("_total"))
+    return per_cat.join(totals, "scenario_id").select(
+        "scenario_id", "category", F.col("foods").cast("long").alias("foods"), "kg", "cost",
+        F.when(F.col("_total") > 0, F.col("cost") / F.col("_total")).alias("cost_share"),
+    )

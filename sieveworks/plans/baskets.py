@@ -37,3 +37,8 @@ def basket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.basket_totals(
         bk.basket_lines(solutions), bk.plan_summary(solutions), read_table(spark, tables_dir, "diet_constraints")
     )
+
+
+def basket_category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per optimal basket and category: foods, kg, cost and share of the basket's cost."""
+    return bk.category_spend(bk.basket_lines(_solutions(spark, tables_dir)))

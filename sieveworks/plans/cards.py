@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.operators import cards as cd
+from sieveworks.session import shared_root
 from sieveworks.sources.tables import read_table
 
 
@@ -81,6 +82,7 @@ def make_flashcards(pages: DataFrame, model_fn: cd.ModelFn, n: int = 5, deck: st
     session's checkpoint folder), so retries and later actions reuse the
     stored replies instead of calling the model again.
     """
+    shared_root(pages.sparkSession)
     paragraphs = cd.first_paragraphs(cd.split_paragraphs(pages), n)
     explained = explanations(paragraphs, model_fn).checkpoint()
     drafted = clozes(explained, model_fn).checkpoint()

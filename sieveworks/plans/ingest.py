@@ -176,6 +176,22 @@ def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repairable_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored listings with an unresolved zone that the stored geo responses now resolve.
+
+    Failed look-ups are final in the masters (stored rows never change), so
+    this lists, per (segment, id), the stored sentinel and the zone the
+    latest geo response gives, for a deliberate repair run.
+    """
+    _, responses, listings = _inputs(spark, tables_dir)
+    stored = mk.stored_listings(listings).filter(~mk.is_resolved_zone(F.col("geo_id")))
+    geo = _enrich_geo(responses).select(F.col("listing_id").alias("id"), F.col("geo_id").alias("resolved_geo_id"),
+                                        "requested_at")
+    return stored.join(geo, "id", "inner").filter(mk.is_resolved_zone(F.col("resolved_geo_id"))).select(
+        "segment", "id", F.col("geo_id").alias("stored_geo_id"), "resolved_geo_id", "requested_at"
+    )
+
+
 @dataclass
 class IngestRun:
     counts: dict

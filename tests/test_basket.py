@@ -131,3 +131,17 @@ def test_empty_pool_and_no_constraints(spark):
     assert set(out) == {"s2", "s3"}
     assert out["s2"]["status"] == "Infeasible"
     assert out["s3"]["status"] == "Optimal" and out["s3"]["total_cost"] == 0.0 and out["s3"]["items"] == 0
+
+
+def test_category_spend_adds_up(spark, sf001):
+    foods = spark.read.parquet(f"{sf001}/foods.parquet")
+    cons = spark.read.parquet(f"{sf001}/diet_constraints.parquet")
+    lines = bk.basket_lines(bk.solve_scenarios(bk.food_pools(foods), cons)).persist()
+    spend = rows_of(bk.category_spend(lines))
+    per_scenario = {}
+    for r in spend:
+        per_scenario.setdefault(r["scenario_id"], []).append(r)
+    for sid, rows in per_scenario.items():
+        assert sum(r["cost_share"] for r in rows) == pytest.approx(1.0)
+        assert sum(r["foods"] for r in rows) == lines.filter(f"scenario_id = '{sid}'").count()
+    lines.unpersist()

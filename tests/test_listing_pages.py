@@ -103,3 +103,11 @@ def test_price_changes_are_real_changes(spark, sf001):
     assert all(r["current_price"] != r["stored_price"] for r in changes)
     assert all((r["segment"], r["id"]) in stored for r in changes)
     assert len({(r["segment"], r["id"]) for r in changes}) == len(changes)
+
+
+def test_repairable_zones_resolve_sentinels(spark, sf001):
+    rows = rows_of(ingest.repairable_zones(spark, sf001))
+    bad = {"PENDING", "TIMEOUT", "N/A", "TIMEOUT_OR_PARSE_FAIL", "CHALLENGE_BLOCKED", "CRITICAL_WORKER_ERROR"}
+    for r in rows:
+        assert r["stored_geo_id"] is None or r["stored_geo_id"] in bad or r["stored_geo_id"].startswith("ERROR")
+        assert r["resolved_geo_id"] not in bad and not r["resolved_geo_id"].startswith("ERROR")
