@@ -37,13 +37,16 @@ def strip_tags(col: Column | str) -> Column:
 
 def decode_entities(col: Column | str) -> Column:
     """Decode HTML character references (named, decimal and hex)."""
-    pre = F.regexp_replace(_c(col), r"&apos;", "'")
-    return F.call_function(
+    c = _c(col)
+    pre = F.regexp_replace(c, r"&apos;", "'")
+    decoded = F.call_function(
         "reflect",
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
         pre,
     )
+    # most texts hold no character reference; they skip the reflective call
+    return F.when(c.contains("&"), decoded).otherwise(c)
 
 
 def inner_text(col: Column | str) -> Column:

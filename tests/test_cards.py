@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from sieveworks.operators import cards as cd
 from sieveworks.schemas import TABLES
 
@@ -40,8 +42,9 @@ def test_whitespace_page_separates_paragraphs(spark):
     assert sorted(r["text"] for r in got) == sorted(brute.paragraphs([a, " \t ", b]))
 
 
-def test_matches_plain_split_on_stored_pages(spark, sf001):
-    stored = spark.read.parquet(f"{sf001}/document_pages.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_plain_split_on_stored_pages(spark, data_root, scale):
+    stored = spark.read.parquet(f"{data_root}/{scale}/document_pages.parquet")
     got = {}
     for r in rows_of(cd.split_paragraphs(stored)):
         got.setdefault(r["doc_id"], []).append((r["para_no"], r["text"], r["n_words"]))

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sieveworks.plans import ingest
@@ -63,8 +65,9 @@ def test_pages_until_empty_stops_at_first_empty(spark):
     assert kept == {("c1", 1), ("c2", 1), ("c2", 2)}
 
 
-def test_matches_plain_parser_on_stored_pages(spark, sf001):
-    pages = spark.read.parquet(f"{sf001}/result_pages.parquet").filter(F.col("site") == "homes")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_plain_parser_on_stored_pages(spark, data_root, scale):
+    pages = spark.read.parquet(f"{data_root}/{scale}/result_pages.parquet").filter(F.col("site") == "homes")
     got = rows_of(lp.extract_listings(pages))
     expected = []
     for p in rows_of(pages.dropDuplicates(["crawl_id", "page_no"])):

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from sieveworks.operators import titles as tt
 from sieveworks.schemas import TABLES
 
@@ -38,8 +40,9 @@ def test_early_stop_and_entities(spark):
     assert {r["title"] for r in got if r["run_id"] == "ent"} == {"L'Ombra", "la notte", "La Notte"}
 
 
-def test_matches_simulation_on_stored_snapshots(spark, sf001):
-    stored = spark.read.parquet(f"{sf001}/title_snapshots.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_simulation_on_stored_snapshots(spark, data_root, scale):
+    stored = spark.read.parquet(f"{data_root}/{scale}/title_snapshots.parquet")
     per_run = {}
     for r in rows_of(stored.dropDuplicates(["run_id", "pass_no"])):
         per_run.setdefault(r["run_id"], {})[r["pass_no"]] = [brute.unescape(t) for t in brute.title_items(r["html"])]
