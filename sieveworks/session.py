@@ -8,6 +8,33 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are sized for on a large cluster: many shuffle partitions
+# that adaptive execution coalesces to ~256 MB each, 256 MB scan splits,
+# skew-join splitting, UTC time and Arrow for the pandas stages.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def cluster_session(app: str = "sieveworks", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session on the cluster the job was submitted to, with :data:`CLUSTER_SETTINGS`.
+
+    ``spark.checkpoint.dir`` must name a shared folder (see :func:`shared_root`).
+    """
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_SETTINGS, **(extra or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sieveworks") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
     spark = (
