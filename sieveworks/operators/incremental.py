@@ -43,10 +43,16 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], o
     tasks times the groups each holds — gives every task its offset within
     the group; it is broadcast back, and no second shuffle of the rows is
     needed.  ``order`` should be a total order (unique keys).
+
+    The range repartition gets an explicit partition count: adaptive
+    execution never coalesces such a shuffle, so the partition ids that the
+    offsets are keyed by are the same in every branch that reads it.
     """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(g) for g in group]
     keyed = (
-        df.repartitionByRange(*keys, *order)
+        df.repartitionByRange(n, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )

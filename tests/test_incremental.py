@@ -39,3 +39,16 @@ def test_first_per_key_and_merge(spark):
     assert {(r["k"], r["v"]) for r in rows_of(merged)} == {("a", "stored"), ("c", "new")}
     twice = merge_keep_first(merged, batch, ["k"])
     assert twice.count() == merged.count()
+
+
+def test_numbering_survives_uneven_partitions(spark):
+    # many small, uneven input partitions tempt adaptive execution to coalesce
+    df = spark.range(0, 3000, numPartitions=37).select(
+        F.when(F.col("id") < 2900, F.lit("a")).otherwise(F.lit("b")).alias("g"), (F.col("id") * 31 % 3001).alias("k")
+    )
+    for _ in range(3):
+        got = number_within_groups(df.filter(F.col("k") % 7 != 3), ["g"], [F.col("k")], "n").persist()
+        assert got.count() == df.filter(F.col("k") % 7 != 3).count()
+        stats = got.groupBy("g").agg(F.max("n").alias("hi"), F.count("*").alias("c")).collect()
+        assert all(r["hi"] == r["c"] for r in stats)
+        got.unpersist()
