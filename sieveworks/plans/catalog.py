@@ -232,12 +232,6 @@ def product_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pd_.document_nutrients(pd_.parsed_documents(_latest(spark, tables_dir)))
 
 
-def label_occurrences(docs: DataFrame) -> DataFrame:
-    """Every raw label with its classification."""
-    labels = pd_.document_labels(docs)
-    return labels.withColumn("_c", nu.classify_label(F.col("label")))
-
-
 def nutrient_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw label, its canonical nutrient (or none) and the rule that decided.
 
@@ -248,7 +242,7 @@ def nutrient_label_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = pd_.document_labels(docs).groupBy("label").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("code").alias("products")
     )
-    classified = distinct.select("label", nu.classify_label(F.col("label")).alias("c"), "occurrences", "products")
+    classified = nu.classify_labels(distinct, "label", "c")
     return classified.select(
         "label",
         F.col("c.cleaned").alias("cleaned"),

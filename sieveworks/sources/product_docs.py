@@ -126,20 +126,18 @@ def label_entries(docs: DataFrame) -> DataFrame:
 def document_nutrients(docs: DataFrame) -> DataFrame:
     """Eight nutrient columns per parsed product (NULL where none was found).
 
-    The rule cascade runs once per *distinct* label (a small table that the
-    entries join); entries are then regrouped per product — a group holds
+    Each entry is classified where it is parsed (no join, no second parse of
+    the documents); entries are then regrouped per product — a group holds
     one document's entries — and read in order with array functions.
     """
-    entries = label_entries(docs)
-    labels = entries.select("label").distinct()
-    classified = labels.select("label", nu.normalize_label(F.col("label")).alias("n"))
-    valued = entries.join(classified, "label", "left").select(
+    entries = nu.classify_labels(label_entries(docs), "label", "_c")
+    valued = entries.select(
         "code",
         F.struct(
             "origin",
             "pos",
-            "n",
-            nu.nutrient_value(F.col("n"), F.col("t")).alias("v"),
+            F.col("_c.nutrient").alias("n"),
+            nu.nutrient_value(F.col("_c.nutrient"), F.col("t")).alias("v"),
             kcal_of(F.col("t")).alias("k"),
             F.coalesce(F.regexp_replace(F.col("label"), r"(?U)^\s+|\s+$", "") == "", F.lit(True)).alias("blank"),
         ).alias("e"),
