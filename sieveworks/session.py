@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are sized for on a large cluster: many shuffle partitions
 # that adaptive execution coalesces to ~256 MB each, 256 MB scan splits,
-# skew-join splitting, UTC time and Arrow for the pandas stages.
+# skew-join splitting, UTC time, and Arrow batches of at most 1,000 rows for
+# the pandas stages (sitemap documents and prompts are large rows).
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +22,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

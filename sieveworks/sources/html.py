@@ -18,21 +18,21 @@ from sieveworks.functions.text import _c, inner_text, trim_ws
 
 
 def _attr_value(name: str) -> str:
-    # value of attribute `name` in double or single quotes (group 1 or 2)
-    return rf"""(?<![\w-]){re.escape(name)}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+    # value of attribute `name`: double-quoted, single-quoted or bare (group 1, 2 or 3)
+    return rf"""(?<![\w-]){re.escape(name)}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
 
 
 def _has_class(token: str) -> str:
     """Lookahead that an opening tag's class list contains ``token``."""
     t = re.escape(token)
     return (
-        rf"""(?=[^>]*(?<![\w-])class\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?'))"""
+        rf"""(?=[^>]*(?<![\w-])class\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?'|{t}(?=[\s>/])))"""
     )
 
 
 def _has_attr(name: str, value: str) -> str:
     v = re.escape(value)
-    return rf"""(?=[^>]*(?<![\w-]){re.escape(name)}\s*=\s*(?:"{v}"|'{v}'))"""
+    return rf"""(?=[^>]*(?<![\w-]){re.escape(name)}\s*=\s*(?:"{v}"|'{v}'|{v}(?=[\s>/])))"""
 
 
 def blocks(html: Column | str, tag: str) -> Column:
@@ -49,8 +49,9 @@ def attr(tag_text: Column, name: str) -> Column:
     pattern = rf"(?is){_attr_value(name)}"
     dq = F.regexp_extract(tag_text, pattern, 1)
     sq = F.regexp_extract(tag_text, pattern, 2)
+    bare = F.regexp_extract(tag_text, pattern, 3)
     present = tag_text.rlike(pattern)
-    return F.when(present, F.concat(dq, sq))
+    return F.when(present, F.concat(dq, sq, bare))
 
 
 def class_tokens(tag_text: Column) -> Column:

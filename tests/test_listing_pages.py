@@ -114,3 +114,11 @@ def test_repairable_zones_resolve_sentinels(spark, sf001):
     for r in rows:
         assert r["stored_geo_id"] is None or r["stored_geo_id"] in bad or r["stored_geo_id"].startswith("ERROR")
         assert r["resolved_geo_id"] not in bad and not r["resolved_geo_id"].startswith("ERROR")
+
+
+def test_unquoted_attributes(spark):
+    # made-up card with unquoted attribute values
+    page = ("<article class=item data-element-id=42><a class=item-link href=/x>Casa</a>"
+            "<span class=item-price>120.000 €</span><span class=item-detail>70 m²</span></article>")
+    rows = rows_of(lp.extract_listings(pages_df(spark, [("c1", "flipping", 1, page)])))
+    assert [(r["id"], r["title"], r["price"], r["area"]) for r in rows] == [("42", "Casa", 120000, 70)]
