@@ -70,3 +70,15 @@ def test_alerts_delivered_once(spark):
     assert none.count() == 0
     failing = rows_of(mk.deliver_alerts(outbox, sent, lambda i, m: 1 / 0))
     assert failing == [{"id": "b", "delivered": False}]
+
+
+def test_category_path_file_and_backfill_job(spark, sf001, tmp_path):
+    paths = pc.map_categories(spark, sf001)
+    written = pc.write_category_paths(paths, str(tmp_path / "paths"))
+    back = spark.read.option("header", True).option("sep", ";").csv(written)
+    assert back.count() == paths.count() and "path" in back.columns
+    run = pc.run_recategorize(read_table(spark, sf001, "catalog"), read_table(spark, sf001, "result_pages"),
+                              str(tmp_path / "catalog"), "v2")
+    updated = spark.read.parquet(run.catalog_path)
+    assert updated.count() == read_table(spark, sf001, "catalog").count()
+    assert run.backfilled == pc.recategorize_catalog(spark, sf001).filter("backfilled").count()
