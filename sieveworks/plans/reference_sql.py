@@ -289,7 +289,127 @@ SELECT doc_id, para_no, generated_at,
 FROM (SELECT DISTINCT * FROM card_drafts)
 """
 
+FIND_DEALS_SQL = f"""
+WITH a AS ({DEAL_ANALYSIS_SQL}),
+near AS (
+  SELECT * FROM a
+  WHERE zone_density >= 2 AND area >= 40 AND premium_median_mq <= 12000
+    AND NOT EXISTS (SELECT 1 FROM a WHERE is_deal)
+  ORDER BY potential_profit DESC, id LIMIT 3
+)
+SELECT id, title, price, price_mq, area, geo_id, url, premium_median_mq, flipping_median_mq, zone_density,
+       estimated_resale_value, total_investment, potential_profit, deviation_pct, 'Arbitrage' AS label
+FROM a WHERE is_deal
+UNION ALL
+SELECT id, title, price, price_mq, area, geo_id, url, premium_median_mq, flipping_median_mq, zone_density,
+       estimated_resale_value, total_investment, potential_profit, deviation_pct,
+       'Near-Miss / Best Available' AS label
+FROM near
+"""
+
+PROFIT_MAP_SQL = """
+WITH stored AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY segment, id ORDER BY seq) AS rn FROM listings)
+  WHERE rn = 1
+),
+zones AS (
+  SELECT geo_id, median(CASE WHEN isnan(price_mq) THEN NULL ELSE price_mq END) AS median_mq
+  FROM stored WHERE segment = 'premium' AND geo_id IS NOT NULL AND NOT starts_with(geo_id, 'ERROR')
+  GROUP BY geo_id
+),
+valued AS (
+  SELECT f.geo_id, z.median_mq * f.area - (f.price + 1000.0 * f.area) AS profit, z.median_mq
+  FROM stored f JOIN zones z ON f.geo_id = z.geo_id WHERE f.segment = 'flipping'
+),
+kept AS (
+  SELECT coalesce(string_split(geo_id, '-')[4], 'Unknown') AS code, profit
+  FROM valued WHERE profit > 0 AND median_mq <= 12000
+)
+SELECT p.code, p.name, p.lat, p.lon, sum(k.profit) AS total_profit, count(*) AS listings
+FROM kept k JOIN provinces p ON k.code = p.code
+GROUP BY p.code, p.name, p.lat, p.lon
+"""
+
+DEVIATION_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT deviation_pct AS v FROM ({DEAL_ANALYSIS_SQL}) WHERE deviation_pct IS NOT NULL),
+b AS (SELECT min(v) AS lo, max(v) AS hi, count(*) AS n FROM v),
+grid AS (
+  SELECT g.bin::INTEGER AS bin, lo, hi FROM b,
+         range(1, CASE WHEN lo = hi THEN 2 ELSE 21 END) AS g(bin) WHERE n > 0
+),
+c AS (
+  SELECT CASE WHEN lo = hi THEN 1 ELSE least(floor((v - lo) / ((hi - lo) / 20.0))::INTEGER + 1, 20) END AS bin,
+         count(*) AS count
+  FROM v, b GROUP BY 1
+)
+SELECT grid.bin, lo + (grid.bin - 1) * (hi - lo) / 20.0 AS lower,
+       CASE WHEN lo = hi THEN lo ELSE lo + grid.bin * (hi - lo) / 20.0 END AS upper,
+       coalesce(c.count, 0) AS count
+FROM grid LEFT JOIN c USING (bin)
+"""
+
+MERGE_DEAL_HISTORY_SQL = f"""
+WITH valid AS ({VALID_LISTINGS_SQL}),
+a AS ({DEAL_ANALYSIS_SQL}),
+stored AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY accepted_at) AS rn
+                              FROM deal_history) WHERE rn = 1
+)
+SELECT id, first_seen, title, price, price_mq, rooms, area, url, geo_id, segment, seq, premium_median_mq,
+       flipping_median_mq, zone_density, estimated_resale_value, total_investment, potential_profit,
+       deviation_pct, accepted_at
+FROM stored
+UNION ALL
+SELECT v.id, v.first_seen, v.title, v.price, v.price_mq, v.rooms, v.area, v.url, v.geo_id, v.segment, v.seq,
+       a.premium_median_mq, a.flipping_median_mq, a.zone_density, a.estimated_resale_value, a.total_investment,
+       a.potential_profit, a.deviation_pct,
+       (SELECT max(accepted_at) FROM deal_history) + INTERVAL 1 DAY AS accepted_at
+FROM a JOIN valid v ON v.id = a.id AND v.segment = 'flipping'
+WHERE a.is_deal AND a.id NOT IN (SELECT id FROM stored)
+"""
+
+CATALOG_NUTRIENT_COVERAGE_SQL = f"""
+WITH p AS ({FIRST_PRODUCTS_SQL})
+SELECT CASE WHEN category IN ('', 'Nessuna', 'N/A') OR starts_with(category, 'Unknown_ID_') THEN category
+            ELSE trim(split_part(category, ' -> ', 1)) END AS top_category,
+       count(*) AS products,
+       round(avg((saturated_fat IS NOT NULL)::DOUBLE), 4) AS saturated_fat_share,
+       round(avg((sugar IS NOT NULL)::DOUBLE), 4) AS sugar_share,
+       round(avg((fat IS NOT NULL)::DOUBLE), 4) AS fat_share,
+       round(avg((carbohydrate IS NOT NULL)::DOUBLE), 4) AS carbohydrate_share,
+       round(avg((energy IS NOT NULL)::DOUBLE), 4) AS energy_share,
+       round(avg((protein IS NOT NULL)::DOUBLE), 4) AS protein_share,
+       round(avg((fibre IS NOT NULL)::DOUBLE), 4) AS fibre_share,
+       round(avg((salt IS NOT NULL)::DOUBLE), 4) AS salt_share
+FROM p GROUP BY 1
+"""
+
+REPAIRABLE_ZONES_SQL = f"""
+WITH stored AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY segment, id ORDER BY seq) AS rn FROM listings)
+  WHERE rn = 1
+),
+bad AS (
+  SELECT * FROM stored
+  WHERE geo_id IS NULL OR starts_with(geo_id, 'ERROR')
+     OR geo_id IN ('PENDING', 'TIMEOUT', 'N/A', 'TIMEOUT_OR_PARSE_FAIL', 'CHALLENGE_BLOCKED',
+                   'CRITICAL_WORKER_ERROR')
+),
+g AS ({ENRICH_GEO_SQL})
+SELECT b.segment, b.id, b.geo_id AS stored_geo_id, g.geo_id AS resolved_geo_id, g.requested_at
+FROM bad b JOIN g ON b.id = g.listing_id
+WHERE g.geo_id IS NOT NULL AND NOT starts_with(g.geo_id, 'ERROR')
+  AND g.geo_id NOT IN ('PENDING', 'TIMEOUT', 'N/A', 'TIMEOUT_OR_PARSE_FAIL', 'CHALLENGE_BLOCKED',
+                       'CRITICAL_WORKER_ERROR')
+"""
+
 ORACLES = {
+    "find_deals": FIND_DEALS_SQL,
+    "profit_map": PROFIT_MAP_SQL,
+    "deviation_histogram": DEVIATION_HISTOGRAM_SQL,
+    "merge_deal_history": MERGE_DEAL_HISTORY_SQL,
+    "catalog_nutrient_coverage": CATALOG_NUTRIENT_COVERAGE_SQL,
+    "repairable_zones": REPAIRABLE_ZONES_SQL,
     "top_deals": TOP_DEALS_SQL,
     "near_misses": NEAR_MISSES_SQL,
     "deal_roi_ranking": DEAL_ROI_RANKING_SQL,

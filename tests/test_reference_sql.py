@@ -29,8 +29,15 @@ QUERIES = {
     "product_fetch_status": catalog.product_fetch_status,
     "dead_letter_products": catalog.dead_letter_products,
     "repair_clozes": cards.repair_clozes,
+    "find_deals": market.find_deals,
+    "profit_map": market.profit_map,
+    "deviation_histogram": market.deviation_histogram,
+    "merge_deal_history": market.merge_deal_history,
+    "catalog_nutrient_coverage": catalog.catalog_nutrient_coverage,
+    "repairable_zones": ingest.repairable_zones,
 }
-TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts"]
+TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts",
+          "provinces"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
