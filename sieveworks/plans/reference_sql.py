@@ -403,7 +403,83 @@ WHERE g.geo_id IS NOT NULL AND NOT starts_with(g.geo_id, 'ERROR')
                        'CRITICAL_WORKER_ERROR')
 """
 
+PRODUCT_FIELDS_SQL = f"""
+WITH l AS ({LATEST_PRODUCT_SQL}),
+d AS (
+  SELECT key,
+         json_extract_string(body, '$.displayableProduct.code') AS product_code,
+         json_extract_string(body, '$.displayableProduct.description') AS name,
+         json_extract_string(body, '$.displayableProduct.label') AS label,
+         json_extract_string(body, '$.displayableProduct.menuItemPath[#-1]') AS last_menu
+  FROM l WHERE status = 200 AND {USABLE_DOCUMENT_SQL}
+),
+p AS (
+  SELECT *,
+    regexp_extract(label, '(\\d+[.,]\\d+)\\s*€\\s*/\\s*(kg|l)', 1) AS per_kg,
+    regexp_extract(label, '(\\d+[.,]\\d+)\\s*€\\s*/\\s*g', 1) AS per_g
+  FROM d
+)
+SELECT key AS code, product_code, name, label,
+  'https://spesa.bottega.example/commerce/nav/supermercato/store/prodotto/' || product_code || '/' AS url,
+  TRY_CAST(last_menu AS BIGINT) AS last_menu_id,
+  CASE WHEN coalesce(per_kg, '') <> ''
+       THEN TRY_CAST(CASE WHEN contains(per_kg, ',') THEN replace(replace(per_kg, '.', ''), ',', '.') ELSE per_kg END
+                     AS DOUBLE)
+       ELSE TRY_CAST(CASE WHEN contains(per_g, ',') THEN replace(replace(per_g, '.', ''), ',', '.') ELSE per_g END
+                     AS DOUBLE) * 1000 END AS price_per_kg
+FROM p
+"""
+
+MAP_CATEGORIES_SQL = """
+WITH RECURSIVE menu AS (
+  SELECT body FROM site_documents WHERE kind = 'menu' ORDER BY fetched_at DESC, doc_id DESC LIMIT 1
+),
+lists AS (
+  SELECT from_json(json_extract(body, '$.leftMenuItems'),
+                   '[{"id":"BIGINT","label":"VARCHAR","parentMenuItemId":"BIGINT"}]') AS l FROM menu
+),
+raw AS (SELECT t.i AS pos, l[t.i] AS item FROM lists, range(1, len(l) + 1) t(i)),
+last AS (
+  SELECT item.id AS id, arg_max(struct_pack(label := item.label, parent := item.parentMenuItemId), pos) AS e
+  FROM raw WHERE item.id IS NOT NULL GROUP BY 1
+),
+items AS (SELECT id, e.label AS label, e.parent AS parent FROM last),
+walk(category_id, next_id, labels, visited, depth) AS (
+  SELECT id, parent, [label], [id], 1 FROM items
+  UNION ALL
+  SELECT w.category_id, i.parent, list_append(w.labels, i.label), list_append(w.visited, i.id), w.depth + 1
+  FROM walk w JOIN items i ON w.next_id = i.id
+  WHERE NOT list_contains(w.visited, i.id)
+),
+deep AS (
+  SELECT category_id, arg_max(struct_pack(next_id := next_id, labels := labels, visited := visited), depth) AS w
+  FROM walk GROUP BY 1
+),
+paths AS (
+  SELECT category_id, list_reverse(w.labels) AS labels,
+         coalesce(list_contains(w.visited, w.next_id), false) AS cycle
+  FROM deep
+)
+SELECT category_id,
+  CASE WHEN (SELECT count(DISTINCT labels[1]) FROM paths) = 1 THEN array_to_string(labels[2:], ' -> ')
+       ELSE array_to_string(labels, ' -> ') END AS path,
+  labels[1] AS level_1, labels[2] AS level_2, labels[3] AS level_3, cycle
+FROM paths
+"""
+
+PRODUCT_CATEGORIES_SQL = f"""
+WITH f AS ({PRODUCT_FIELDS_SQL}), m AS ({MAP_CATEGORIES_SQL})
+SELECT f.code,
+  CASE WHEN f.last_menu_id IS NULL THEN 'N/A'
+       WHEN m.path IS NULL THEN 'Unknown_ID_' || f.last_menu_id::VARCHAR
+       ELSE m.path END AS category
+FROM f LEFT JOIN m ON f.last_menu_id = m.category_id
+"""
+
 ORACLES = {
+    "product_fields": PRODUCT_FIELDS_SQL,
+    "map_categories": MAP_CATEGORIES_SQL,
+    "product_categories": PRODUCT_CATEGORIES_SQL,
     "find_deals": FIND_DEALS_SQL,
     "profit_map": PROFIT_MAP_SQL,
     "deviation_histogram": DEVIATION_HISTOGRAM_SQL,

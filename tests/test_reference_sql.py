@@ -35,9 +35,12 @@ QUERIES = {
     "merge_deal_history": market.merge_deal_history,
     "catalog_nutrient_coverage": catalog.catalog_nutrient_coverage,
     "repairable_zones": ingest.repairable_zones,
+    "product_fields": catalog.product_fields,
+    "map_categories": catalog.map_categories,
+    "product_categories": catalog.product_categories,
 }
 TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts",
-          "provinces"]
+          "provinces", "site_documents"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
