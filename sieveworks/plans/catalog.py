@@ -259,7 +259,7 @@ def unrecognized_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = nutrient_label_map(spark, tables_dir)
     return m.filter(F.col("rule") == "unrecognized").select(
         "label", "cleaned", "fuzzy_score", "occurrences", "products"
-    )
+    ).orderBy(F.desc("occurrences"), F.asc("label"))
 
 
 def catalog_rows(docs: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -148,17 +148,19 @@ def screen_listings(listings: DataFrame, history: DataFrame, out_dir: str, run_t
         history_path = write_new_version(merged, os.path.join(out_dir, "deal_history"), run_id)
         outbox = mk.alert_messages(deals)
         outbox_path = write_new_version(outbox, os.path.join(out_dir, "outbox"), run_id)
-    blocks = mk.case_studies(scored)
+    blocks = mk.case_studies(scored).persist()
     label = mk.DEAL_LABEL if n_deals > 0 else mk.NEAR_MISS_LABEL
+    n_cases = blocks.count()
     header = blocks.sparkSession.createDataFrame(
-        [(0, f"# Top {label} Case Studies — {run_ts}\n")], "rank INT, markdown STRING"
+        [(0, f"# Top {n_cases} {label} Case Studies — {run_ts}\n")], "rank INT, markdown STRING"
     )
     slug = label.lower().replace(" ", "_").replace("/", "_")
     lines = header.unionByName(blocks.select("rank", "markdown"))
-    if not blocks.isEmpty():
+    if n_cases > 0:
         report_path = write_lines(
             lines, os.path.join(out_dir, "reports", run_id, f"case_studies_{slug}"),
             order_by=["rank"], value_col="markdown",
         )
+    blocks.unpersist()
     scored.unpersist()
     return ScreeningRun(result, n_deals, history_path, outbox_path, report_path)
