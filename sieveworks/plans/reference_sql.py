@@ -476,7 +476,65 @@ SELECT f.code,
 FROM f LEFT JOIN m ON f.last_menu_id = m.category_id
 """
 
+CATEGORY_LINKS_SQL = r"""
+WITH g AS (SELECT section, section_rank, html FROM result_pages WHERE site = 'grocery'),
+tiles AS (
+  SELECT section, section_rank,
+         unnest(regexp_extract_all(html,
+           '(?is)<div\b[^>]*\sclass\s*=\s*"(?:[^"]*\s)?product(?:\s[^"]*)?"[^>]*>(.*?)</div\s*>', 1)) AS tile
+  FROM g
+),
+heads AS (
+  SELECT section, section_rank, unnest(regexp_extract_all(tile, '(?is)<h3\b[^>]*>(.*?)</h3\s*>', 1)) AS h3
+  FROM tiles
+),
+anchors AS (
+  SELECT section, section_rank,
+         unnest(regexp_extract_all(h3, '(?is)<a\b[^>]*\sclass\s*=\s*"(?:[^"]*\s)?el-link(?:\s[^"]*)?"[^>]*>', 0)) AS a
+  FROM heads
+),
+links AS (
+  SELECT section, section_rank,
+         regexp_extract(regexp_extract(a, '(?is)\shref\s*=\s*"([^"]*)"', 1),
+           '^https://spesa\.bottega\.example/commerce/nav/supermercato/store/prodotto/\d+/', 0) AS url,
+         regexp_extract(a, '(?is)\shref\s*=\s*"([^"]*)"', 1) AS href
+  FROM anchors
+)
+SELECT url, arg_min(section, struct_pack(r := section_rank, s := section)) AS category,
+       min(section_rank)::INTEGER AS section_rank
+FROM links WHERE contains(href, '/prodotto/') AND url <> ''
+GROUP BY url
+"""
+
+RECATEGORIZE_CATALOG_SQL = f"""
+WITH links AS ({CATEGORY_LINKS_SQL}),
+c AS (
+  SELECT *, nullif(regexp_extract(url,
+           '^https://spesa\\.bottega\\.example/commerce/nav/supermercato/store/prodotto/\\d+/', 0), '') AS canon
+  FROM catalog
+)
+SELECT c.line_no, c.id, c.url,
+       CASE WHEN c.category IN ('', 'Nessuna', 'N/A') AND l.category IS NOT NULL THEN l.category
+            ELSE c.category END AS category,
+       (c.category IN ('', 'Nessuna', 'N/A') AND l.category IS NOT NULL) AS backfilled
+FROM c LEFT JOIN links l ON c.canon = l.url
+"""
+
+BACKFILL_SUMMARY_SQL = f"""
+WITH sections AS (
+  SELECT section AS category, min(section_rank)::INTEGER AS section_rank FROM result_pages
+  WHERE site = 'grocery' GROUP BY section
+),
+u AS (SELECT category, count(*) AS urls FROM ({CATEGORY_LINKS_SQL}) GROUP BY category),
+b AS (SELECT category, count(*) AS backfilled FROM ({RECATEGORIZE_CATALOG_SQL}) WHERE backfilled GROUP BY category)
+SELECT s.category, s.section_rank, coalesce(u.urls, 0) AS urls, coalesce(b.backfilled, 0) AS backfilled
+FROM sections s LEFT JOIN u USING (category) LEFT JOIN b USING (category)
+"""
+
 ORACLES = {
+    "category_links": CATEGORY_LINKS_SQL,
+    "recategorize_catalog": RECATEGORIZE_CATALOG_SQL,
+    "backfill_summary": BACKFILL_SUMMARY_SQL,
     "product_fields": PRODUCT_FIELDS_SQL,
     "map_categories": MAP_CATEGORIES_SQL,
     "product_categories": PRODUCT_CATEGORIES_SQL,

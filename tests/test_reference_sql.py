@@ -38,9 +38,12 @@ QUERIES = {
     "product_fields": catalog.product_fields,
     "map_categories": catalog.map_categories,
     "product_categories": catalog.product_categories,
+    "category_links": catalog.category_links,
+    "recategorize_catalog": catalog.recategorize_catalog,
+    "backfill_summary": catalog.backfill_summary,
 }
 TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts",
-          "provinces", "site_documents"]
+          "provinces", "site_documents", "result_pages"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
