@@ -17,22 +17,27 @@ def _solutions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def food_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete, distinct candidate foods per scenario, nutrients per kg, with a quantity cap."""
     return _pools(spark, tables_dir)
 
 
 def constraint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pool foods each category or group minimum can draw on, and whether it applies."""
     return bk.constraint_coverage(_pools(spark, tables_dir), read_table(spark, tables_dir, "diet_constraints"))
 
 
 def plan_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status, least cost and item count of the optimal basket per scenario."""
     return bk.plan_summary(_solutions(spark, tables_dir))
 
 
 def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping lines of each optimal basket: kg, grams, cost and nutrient amounts."""
     return bk.basket_lines(_solutions(spark, tables_dir))
 
 
 def basket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each optimal basket's cost and nutrient totals beside the scenario's bounds."""
     solutions = _solutions(spark, tables_dir).persist()
     return bk.basket_totals(
         bk.basket_lines(solutions), bk.plan_summary(solutions), read_table(spark, tables_dir, "diet_constraints")

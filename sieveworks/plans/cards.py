@@ -22,37 +22,45 @@ def _paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paragraphs of more than ten words per document, page breaks bridged."""
     return _paragraphs(spark, tables_dir)
 
 
 def first_paragraphs(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first n paragraphs of each document (all when n <= 0)."""
     return cd.first_paragraphs(_paragraphs(spark, tables_dir), n)
 
 
 def render_prompts(spark: SparkSession, tables_dir: str, template: str = cd.EXPLAIN_TEMPLATE,
                    n: int = 5) -> DataFrame:
+    """The explanation prompt filled with each selected paragraph's text."""
     return cd.render_prompts(cd.first_paragraphs(_paragraphs(spark, tables_dir), n), template)
 
 
 def repair_clozes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored model clozes with markers normalised to double braces, repair counts and validity."""
     return cd.repair_clozes(read_table(spark, tables_dir, "card_drafts"))
 
 
 def fallback_clozes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final card text per paragraph: repaired model cloze, else an explanation fallback."""
     return cd.fallback_clozes(read_table(spark, tables_dir, "card_drafts"))
 
 
 def build_notes(spark: SparkSession, tables_dir: str, deck: str = cd.DEFAULT_DECK,
                 model: str = cd.DEFAULT_MODEL, tag: str = cd.DEFAULT_TAG) -> DataFrame:
+    """Deck notes for every valid card, with duplicate-prevention options and tags."""
     cards = cd.fallback_clozes(read_table(spark, tables_dir, "card_drafts"))
     return cd.build_notes(cards, read_table(spark, tables_dir, "document_pages"), deck, model, tag)
 
 
 def dedupe_notes(spark: SparkSession, tables_dir: str, existing: DataFrame | None = None) -> DataFrame:
+    """At most one note per (deck, text), also against notes the deck already holds."""
     return cd.dedupe_notes(build_notes(spark, tables_dir), existing)
 
 
 def flashcard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: paragraphs, drafts, fallbacks, notes added and skipped."""
     pages = read_table(spark, tables_dir, "document_pages")
     drafts = read_table(spark, tables_dir, "card_drafts")
     cards = cd.fallback_clozes(drafts)

@@ -38,18 +38,22 @@ def _paths(spark: SparkSession, docs: DataFrame) -> DataFrame:
 # --- catalogue rows ---------------------------------------------------------
 
 def typed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored catalogue rows with decimal-comma numbers read as doubles."""
     return cat.typed_catalog(read_table(spark, tables_dir, "catalog"))
 
 
 def catalog_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and rows per stored category text, flagging missing categories."""
     return cat.category_counts(read_table(spark, tables_dir, "catalog"))
 
 
 def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-per-kg count, minimum, median and maximum per top-level category."""
     return cat.category_price_stats(read_table(spark, tables_dir, "catalog"))
 
 
 def cheapest_protein(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most protein per euro in each top-level category."""
     products = cat.first_products(read_table(spark, tables_dir, "catalog")).filter(
         (F.col("price_per_kg") > 0) & F.col("protein").isNotNull() & ~cat.is_missing_category(F.col("category"))
     )
@@ -84,6 +88,7 @@ def catalog_nutrient_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- category pages and backfill -------------------------------------------
 
 def category_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each canonical product URL with the first configured category that lists it."""
     pages = read_table(spark, tables_dir, "result_pages")
     return cat.first_category_per_url(cat.product_links(pages))
 
@@ -95,10 +100,12 @@ def _recategorized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recategorize_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue categories with missing ones filled from the category pages."""
     return _recategorized(spark, tables_dir).select("line_no", "id", "url", "category", "backfilled")
 
 
 def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured category: URLs it claims first and catalogue rows it filled."""
     pages = read_table(spark, tables_dir, "result_pages")
     sections = pages.filter(F.col("site") == "grocery").groupBy(F.col("section").alias("category")).agg(
         F.min("section_rank").cast("int").alias("section_rank")
@@ -139,6 +146,7 @@ def run_recategorize(catalog: DataFrame, pages: DataFrame, out_root: str, versio
 # --- menu and sitemaps ------------------------------------------------------
 
 def map_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root-first category paths, first three levels and a cycle flag per menu id."""
     return _paths(spark, read_table(spark, tables_dir, "site_documents"))
 
 
@@ -162,10 +170,12 @@ def write_dead_letters(letters: DataFrame, root: str, run_id: str) -> str | None
 
 
 def extract_category_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category ids and URLs listed in the stored sitemaps."""
     return sm.category_urls(read_table(spark, tables_dir, "site_documents"))
 
 
 def sitemap_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product codes listed in the stored sitemaps, duplicates kept."""
     return sm.product_codes(read_table(spark, tables_dir, "site_documents"))
 
 
@@ -178,6 +188,7 @@ def _pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sitemap product codes not yet in the catalogue."""
     return _pending(spark, tables_dir)
 
 
@@ -192,20 +203,24 @@ def sample_codes(pending: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
 
 
 def sample_pending_codes(spark: SparkSession, tables_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """A repeatable uniform sample of n pending codes (all when fewer)."""
     return sample_codes(_pending(spark, tables_dir), n, seed)
 
 
 # --- product documents -----------------------------------------------------
 
 def product_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product code's outcome: parsed, parse failure, not found, rate limited, timeout or error."""
     return pd_.fetch_status(_latest(spark, tables_dir))
 
 
 def product_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code, name, price label, URL, last menu id and price per kg of each parsed product."""
     return pd_.product_fields(pd_.parsed_documents(_latest(spark, tables_dir)))
 
 
 def dead_letter_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bodies of status-200 responses without a usable product document."""
     return pd_.dead_letters(_latest(spark, tables_dir))
 
 
@@ -223,12 +238,14 @@ def categorize(fields: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category path of each parsed product from its menu path's last id."""
     fields = pd_.product_fields(pd_.parsed_documents(_latest(spark, tables_dir)))
     paths = _paths(spark, read_table(spark, tables_dir, "site_documents"))
     return categorize(fields, paths).select("code", "category")
 
 
 def product_nutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight nutrient values per parsed product from its cells, else its HTML table."""
     return pd_.document_nutrients(pd_.parsed_documents(_latest(spark, tables_dir)))
 
 

@@ -26,6 +26,7 @@ ARTICLE_ORDER = ["fetched_at", "crawl_id", "page_no", "position"]
 
 
 def listing_url(listing_id: Column | str) -> Column:
+    """The public listing URL of an id."""
     return F.concat(F.lit(LISTING_URL_PREFIX), _c(listing_id), F.lit("/"))
 
 
@@ -86,6 +87,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 def ingest_rows(pages: DataFrame, responses: DataFrame, listings: DataFrame,
                 run_date: str | None = None) -> DataFrame:
+    """Rows one ingest run adds to the masters, numbered after each segment's stored rows."""
     first_seen = default_run_date(pages) if run_date is None else F.lit(run_date).cast("date")
     return number_admitted(admitted_rows(pages, responses, listings, first_seen), listings)
 
@@ -93,6 +95,7 @@ def ingest_rows(pages: DataFrame, responses: DataFrame, listings: DataFrame,
 # --- registered queries ---------------------------------------------------
 
 def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing card on the stored homes pages as typed fields."""
     pages = read_table(spark, tables_dir, "result_pages")
     return lp.extract_listings(pages).select(
         "crawl_id", "segment", "page_no", "position", "id", "title", "price", "price_mq", "rooms", "area"
@@ -100,36 +103,43 @@ def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pages_until_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages each crawl would read: within the page limit and before the first empty page."""
     pages = read_table(spark, tables_dir, "result_pages")
     return lp.pages_until_empty(pages).select("crawl_id", "segment", "page_no", "articles")
 
 
 def enrich_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone id or failure sentinel of every looked-up listing."""
     return _enrich_geo(read_table(spark, tables_dir, "responses"))
 
 
 def geo_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How geo look-ups ended, with counts and shares."""
     return _geo_status_counts(_enrich_geo(read_table(spark, tables_dir, "responses")))
 
 
 def new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on this run's kept pages that the segment masters do not hold yet."""
     pages, _, listings = _inputs(spark, tables_dir)
     firsts = first_occurrences(kept_articles(pages))
     return unseen(firsts, listings, ["segment", "id"]).select("segment", "id", "crawl_id", "page_no", "position")
 
 
 def ingest_listings(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """New master rows this run adds, each (segment, id) once, seq continuing the stored order."""
     pages, responses, listings = _inputs(spark, tables_dir)
     return ingest_rows(pages, responses, listings, run_date)
 
 
 def merge_master(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The next master: stored rows unchanged plus the rows this run adds."""
     pages, responses, listings = _inputs(spark, tables_dir)
     stored = mk.stored_listings(listings).select(*mk.LISTING_COLS)
     return stored.unionByName(ingest_rows(pages, responses, listings, run_date))
 
 
 def listing_run_summary(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """One row of run counts: scraped, new, zone-resolved, failed, analysed, accepted."""
     pages, responses, listings = _inputs(spark, tables_dir)
     history = read_table(spark, tables_dir, "deal_history")
     scraped = kept_articles(pages).select(F.count(F.lit(1))).scalar()

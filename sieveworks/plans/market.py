@@ -29,24 +29,29 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored listings usable for valuation: first row per (segment, id), positive price per m², resolved zone."""
     return _valid(spark, tables_dir).select(*mk.LISTING_COLS)
 
 
 def zone_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median premium price per m² and listing count per zone."""
     return mk.zone_medians(_valid(spark, tables_dir))
 
 
 def zone_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate premium median per zone from a fixed-size sketch, with the exact count."""
     return mk.zone_medians_approx(_valid(spark, tables_dir)).select(
         "geo_id", "approx_median_mq", "premium_count"
     )
 
 
 def zone_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price per m² and number of to-renovate listings per zone."""
     return mk.zone_stats(_valid(spark, tables_dir))
 
 
 def deal_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every new to-renovate listing valued against its zone, with the deal flag."""
     return _scored(spark, tables_dir).select(*mk.ANALYSIS_COLS)
 
 
@@ -56,34 +61,42 @@ FIND_DEALS_COLS = [
 
 
 def find_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deals labelled Arbitrage, or the three best near misses when there is no deal."""
     return mk.deals_or_near_misses(_scored(spark, tables_dir)).select(*FIND_DEALS_COLS)
 
 
 def near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most profitable candidates passing the sanity tests, only when no deal exists."""
     return mk.near_misses(_scored(spark, tables_dir))
 
 
 def top_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most profitable deals (or candidates when none), with short chart labels."""
     return mk.top_deals(_scored(spark, tables_dir))
 
 
 def deal_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert outbox: one message per deal whose title is fit for notification."""
     return mk.alert_messages(_scored(spark, tables_dir).filter(F.col("is_deal")))
 
 
 def case_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markdown case-study blocks of the top three deals or near misses."""
     return mk.case_studies(_scored(spark, tables_dir))
 
 
 def deviation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty equal-width bins of the candidates' price deviation, empty bins included."""
     return mk.deviation_histogram(_scored(spark, tables_dir))
 
 
 def price_area_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area and price of every candidate with the deal flag, for a scatter view."""
     return mk.price_area_points(_scored(spark, tables_dir))
 
 
 def merge_deal_history(spark: SparkSession, tables_dir: str, run_ts: str | None = None) -> DataFrame:
+    """Deal history after this run: stored deals plus new ones, one row per id."""
     history = read_table(spark, tables_dir, "deal_history")
     scored = mk.score_candidates(_valid(spark, tables_dir), history)
     if run_ts is None:
@@ -94,20 +107,24 @@ def merge_deal_history(spark: SparkSession, tables_dir: str, run_ts: str | None
 
 
 def profit_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total positive renovation profit per province centroid, for a map layer."""
     stored = mk.stored_listings(read_table(spark, tables_dir, "listings"))
     provinces = read_table(spark, tables_dir, "provinces")
     return mk.profit_by_province(mk.mappable_profit(stored), provinces)
 
 
 def province_segment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, median price per m², mean area and total price per province and segment."""
     return mk.province_segment_stats(_valid(spark, tables_dir))
 
 
 def deal_roi_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five deals with the best return on investment per province."""
     return mk.deal_roi_ranking(_scored(spark, tables_dir))
 
 
 def zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone: premium and to-renovate counts and medians, candidates and deals."""
     valid = _valid(spark, tables_dir)
     history = read_table(spark, tables_dir, "deal_history")
     return mk.zone_report(valid, mk.score_candidates(valid, history))
