@@ -19,6 +19,7 @@ from sieveworks.streaming import titles as st
 
 
 def ingest_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows admitted by the listing stream over every stored page file, each (segment, id) once."""
     root = scratch(spark, "ingest_listings_stream")
     return sl.run_listing_stream(
         spark,
@@ -31,6 +32,7 @@ def ingest_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collect_titles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles each run collects when its snapshots arrive as a stream, with bounded per-run state."""
     root = scratch(spark, "collect_titles_stream")
     return st.run_title_stream(
         spark, table_glob(tables_dir, "title_snapshots"), os.path.join(root, "state"), os.path.join(root, "checkpoint")
@@ -38,6 +40,7 @@ def collect_titles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows admitted by the product stream, each code once, dead letters kept aside."""
     root = scratch(spark, "ingest_products_stream")
     return sp.run_product_stream(
         spark,
