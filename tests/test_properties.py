@@ -45,3 +45,21 @@ def test_repair_matches_rule_and_is_idempotent(spark, values):
     assert got == [py_repair(v) for v in values]
     twice = [r["o"] for r in once.select(T.repair_cloze(F.col("o")).alias("o")).collect()]
     assert twice == got
+
+
+PAGE = st.lists(st.sampled_from(["w", "x ", " ", "\n", "\t", "\u00a0", "\n\n"]), max_size=40).map("".join)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(PAGE, min_size=1, max_size=5), min_size=1, max_size=4))
+def test_paragraphs_match_join_and_split(spark, docs):
+    import brute
+    from sieveworks.operators import cards as cd
+    from sieveworks.schemas import TABLES
+
+    rows = [(d, "/x/doc.pdf", p + 1, text) for d, pages in enumerate(docs) for p, text in enumerate(pages)]
+    got = {}
+    for r in cd.split_paragraphs(spark.createDataFrame(rows, TABLES["document_pages"])).collect():
+        got.setdefault(r["doc_id"], []).append((r["para_no"], r["text"]))
+    for d, pages in enumerate(docs):
+        assert [t for _, t in sorted(got.get(d, []))] == brute.paragraphs(pages)
