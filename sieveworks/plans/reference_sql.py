@@ -531,7 +531,71 @@ SELECT s.category, s.section_rank, coalesce(u.urls, 0) AS urls, coalesce(b.backf
 FROM sections s LEFT JOIN u USING (category) LEFT JOIN b USING (category)
 """
 
+PAGES_UNTIL_EMPTY_SQL = r"""
+WITH p AS (
+  SELECT crawl_id, section, page_no, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY fetched_at) AS rn
+    FROM result_pages WHERE site = 'homes'
+  ) WHERE rn = 1
+),
+a AS (
+  SELECT crawl_id, section, page_no,
+    len(list_filter(regexp_extract_all(html, '(?is)<article\b[^>]*>.*?</article\s*>', 0),
+      lambda t: list_contains(
+                  string_split_regex(trim(regexp_extract(regexp_extract(t, '(?s)^<[^>]*>', 0),
+                                                         '(?is)\sclass\s*=\s*"([^"]*)"', 1)), '\s+'), 'item')
+                AND regexp_extract(regexp_extract(t, '(?s)^<[^>]*>', 0),
+                                   '(?is)\sdata-element-id\s*=\s*"([^"]*)"', 1) <> '')) AS articles
+  FROM p
+),
+f AS (SELECT *, min(CASE WHEN articles = 0 THEN page_no END) OVER (PARTITION BY crawl_id) AS first_empty FROM a)
+SELECT crawl_id, section AS segment, page_no, articles::INTEGER AS articles
+FROM f
+WHERE page_no <= CASE section WHEN 'flipping' THEN 3 WHEN 'premium' THEN 2 END
+  AND (first_empty IS NULL OR page_no < first_empty)
+"""
+
+NEW_LISTINGS_SQL = r"""
+WITH p AS (
+  SELECT crawl_id, section, page_no, fetched_at, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY crawl_id, page_no ORDER BY fetched_at) AS rn
+    FROM result_pages WHERE site = 'homes'
+  ) WHERE rn = 1
+),
+a AS (
+  SELECT crawl_id, section, page_no, fetched_at,
+    list_transform(
+      list_filter(regexp_extract_all(html, '(?is)<article\b[^>]*>.*?</article\s*>', 0),
+        lambda t: list_contains(
+                    string_split_regex(trim(regexp_extract(regexp_extract(t, '(?s)^<[^>]*>', 0),
+                                                           '(?is)\sclass\s*=\s*"([^"]*)"', 1)), '\s+'), 'item')
+                  AND regexp_extract(regexp_extract(t, '(?s)^<[^>]*>', 0),
+                                     '(?is)\sdata-element-id\s*=\s*"([^"]*)"', 1) <> ''),
+      lambda t: regexp_extract(regexp_extract(t, '(?s)^<[^>]*>', 0), '(?is)\sdata-element-id\s*=\s*"([^"]*)"', 1)
+    ) AS ids
+  FROM p
+),
+f AS (SELECT *, min(CASE WHEN len(ids) = 0 THEN page_no END) OVER (PARTITION BY crawl_id) AS first_empty FROM a),
+kept AS (
+  SELECT * FROM f
+  WHERE page_no <= CASE section WHEN 'flipping' THEN 3 WHEN 'premium' THEN 2 END
+    AND (first_empty IS NULL OR page_no < first_empty)
+),
+cards AS (
+  SELECT crawl_id, section AS segment, page_no, fetched_at, t.i::INTEGER AS position, ids[t.i] AS id
+  FROM kept, range(1, len(ids) + 1) t(i)
+),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY segment, id ORDER BY fetched_at, crawl_id, page_no, position) AS rn
+  FROM cards
+)
+SELECT segment, id, crawl_id, page_no, position FROM firsts c
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.segment = c.segment AND l.id = c.id)
+"""
+
 ORACLES = {
+    "new_listings": NEW_LISTINGS_SQL,
+    "pages_until_empty": PAGES_UNTIL_EMPTY_SQL,
     "category_links": CATEGORY_LINKS_SQL,
     "recategorize_catalog": RECATEGORIZE_CATALOG_SQL,
     "backfill_summary": BACKFILL_SUMMARY_SQL,
