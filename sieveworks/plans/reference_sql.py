@@ -593,7 +593,34 @@ SELECT segment, id, crawl_id, page_no, position FROM firsts c
 WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM listings l WHERE l.segment = c.segment AND l.id = c.id)
 """
 
+FALLBACK_CLOZES_SQL = r"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id, para_no ORDER BY generated_at DESC) AS rn FROM card_drafts
+  ) WHERE rn = 1
+),
+c AS (
+  SELECT doc_id, para_no, explanation,
+         regexp_replace(regexp_replace(cloze, '^\s+|\s+$', '', 'g'), '\{+c(\d+)::(.*?)\}+', '{{c\1::\2}}', 'g') AS rc
+  FROM l
+),
+w AS (
+  SELECT *, coalesce(regexp_matches(rc, '\{\{c\d+::.*?\}\}'), false) AS ok,
+         CASE WHEN explanation IS NULL THEN NULL
+              ELSE list_filter(regexp_split_to_array(explanation, '\s+'), lambda x: x <> '') END AS ws
+  FROM c
+)
+SELECT doc_id, para_no,
+  CASE WHEN ok THEN rc
+       ELSE '{{c1::' || array_to_string(ws[1:3], ' ') || '}} ' || array_to_string(ws[4:], ' ') END AS text,
+  explanation AS extra,
+  CASE WHEN ok THEN 'model' ELSE 'fallback' END AS source
+FROM w
+WHERE rc IS NOT NULL AND rc <> '' AND (ok OR coalesce(len(ws), 0) >= 3)
+"""
+
 ORACLES = {
+    "fallback_clozes": FALLBACK_CLOZES_SQL,
     "new_listings": NEW_LISTINGS_SQL,
     "pages_until_empty": PAGES_UNTIL_EMPTY_SQL,
     "category_links": CATEGORY_LINKS_SQL,
