@@ -619,7 +619,28 @@ FROM w
 WHERE rc IS NOT NULL AND rc <> '' AND (ok OR coalesce(len(ws), 0) >= 3)
 """
 
+LISTING_RUN_SUMMARY_SQL = f"""
+WITH k AS ({PAGES_UNTIL_EMPTY_SQL}),
+n AS ({NEW_LISTINGS_SQL}),
+g AS ({ENRICH_GEO_SQL}),
+a AS ({DEAL_ANALYSIS_SQL}),
+added AS (SELECT n.segment, n.id, coalesce(g.geo_id, 'PENDING') AS geo_id FROM n LEFT JOIN g ON n.id = g.listing_id),
+ok AS (
+  SELECT * FROM added
+  WHERE NOT starts_with(geo_id, 'ERROR')
+    AND geo_id NOT IN ('PENDING', 'TIMEOUT', 'N/A', 'TIMEOUT_OR_PARSE_FAIL', 'CHALLENGE_BLOCKED',
+                       'CRITICAL_WORKER_ERROR')
+)
+SELECT (SELECT coalesce(sum(articles), 0) FROM k)::BIGINT AS scraped,
+       (SELECT count(*) FROM added) AS unseen,
+       (SELECT count(*) FROM ok) AS geo_ok,
+       (SELECT count(*) FROM added) - (SELECT count(*) FROM ok) AS geo_failed,
+       (SELECT count(*) FROM a) AS analysed,
+       (SELECT count(*) FROM a WHERE is_deal) AS accepted
+"""
+
 ORACLES = {
+    "listing_run_summary": LISTING_RUN_SUMMARY_SQL,
     "fallback_clozes": FALLBACK_CLOZES_SQL,
     "new_listings": NEW_LISTINGS_SQL,
     "pages_until_empty": PAGES_UNTIL_EMPTY_SQL,
