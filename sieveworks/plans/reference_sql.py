@@ -639,7 +639,38 @@ SELECT (SELECT coalesce(sum(articles), 0) FROM k)::BIGINT AS scraped,
        (SELECT count(*) FROM a WHERE is_deal) AS accepted
 """
 
+BUILD_NOTES_SQL = (
+    "WITH c AS (" + FALLBACK_CLOZES_SQL + r"""),
+src AS (SELECT doc_id, arg_min(path, page_no) AS path FROM document_pages GROUP BY doc_id),
+v AS (
+  SELECT c.*, s.path FROM c LEFT JOIN src s USING (doc_id)
+  WHERE regexp_matches(c.text, '\{\{c\d+::.*?\}\}')
+)
+SELECT doc_id, para_no, 'University Studies' AS deckName, 'Cloze' AS modelName,
+  struct_pack(Text := text, Extra := extra) AS fields,
+  struct_pack(allowDuplicate := false, duplicateScope := 'deck',
+              duplicateScopeOptions := struct_pack(deckName := 'University Studies', checkChildren := false))
+    AS options,
+  ['automated_gemini',
+   CASE WHEN path IS NULL THEN 'source_'
+        ELSE 'source_' || lower(translate(regexp_replace(regexp_extract(path, '[^/]*$', 0), '(.)\.[^.]*$', '\1'),
+                                          ' -', '__')) END] AS tags
+FROM v
+""")
+
+DEDUPE_NOTES_SQL = (
+    "WITH n AS (" + BUILD_NOTES_SQL + r"""),
+r AS (
+  SELECT doc_id, para_no, deckName, fields.Text AS text,
+         row_number() OVER (PARTITION BY deckName, fields.Text ORDER BY doc_id, para_no) AS rn
+  FROM n
+)
+SELECT doc_id, para_no, deckName, text FROM r WHERE rn = 1
+""")
+
 ORACLES = {
+    "build_notes": BUILD_NOTES_SQL,
+    "dedupe_notes": DEDUPE_NOTES_SQL,
     "listing_run_summary": LISTING_RUN_SUMMARY_SQL,
     "fallback_clozes": FALLBACK_CLOZES_SQL,
     "new_listings": NEW_LISTINGS_SQL,

@@ -45,9 +45,11 @@ QUERIES = {
     "new_listings": ingest.new_listings,
     "fallback_clozes": cards.fallback_clozes,
     "listing_run_summary": ingest.listing_run_summary,
+    "build_notes": cards.build_notes,
+    "dedupe_notes": cards.dedupe_notes,
 }
 TABLES = ["listings", "deal_history", "catalog", "foods", "diet_constraints", "responses", "card_drafts",
-          "provinces", "site_documents", "result_pages"]
+          "provinces", "site_documents", "result_pages", "document_pages"]
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
