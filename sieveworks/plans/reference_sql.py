@@ -668,7 +668,30 @@ r AS (
 SELECT doc_id, para_no, deckName, text FROM r WHERE rn = 1
 """)
 
+DEAL_ALERTS_SQL = f"""
+WITH a AS ({DEAL_ANALYSIS_SQL}),
+d AS (
+  SELECT * FROM a
+  WHERE is_deal AND NOT (contains(lower(title), 'nuda proprietà') OR contains(lower(title), 'usufrutto')
+                         OR contains(lower(title), 'box') OR contains(lower(title), 'garage')
+                         OR contains(lower(title), 'asta'))
+)
+SELECT id,
+  '💰 **GOLD MINE ARBITRAGE DETECTED** 💰' || chr(10) || chr(10) || '📍 **Property:** ' || title || chr(10)
+  || '💶 **Acquisition Cost:** €' || format('{{:,}}', trunc(price)::BIGINT) || chr(10)
+  || '🛠️ **Est. Reno Expenses:** €' || format('{{:,}}', trunc(area * 1000.0)::BIGINT) || chr(10)
+  || '🚀 **Target Resale Value:** €' || format('{{:,}}', trunc(estimated_resale_value)::BIGINT) || chr(10)
+  || '---------------------------' || chr(10)
+  || '📈 **ESTIMATED PROFIT MARGIN: €' || format('{{:,}}', trunc(potential_profit)::BIGINT) || '**' || chr(10)
+  || '---------------------------' || chr(10)
+  || '📉 **Purchase Discount:** `' || deviation_pct::VARCHAR || '%` vs local ruins' || chr(10)
+  || '📊 GeoID: `' || geo_id || '` (supported by ' || zone_density::VARCHAR || ' area units)' || chr(10) || chr(10)
+  || '🔗 [View Listing](' || url || ')' AS message
+FROM d
+"""
+
 ORACLES = {
+    "deal_alerts": DEAL_ALERTS_SQL,
     "build_notes": BUILD_NOTES_SQL,
     "dedupe_notes": DEDUPE_NOTES_SQL,
     "listing_run_summary": LISTING_RUN_SUMMARY_SQL,
