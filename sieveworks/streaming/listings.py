@@ -20,7 +20,7 @@ from sieveworks.operators.responses import enrich_geo
 from sieveworks.plans.ingest import ARTICLE_ORDER, listing_url
 from sieveworks.schemas import LISTING_COLUMNS, TABLES
 from sieveworks.sources import listing_pages as lp
-from sieveworks.streaming.state import read_state, write_state
+from sieveworks.streaming.state import COMPACT_EVERY, compact_state, read_state, write_state
 
 PAGE_STATE = (
     f"crawl_id STRING, segment STRING, page_no INT, fetched_at TIMESTAMP, articles INT, cards ARRAY<{lp.CARD_TYPE}>"
@@ -48,7 +48,8 @@ def released_pages(pages: DataFrame, limits: dict[str, int] = lp.PAGE_LIMITS) ->
     ).drop("_ord", "_all_full")
 
 
-def admit_batch(batch: DataFrame, batch_id: int, responses: DataFrame, listings: DataFrame, state_root: str) -> None:
+def admit_batch(batch: DataFrame, batch_id: int, responses: DataFrame, listings: DataFrame, state_root: str,
+                compact_every: int = COMPACT_EVERY) -> None:
     spark = batch.sparkSession
     keys = ["crawl_id", "page_no"]
     prev_pages = read_state(spark, state_root, "pages", PAGE_STATE, before_batch=batch_id).drop("batch")
@@ -77,10 +78,13 @@ def admit_batch(batch: DataFrame, batch_id: int, responses: DataFrame, listings:
     numbered = number_within_groups(rows, ["segment"], [F.col(c) for c in ARTICLE_ORDER], "seq", start=F.col("_last"))
     write_state(new_pages, state_root, "pages", batch_id)
     write_state(numbered.select(*mk.LISTING_COLS), state_root, "admitted", batch_id)
+    compact_state(spark, state_root, "pages", PAGE_STATE, batch_id + 1, compact_every)
+    compact_state(spark, state_root, "admitted", LISTING_COLUMNS, batch_id + 1, compact_every)
 
 
 def run_listing_stream(spark: SparkSession, pages_source: str, responses: DataFrame, listings: DataFrame,
-                       state_root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                       state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every page file available now, then return all admitted rows.
 
     ``pages_source`` is a folder (or glob) of Parquet files with the stored
@@ -93,7 +97,7 @@ def run_listing_stream(spark: SparkSession, pages_source: str, responses: DataFr
     stream = reader.parquet(pages_source)
     query = (
         stream.writeStream.foreachBatch(
-            lambda df, bid: admit_batch(df, bid, responses, listings, state_root)
+            lambda df, bid: admit_batch(df, bid, responses, listings, state_root, compact_every)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

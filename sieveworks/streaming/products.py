@@ -17,7 +17,7 @@ from sieveworks.operators.incremental import unseen
 from sieveworks.plans.catalog import PRODUCT_COLUMNS, catalog_rows
 from sieveworks.schemas import NUTRIENTS, TABLES
 from sieveworks.sources import product_docs as pd_
-from sieveworks.streaming.state import read_state, write_state
+from sieveworks.streaming.state import COMPACT_EVERY, compact_state, read_state, write_state
 
 ADMITTED = (
     "code STRING, id STRING, name STRING, price_per_kg DOUBLE, category STRING, url STRING, "
@@ -26,7 +26,8 @@ ADMITTED = (
 DEAD = "code STRING, requested_at TIMESTAMP, body STRING"
 
 
-def admit_batch(batch: DataFrame, batch_id: int, paths: DataFrame, catalog: DataFrame, state_root: str) -> None:
+def admit_batch(batch: DataFrame, batch_id: int, paths: DataFrame, catalog: DataFrame, state_root: str,
+                compact_every: int = COMPACT_EVERY) -> None:
     spark = batch.sparkSession
     before = read_state(spark, state_root, "admitted", ADMITTED, before_batch=batch_id).select(F.col("code").alias("key"))
     stored = catalog.select(F.regexp_replace(F.col("id"), r"(?U)^\s+|\s+$", "").alias("key"))
@@ -37,10 +38,12 @@ def admit_batch(batch: DataFrame, batch_id: int, paths: DataFrame, catalog: Data
     )
     write_state(rows.select("code", *PRODUCT_COLUMNS), state_root, "admitted", batch_id)
     write_state(letters, state_root, "dead_letters", batch_id)
+    compact_state(spark, state_root, "admitted", ADMITTED, batch_id + 1, compact_every)
 
 
 def run_product_stream(spark: SparkSession, responses_source: str, site_documents: DataFrame, catalog: DataFrame,
-                       state_root: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                       state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every response file available now; return all admitted catalogue rows."""
     paths = hi.strip_common_root(hi.category_paths(spark, hi.menu_items(site_documents))).persist()
     reader = spark.readStream.schema(TABLES["responses"])
@@ -48,7 +51,7 @@ def run_product_stream(spark: SparkSession, responses_source: str, site_document
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(responses_source)
-        .writeStream.foreachBatch(lambda df, bid: admit_batch(df, bid, paths, catalog, state_root))
+        .writeStream.foreachBatch(lambda df, bid: admit_batch(df, bid, paths, catalog, state_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

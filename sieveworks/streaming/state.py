@@ -24,17 +24,62 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+COMPACT_EVERY = 20
+
+
+def _snapshots(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Batch numbers up to which a compacted snapshot of ``name`` exists."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_snapshots", name))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        leaf = st.getPath().getName()
+        if leaf.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(leaf[len("upto="):]))
+    return sorted(out)
+
+
 def read_state(spark: SparkSession, root: str, name: str, schema: str, before_batch: int | None = None) -> DataFrame:
-    """Committed rows of state table ``name`` (all batches, or those before ``before_batch``)."""
+    """Committed rows of state table ``name`` (all batches, or those before ``before_batch``).
+
+    Reads the latest compacted snapshot that covers batches before
+    ``before_batch`` plus the batch partitions written after it, so a
+    batch's read does not grow with the whole history.
+    """
+    full = f"{schema}, batch BIGINT"
     path = os.path.join(root, name)
     if not _exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch BIGINT")
-    df = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
+        return spark.createDataFrame([], full)
+    usable = [k for k in _snapshots(spark, root, name) if before_batch is None or k <= before_batch]
+    df = spark.read.schema(full).parquet(path)
+    if usable:
+        upto = usable[-1]
+        snap = spark.read.schema(full).parquet(os.path.join(root, "_snapshots", name, f"upto={upto}"))
+        df = snap.unionByName(df.filter(F.col("batch") >= upto))
     if before_batch is not None:
         df = df.filter(F.col("batch") < before_batch)
     return df
 
 
+def compact_state(spark: SparkSession, root: str, name: str, schema: str, batch_id: int,
+                  every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, write the committed state before ``batch_id`` once as a snapshot.
+
+    The snapshot keeps each row's batch number, so readers that pick the
+    latest batch per key see the same rows.  An existing snapshot is left
+    as it is (a replayed batch writes nothing).
+    """
+    if batch_id == 0 or batch_id % every:
+        return
+    target = os.path.join(root, "_snapshots", name, f"upto={batch_id}")
+    if _exists(spark, target):
+        return
+    read_state(spark, root, name, schema, before_batch=batch_id).write.mode("errorifexists").parquet(target)
+
+
 def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Append ``df`` as partition ``batch=batch_id`` of state table ``name``, once."""
     if _exists(df.sparkSession, os.path.join(root, name, f"batch={batch_id}")):

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from sieveworks.operators import titles as tt
 from sieveworks.operators.ranking import ranked_per_group
 from sieveworks.schemas import TABLES
-from sieveworks.streaming.state import latest_per_key, read_state, write_state
+from sieveworks.streaming.state import COMPACT_EVERY, compact_state, latest_per_key, read_state, write_state
 
 TITLE_STATE = "run_id STRING, title STRING, first_pass INT"
 PASS_STATE = "run_id STRING, feed STRING, pass_no INT, items BIGINT"
 
 
-def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | None = tt.CAP) -> None:
+def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | None = tt.CAP,
+                 compact_every: int = COMPACT_EVERY) -> None:
     spark = batch.sparkSession
     prev_passes = read_state(spark, state_root, "passes", PASS_STATE, before_batch=batch_id).drop("batch")
     parsed = tt.pass_titles(batch).join(prev_passes.select("run_id", "pass_no"), ["run_id", "pass_no"], "left_anti")
@@ -39,6 +40,8 @@ def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | No
         combined = ranked_per_group(combined, ["run_id"], cap, [F.col("first_pass"), F.col("title")], "_r").drop("_r")
     write_state(new_passes, state_root, "passes", batch_id)
     write_state(combined, state_root, "titles", batch_id)
+    compact_state(spark, state_root, "passes", PASS_STATE, batch_id + 1, compact_every)
+    compact_state(spark, state_root, "titles", TITLE_STATE, batch_id + 1, compact_every)
 
 
 def collected(spark: SparkSession, state_root: str, cap: int | None = tt.CAP,
@@ -50,14 +53,14 @@ def collected(spark: SparkSession, state_root: str, cap: int | None = tt.CAP,
 
 def run_title_stream(spark: SparkSession, snapshots_source: str, state_root: str, checkpoint: str,
                      cap: int | None = tt.CAP, patience: int = tt.PATIENCE,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every snapshot file available now, then return each run's collected titles."""
     reader = spark.readStream.schema(TABLES["title_snapshots"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(snapshots_source)
-        .writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, state_root, cap))
+        .writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, state_root, cap, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

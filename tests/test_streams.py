@@ -44,11 +44,14 @@ def test_listing_stream_restart_equals_batch(spark, sf001, tmp_path):
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     for f in files[:2]:
         os.link(all_dir / f, src / f)
-    sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1)
+    sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1, compact_every=2)
     for f in files[2:]:
         os.link(all_dir / f, src / f)
-    out = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1)
-    again = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1)
+    out = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1,
+                                compact_every=2)
+    again = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1,
+                                  compact_every=2)
+    assert os.path.isdir(os.path.join(state, "_snapshots", "admitted"))
     cols = ["id", "title", "price", "price_mq", "rooms", "area", "url", "geo_id", "segment"]
     batch = ingest.ingest_listings(spark, sf001).select(*cols)
     assert out.select(*cols).exceptAll(batch).count() == 0
@@ -62,7 +65,8 @@ def test_title_stream_any_pass_order_equals_batch(spark, sf001, tmp_path):
     split_table(f"{sf001}/title_snapshots.parquet", str(src), 5, order_key=["pass_no"], reverse=True)
     state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     for cap, patience in ((1400, 5), (40, 2)):
-        out = st.run_title_stream(spark, str(src), state + str(cap), ck + str(cap), cap, patience, max_files_per_trigger=1)
+        out = st.run_title_stream(spark, str(src), state + str(cap), ck + str(cap), cap, patience,
+                                  max_files_per_trigger=1, compact_every=2)
         batch = tt.collect_titles(spark.read.parquet(f"{sf001}/title_snapshots.parquet"), cap, patience)
         assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
         per_run = rows_of(
@@ -77,7 +81,7 @@ def test_product_stream_admits_each_code_once(spark, sf001, tmp_path):
     docs = spark.read.parquet(f"{sf001}/site_documents.parquet")
     catalog = spark.read.parquet(f"{sf001}/catalog.parquet")
     out = sp.run_product_stream(spark, str(src), docs, catalog, str(tmp_path / "state"), str(tmp_path / "ck"),
-                                max_files_per_trigger=1)
+                                max_files_per_trigger=1, compact_every=2)
     assert out.groupBy("code").count().filter(F.col("count") > 1).count() == 0
     batch_codes = {r["id"] for r in rows_of(pc.build_catalog(spark, sf001))}
     # a code whose latest response succeeds is admitted by the stream at some batch
