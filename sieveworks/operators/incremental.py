@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sieveworks.session import stage
+
 
 def unseen(batch: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``batch`` whose key is in no row of ``known`` (a left anti-join)."""
@@ -38,30 +40,33 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], o
     A ``row_number`` partitioned only by the group would move a whole group
     (say, every new listing of one segment) into one task.  Instead the rows
     are range-partitioned by (group, order) across all tasks and sorted
-    within each task, so ``monotonically_increasing_id`` runs in order inside
-    a task.  A table with one row per (task, group) — at most the number of
-    tasks times the groups each holds — gives every task its offset within
-    the group; it is broadcast back, and no second shuffle of the rows is
-    needed.  ``order`` should be a total order (unique keys).
-
-    The range repartition gets an explicit partition count: adaptive
-    execution never coalesces such a shuffle, so the partition ids that the
-    offsets are keyed by are the same in every branch that reads it.
+    within each, and written once with their task's number: what the counts
+    per task and what the rows say then always agree, whichever columns a
+    later step reads.  A table with one row per (task, group) gives every
+    task its offset within the group.  ``order`` should be a total order
+    (unique keys); an empty ``group`` numbers all rows.
     """
-    spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(g) for g in group]
-    keyed = (
-        df.repartitionByRange(n, *keys, *order)
+    placed = stage(
+        df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+        .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}),
+        "numbering",
     )
-    sizes = keyed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    sizes = placed.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = keyed.join(F.broadcast(offsets), ["_part", *group], "inner").withColumn(
-        out, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")
+    offsets = sizes.select(
+        F.col("_part").alias("_at"), *[F.col(g).alias(f"_in_{g}") for g in group], "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    same = F.col("_part") == F.col("_at")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_in_{g}"))
+    number = F.col("_offset") + F.col("_mid") - F.col("_first") + 1
     if start is not None:
-        numbered = numbered.withColumn(out, F.col(out) + start)
-    return numbered.drop("_part", "_mid", "_first", "_offset")
+        number = number + start
+    return (
+        placed.join(offsets, same)
+        .withColumn(out, number.cast("long"))
+        .drop("_part", "_mid", "_first", "_offset", "_at", *[f"_in_{g}" for g in group])
+    )

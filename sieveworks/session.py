@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Settings the jobs are sized for on a large cluster: many shuffle partitions
@@ -81,12 +81,17 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the shared root for one run of one job."""
-    root = shared_root(spark)
-    base = os.path.join(root, name)
-    if root.startswith("/") or root.startswith("file:"):
-        os.makedirs(base.replace("file:", ""), exist_ok=True)
-        return tempfile.mkdtemp(prefix="run-", dir=base.replace("file:", ""))
-    import uuid
-
-    return os.path.join(base, f"run-{uuid.uuid4().hex}")
+    """A new path under the shared root for one run of one job; its writer creates it."""
+    return "/".join([shared_root(spark).rstrip("/"), name, f"run-{uuid.uuid4().hex}"])
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared root and read back.
+
+    This cuts the lineage: later reads see the same rows in every branch,
+    also when an executor is lost or a plan would run twice with different
+    partitions.
+    """
+    path = scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
