@@ -143,7 +143,8 @@ def _vector(block: Block, paths: dict) -> np.ndarray:
             paths.clear()
         path = paths[names] = np.minimum(_hashed(parts, _PATHS), 2)
     words = text.lower().split()
-    share = _hashed(words, _WORDS) / np.sqrt(len(words))
+    share = _hashed(words, _WORDS)
+    share = share / np.sqrt(share @ share)
     return np.concatenate([path, share, [np.log1p(len(words)) / 4, linked, float(text[-1] in ".!?")]], dtype=np.float32)
 
 
