@@ -102,6 +102,14 @@ def boundary(candidates: float, percent: int = PERCENT) -> int:
     return small
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """512 bits: whether an odd number of a set's shingles falls to each place.
+
+    Two sets differ in at least as many shingles as these bits do.
+    """
+    return np.packbits(np.bincount(found & 511, minlength=512).astype(np.uint8) & 1).view(np.int64)
+
+
 def bit_table(bits: DataFrame, length: int) -> np.ndarray:
     """A fixed-length table with the bits set that column ``bit`` names."""
     place = F.col("bit") + 1  # Spark's bitmaps count places from one
@@ -140,9 +148,9 @@ class NearCopies:
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "size": [len(x) for x in found],
                     "print": [xxhash.xxh3_128_digest(x.tobytes()) for x in found],
-                    "lowest": [x[:looked_up(len(x), percent)] for x in found]})
+                    "lowest": [x[:looked_up(len(x), percent)] for x in found], "odd": [parities(x) for x in found]})
 
-        return self.docs.mapInPandas(read, "doc_id long, size int, print binary, lowest array<long>")
+        return self.docs.mapInPandas(read, "doc_id long, size int, print binary, lowest array<long>, odd array<long>")
 
     def keys(self, common: np.ndarray, small: int) -> DataFrame:
         """What each set is found by: its rarest shingles, or its subsets if it is small."""
@@ -196,6 +204,12 @@ class NearCopies:
         return stage(both.filter(F.col("shared") * (100 + self.percent) >= F.col("sizes") * self.percent)
                      .select("a", "b"), "similarity")
 
+    def may_link(self) -> Column:
+        """Whether two sets, ``a`` and ``b``, differ in so few :func:`parities` that they may be linked."""
+        differ = sum((F.bit_count(F.col("odd_a")[k].bitwiseXOR(F.col("odd_b")[k])) for k in range(1, 8)),
+                     F.bit_count(F.col("odd_a")[0].bitwiseXOR(F.col("odd_b")[0])))
+        return differ * (100 + self.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - self.percent)
+
     def enough(self, pairs: DataFrame) -> DataFrame:
         """Pairs of possible sizes that share as many looked-up shingles as any link does."""
         low, high = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
@@ -214,8 +228,10 @@ class NearCopies:
         rare = lists.filter(F.col("n") <= COMMON).agg(F.sum(F.col("n") * (F.col("n") - 1)), F.sum("n")).first()
         small = boundary((rare[0] or 0) / max(1, rare[1] or 0), self.percent)
 
-        firsts = stage(sets.filter("size > 0").groupBy("print").agg(F.min("doc_id").alias("first"), F.first("size").alias("size")),
-                       "similarity")
+        firsts = stage(sets.filter("size > 0").groupBy("print").agg(
+            F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("odd").alias("odd")), "similarity")
+        signs = {side: firsts.select(F.col("first").alias(side), F.col("size").alias(f"size_{side}"), F.col("odd").alias(f"odd_{side}"))
+                 for side in "ab"}
         keys = stage(self.keys(common, small).join(firsts.select(F.col("first").alias("doc_id"), "size"), "doc_id"), "similarity")
 
         subsets = keys.select("doc_id", "size", F.explode("subsets").alias("of")).select("doc_id", "size", "of.*")
@@ -230,7 +246,8 @@ class NearCopies:
         shared = stage(looked.join(centres.filter("n > 1").drop("n"), "shingle"), "similarity")
         compared = stage(self.enough(shared.filter(F.col("doc_id") != F.col("centre.doc_id")).select(
             F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"), F.col("size").alias("size_a"),
-            F.col("centre.size").alias("size_b"))), "similarity")
+            F.col("centre.size").alias("size_b"))).join(signs["a"], "a").join(signs["b"], "b").filter(self.may_link())
+            .select("a", "b"), "similarity")
         links = stage(links.unionByName(self.linked(compared)), "similarity")
 
         reached = components(links)
@@ -238,11 +255,14 @@ class NearCopies:
             "shingle", "doc_id", "size", F.coalesce("least", "doc_id").alias("least"))
         placed = stage(placed, "similarity")
         mixed = placed.groupBy("shingle").agg(F.min("least").alias("low"), F.max("least").alias("high"))
-        left = stage(placed.join(mixed.filter("low < high").select("shingle"), "shingle"), "similarity")
-        one = left.select("shingle", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("least").alias("least_b"))
-        two = left.select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("least").alias("least_a"))
-        rest = two.join(one, "shingle").filter("a > b and least_a != least_b")
-        rest = self.enough(rest.filter(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * self.percent))
+        left = placed.join(mixed.filter("low < high").select("shingle"), "shingle").join(
+            firsts.select(F.col("first").alias("doc_id"), "odd"), "doc_id")
+        left = stage(left, "similarity")
+        one, two = (left.select("shingle", *[F.col(c).alias(n + side) for c, n in
+                                             (("doc_id", ""), ("size", "size_"), ("least", "least_"), ("odd", "odd_"))])
+                    for side in "ab")
+        rest = self.enough(one.join(two, "shingle").filter((F.col("a") > F.col("b")) & (F.col("least_a") != F.col("least_b"))
+                                                           & self.may_link()))
         more = self.linked(rest.join(compared, ["a", "b"], "left_anti"))
         reached = components(links.unionByName(more)) if not more.isEmpty() else reached
 
