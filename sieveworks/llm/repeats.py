@@ -54,11 +54,11 @@ def _sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return best(values[:step - width], values[width - step:]) if step < width else values
 
 
-def segments(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def segments(text: bytes, loops: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """A text's segments: anchors, first windows, numbers of windows, and how often the anchor stands there.
 
     That number may be too high, but it is one only if no window repeats
-    inside the segment.
+    inside the segment.  Without ``loops`` it is left at one.
     """
     width = WINDOW - PART + 1
     edge = np.full(width - 1, np.iinfo(np.int64).min)
@@ -68,6 +68,9 @@ def segments(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
         low = _sliding(np.minimum, parts, width)
         first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
         windows = np.diff(first, append=len(low))
+        if not loops:
+            yield low[first], first + start, windows, np.ones(len(first), np.int64)
+            continue
         lowest = np.flatnonzero(parts == _sliding(np.maximum, np.concatenate([edge, low, edge]), width))
         again = lowest[1:][parts[lowest[1:]] == parts[lowest[:-1]]]
         times = 1 + np.searchsorted(again, first + windows + width - 1) - np.searchsorted(again, first, "right")
@@ -230,33 +233,53 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"anchor": np.concatenate(found)})
 
     counts = texts.mapInPandas(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    repeated = texts.sparkSession.sparkContext.broadcast(
-        bit_table(counts.select(F.pmod("anchor", F.lit(ANCHOR_BITS)).alias("bit")), ANCHOR_BITS))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def marked(keys: DataFrame) -> np.ndarray:
+        return bit_table(keys.select(F.pmod("key", F.lit(ANCHOR_BITS)).alias("bit")), ANCHOR_BITS)
+
+    repeated = texts.sparkSession.sparkContext.broadcast(marked(counts.withColumnRenamed("anchor", "key")))
+
+    def list_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = []
-                for doc_id, text in zip(batch["doc_id"][at:at + 500], batch["text"][at:at + 500]):
+            for at in range(0, len(batch), 1000):
+                doc_ids, parts, prints = [], [], []
+                for doc_id, text in zip(batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000]):
                     for found in segments(text):
                         kept = has_bit(repeated.value, found[0] & (ANCHOR_BITS - 1))
-                        for key, start, count, times in zip(*(part[kept].tolist() for part in found)):
-                            segment = text[start:start + count + WINDOW - 1]
-                            rows.append((doc_id, start, count, times > 1, key, xxhash.xxh3_128_digest(segment), segment))
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "windows", "again", "key", "print", "segment"])
-
-    found = stage(texts.mapInPandas(
-        cut, "doc_id long, start long, windows int, again boolean, key long, print binary, segment binary"), "repeats")
-    firsts = found.groupBy("print").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = stage(firsts, "repeats")
-    copies = found.select("doc_id", "start", "windows", "print").join(firsts.filter("n > 1"), "print").filter(
-        F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "windows")
-
-    single = found.join(firsts.select("print", "first.*"), ["print", "doc_id", "start"]).dropDuplicates(["print"])
-    single = stage(single.select("doc_id", "start", "again", "key", "segment"), "repeats")
-    varied = single.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("again").alias("loop")).filter(
-        "n > 1 or loop")
-    compared = single.join(varied, "key").select("doc_id", "start", "key", "segment", "n")
+                        parts.append([part[kept] for part in found])
+                        doc_ids.append(np.full(int(kept.sum()), doc_id))
+                        prints += [xxhash.xxh3_64_intdigest(text[start:start + count + WINDOW - 1]) for start, count in
+                                   zip(parts[-1][1].tolist(), parts[-1][2].tolist())]
+                if prints:
+                    key, start, windows, times = (np.concatenate(part) for part in zip(*parts))
+                    yield pd.DataFrame({"doc_id": np.concatenate(doc_ids), "start": start, "windows": windows, "again": times > 1,
+                                        "key": key, "print": np.array(prints, np.uint64).view(np.int64)})
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = []
+                for doc_id, text in zip(batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000]):
+                    for key, first, windows, _ in segments(text, loops=False):
+                        kept = has_bit(varied_keys.value, key & (ANCHOR_BITS - 1))
+                        rows += [(doc_id, start, k, text[start:start + count + WINDOW - 1]) for k, start, count in
+                                 zip(key[kept].tolist(), first[kept].tolist(), windows[kept].tolist())]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "key", "segment"])
+
+    found = stage(texts.mapInPandas(list_segments, "doc_id long, start long, windows int, again boolean, key long, print long"),
+                  "repeats")
+    firsts = stage(found.groupBy("key", "print").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", F.struct("doc_id", "start")).alias("start"),
+        F.bool_or("again").alias("again"), F.count(F.lit(1)).alias("n")), "repeats")
+    copied = firsts.filter("n > 1").select("key", "print", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
+    copies = found.select("doc_id", "start", "windows", "key", "print").join(copied, ["key", "print"]).filter(
+        "doc_id != first_doc or start != first_start").select("doc_id", "start", "windows")
+
+    varied = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("again").alias("loop")).filter("n > 1 or loop")
+    single = stage(firsts.select("doc_id", "start", "key").join(varied.select("key", "n"), "key"), "repeats")
+    varied_keys = texts.sparkSession.sparkContext.broadcast(marked(single.select("key")))
+    compared = single.join(texts.mapInPandas(cut, "doc_id long, start long, key long, segment binary"),
+                           ["doc_id", "start", "key"]).dropDuplicates(["doc_id", "start", "key"])
     shape = "doc_id long, start long, key long, segment binary"
     crowded = compared.filter(F.col("n") > CROWDED).drop("n").mapInPandas(_divided, shape)
     grouped = compared.filter(F.col("n") <= CROWDED).drop("n").unionByName(crowded)
