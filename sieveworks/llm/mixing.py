@@ -66,7 +66,7 @@ def settle(block: pd.DataFrame, *, last: bool) -> pd.DataFrame:
     ``part`` is the open fraction of a copy, ``chance`` a fixed number from 0
     to 1.  Large documents trade first, so the one left open is small.  In
     the ``last`` block of a source it is taken with its fraction as chance,
-    and other documents of the block even out the words this is off by.
+    and the words this is off by are evened out by documents of the block.
     """
     block = block.sort_values(["size", "chance"], ascending=[False, True], kind="stable", ignore_index=True)
     part, size, chance = block["part"].to_numpy(float, copy=True), block["size"].to_numpy(float), block["chance"].to_numpy()
@@ -90,7 +90,7 @@ def settle(block: pd.DataFrame, *, last: bool) -> pd.DataFrame:
         over, part[held] = (taken - part[held]) * size[held], taken
         for i in range(len(part)):
             change = size[i] if part[i] else -size[i]
-            if i != held and abs(over - change) < abs(over):
+            if abs(over - change) < abs(over):
                 over, part[i] = over - change, 1.0 - part[i]
     return block[["doc_id", "source", "size"]].assign(part=np.clip(part, 0.0, 1.0))
 
@@ -129,7 +129,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     Size is the number of words; null and blank texts have none and are not
     taken.  Rows that repeat a doc_id within a source are one document: they
     are taken or left together.  A source's taken words differ from its
-    target by about its smallest document.  The same rows and seed give the
+    target by about its smallest document, or by half of one that outweighs
+    the rest.  The same rows and seed give the
     same mix.  No rows give no rows; other columns are not read.
     """
     sized = stage(
