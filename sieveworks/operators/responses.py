@@ -44,8 +44,9 @@ def latest_response(responses: DataFrame, source: str) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the text parses as a JSON object."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """Whether the whole text is one JSON object, with nothing after it."""
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def geo_outcome(status: Column, content_type: Column, body: Column, error: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sieveworks.functions.text import decode_entities, trim_ws
+from sieveworks.functions.text import trim_ws
 from sieveworks.operators.incremental import first_per_key
 from sieveworks.operators.ranking import ranked_per_group
 from sieveworks.sources import html as H
@@ -30,10 +30,14 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return first_per_key(snapshots, ["run_id", "pass_no"], ["captured_at"])
 
 
+def title_items(page: H.Element) -> list[str]:
+    return H.attribute_values(page, "div", "data-title", ("data-testid", "titleItem"))
+
+
 def pass_titles(snapshots: DataFrame) -> DataFrame:
     """Per stored pass: its run, feed, time and the array of distinct visible titles."""
-    raw = H.attr_values_of(F.col("html"), "div", "data-title", ("data-testid", "titleItem"))
-    cleaned = F.filter(F.transform(raw, lambda t: trim_ws(decode_entities(t))), lambda t: t.isNotNull() & (t != ""))
+    raw = H.read_pages("html", title_items, "array<string>")
+    cleaned = F.filter(F.transform(raw, trim_ws), lambda t: t != "")
     parsed = snapshots.select("run_id", "feed", "pass_no", "captured_at", F.array_distinct(cleaned).alias("titles"))
     return distinct_snapshots(parsed)
 

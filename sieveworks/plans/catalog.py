@@ -32,7 +32,7 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    return hi.strip_common_root(hi.category_paths(spark, hi.menu_items(docs)))
+    return hi.strip_common_root(hi.category_paths(hi.menu_items(docs)))
 
 
 # --- catalogue rows ---------------------------------------------------------
@@ -328,7 +328,7 @@ def run_build_catalog(spark: SparkSession, responses: DataFrame, site_documents:
     stored = catalog.select(F.regexp_replace(F.col("id"), r"(?U)^\s+|\s+$", "").alias("key"))
     todo = unseen(latest, stored, ["key"]).persist()
     docs = pd_.parsed_documents(todo)
-    paths = hi.strip_common_root(hi.category_paths(spark, hi.menu_items(site_documents)))
+    paths = hi.strip_common_root(hi.category_paths(hi.menu_items(site_documents)))
     rows, rejected = catalog_rows(docs, paths)
     rows = rows.persist()
     n = rows.count()

@@ -169,7 +169,7 @@ def screen_listings(listings: DataFrame, history: DataFrame, out_dir: str, run_t
     label = mk.DEAL_LABEL if n_deals > 0 else mk.NEAR_MISS_LABEL
     n_cases = blocks.count()
     header = blocks.sparkSession.createDataFrame(
-        [(0, f"# Top {n_cases} {label} Case Studies — {run_ts}\n")], "rank INT, markdown STRING"
+        [(0, f"# {label}: {n_cases} listings, {run_ts}\n")], "rank INT, markdown STRING"
     )
     slug = label.lower().replace(" ", "_").replace("/", "_")
     lines = header.unionByName(blocks.select("rank", "markdown"))

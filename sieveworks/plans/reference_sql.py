@@ -646,12 +646,12 @@ v AS (
   SELECT c.*, s.path FROM c LEFT JOIN src s USING (doc_id)
   WHERE regexp_matches(c.text, '\{\{c\d+::.*?\}\}')
 )
-SELECT doc_id, para_no, 'University Studies' AS deckName, 'Cloze' AS modelName,
+SELECT doc_id, para_no, 'Documents' AS deckName, 'Cloze' AS modelName,
   struct_pack(Text := text, Extra := extra) AS fields,
   struct_pack(allowDuplicate := false, duplicateScope := 'deck',
-              duplicateScopeOptions := struct_pack(deckName := 'University Studies', checkChildren := false))
+              duplicateScopeOptions := struct_pack(deckName := 'Documents', checkChildren := false))
     AS options,
-  ['automated_gemini',
+  ['generated',
    CASE WHEN path IS NULL THEN 'source_'
         ELSE 'source_' || lower(translate(regexp_replace(regexp_extract(path, '[^/]*$', 0), '(.)\.[^.]*$', '\1'),
                                           ' -', '__')) END] AS tags

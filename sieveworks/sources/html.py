@@ -1,92 +1,95 @@
-"""Element extraction from stored HTML with JVM regular expressions.
+"""Elements of stored web pages, read with the standard library's HTML parser.
 
-The selectors the jobs need are shallow (an element with a class token, an
-attribute of an opening tag, the text of a child), so they are written as
-Java regexes evaluated by ``regexp_extract_all`` inside whole-stage code
-generation instead of a per-row Python parser.  Attribute order, extra
-classes, single or double quotes and inner tags are all tolerated.
+A page is parsed once, in Arrow batches where it is read, and only the few
+texts and attributes a job asks for leave the parser.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable, Iterator
+from html.parser import HTMLParser
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sieveworks.functions.text import _c, inner_text, trim_ws
+from sieveworks.functions.text import _c
 
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
-def _attr_value(name: str) -> str:
-    # value of attribute `name`: double-quoted, single-quoted or bare (group 1, 2 or 3)
-    return rf"""(?<![\w-]){re.escape(name)}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
 
+class Element:
+    """A tag with its attributes, and what stands inside it in page order."""
 
-def _has_class(token: str) -> str:
-    """Lookahead that an opening tag's class list contains ``token``."""
-    t = re.escape(token)
-    return (
-        rf"""(?=[^>]*(?<![\w-])class\s*=\s*(?:"(?:[^"]*\s)?{t}(?:\s[^"]*)?"|'(?:[^']*\s)?{t}(?:\s[^']*)?'|{t}(?=[\s>/])))"""
-    )
+    def __init__(self, tag: str, attrs: dict[str, str]):
+        self.tag, self.attrs, self.inside = tag, attrs, []
 
+    def find(self, tag: str, name: str | None = None) -> Iterator[Element]:
+        """Elements below this one by tag and class name, in page order."""
+        waiting = [x for x in reversed(self.inside) if isinstance(x, Element)]
+        while waiting:
+            one = waiting.pop()
+            if one.tag == tag and (name is None or name in one.attrs.get("class", "").split()):
+                yield one
+            waiting += [x for x in reversed(one.inside) if isinstance(x, Element)]
 
-def _has_attr(name: str, value: str) -> str:
-    v = re.escape(value)
-    return rf"""(?=[^>]*(?<![\w-]){re.escape(name)}\s*=\s*(?:"{v}"|'{v}'|{v}(?=[\s>/])))"""
+    def text(self) -> str:
+        """All text inside, tags removed and character references decoded."""
+        parts, waiting = [], list(reversed(self.inside))
+        while waiting:
+            one = waiting.pop()
+            if isinstance(one, str):
+                parts.append(one)
+            else:
+                waiting += reversed(one.inside)
+        return "".join(parts)
 
 
-def blocks(html: Column | str, tag: str) -> Column:
-    """Every ``<tag ...>...</tag>`` block (tags of this name must not nest)."""
-    return F.regexp_extract_all(_c(html), F.lit(rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>"), 0)
+class _Tree(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open = [Element("", {})]
 
+    def handle_starttag(self, tag, attrs):
+        element = Element(tag, {})
+        for name, value in attrs:
+            element.attrs.setdefault(name, value or "")
+        self.open[-1].inside.append(element)
+        if tag not in VOID:
+            self.open.append(element)
 
-def opening_tag(block: Column) -> Column:
-    return F.regexp_extract(block, r"(?s)^<[^>]*>", 0)
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.open.pop()
 
+    def handle_endtag(self, tag):
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.open[k].tag == tag:
+                del self.open[k:]
+                return
 
-def attr(tag_text: Column, name: str) -> Column:
-    """Attribute value of an opening tag; NULL when the attribute is absent."""
-    pattern = rf"(?is){_attr_value(name)}"
-    dq = F.regexp_extract(tag_text, pattern, 1)
-    sq = F.regexp_extract(tag_text, pattern, 2)
-    bare = F.regexp_extract(tag_text, pattern, 3)
-    present = tag_text.rlike(pattern)
-    return F.when(present, F.concat(dq, sq, bare))
+    def handle_data(self, data):
+        self.open[-1].inside.append(data)
 
 
-def class_tokens(tag_text: Column) -> Column:
-    cls = F.coalesce(attr(tag_text, "class"), F.lit(""))
-    return F.split(trim_ws(cls), r"(?U)\s+")
+def parse(page: str | None) -> Element:
+    """The page as a tree; comments are left out, and an unclosed tag ends with the one around it."""
+    tree = _Tree()
+    tree.feed(page or "")
+    tree.close()
+    return tree.open[0]
 
 
-def has_class(tag_text: Column, token: str) -> Column:
-    return F.array_contains(class_tokens(tag_text), token)
+def read_pages(pages: Column | str, read: Callable[[Element], list], returns: str) -> Column:
+    """A column with what ``read`` finds on each parsed page."""
+    def parsed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([read(parse(page)) for page in batch], dtype=object)
 
+    return F.pandas_udf(parsed, returns)(_c(pages))
 
-# Content of an element that may contain other tags and one level of nested
-# elements of the same name, up to its own closing tag.
-def _content(tag: str) -> str:
-    return (
-        rf"((?:[^<]+|<(?!/?{tag}\b)[^>]*>|<{tag}\b[^>]*>(?:[^<]+|<(?!/?{tag}\b)[^>]*>)*</{tag}\s*>)*)</{tag}\s*>"
-    )
 
-
-def child_html_with_class(block: Column, tag: str, token: str) -> Column:
-    """Inner HTML of every ``tag`` element with class ``token`` in ``block``."""
-    pattern = rf"(?is)<{tag}\b{_has_class(token)}[^>]*>{_content(tag)}"
-    return F.regexp_extract_all(block, F.lit(pattern), 1)
-
-
-def first_child_text_with_class(block: Column, tag: str, token: str) -> Column:
-    """Text (tags removed, entities decoded) of the first such element, NULL if none."""
-    return F.try_element_at(
-        F.transform(child_html_with_class(block, tag, token), lambda h: inner_text(h)), F.lit(1)
-    )
-
-
-def attr_values_of(html: Column, tag: str, attr_name: str, where_attr: tuple[str, str]) -> Column:
-    """Values of ``attr_name`` on every ``tag`` whose ``where_attr`` equals a value."""
-    name, value = where_attr
-    pattern = rf"(?is)<{tag}\b{_has_attr(name, value)}[^>]*>"
-    tags = F.regexp_extract_all(html, F.lit(pattern), 0)
-    return F.transform(tags, lambda t: attr(t, attr_name))
+def attribute_values(page: Element, tag: str, name: str, where: tuple[str, str]) -> list[str]:
+    """Attribute ``name`` of every ``tag`` that has it and whose other attribute has exactly the value."""
+    return [x.attrs[name] for x in page.find(tag) if x.attrs.get(where[0]) == where[1] and name in x.attrs]

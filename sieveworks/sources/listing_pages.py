@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sieveworks.functions.numbers import parse_integer, round_half_away
-from sieveworks.functions.text import inner_text, trim_ws
+from sieveworks.functions.text import trim_ws
 from sieveworks.operators.incremental import first_per_key
 from sieveworks.sources import html as H
 
@@ -23,16 +23,20 @@ def homes_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("site") == "homes")
 
 
-def listing_articles(html) -> F.Column:
-    """Article blocks that are listing cards: class token ``item`` and a non-empty id."""
-    arts = H.blocks(html, "article")
+def listing_articles(page: H.Element) -> list[dict]:
+    """Texts of the page's listing cards: articles of class ``item`` with a non-empty id."""
+    def first(card: H.Element, tag: str, name: str) -> str | None:
+        return next((x.text() for x in card.find(tag, name)), None)
 
-    def qualifies(a):
-        tag = H.opening_tag(a)
-        eid = H.attr(tag, "data-element-id")
-        return H.has_class(tag, "item") & F.coalesce(eid != "", F.lit(False))
+    return [
+        {"id": card.attrs["data-element-id"], "title": first(card, "a", "item-link"),
+         "price": first(card, "span", "item-price"), "by_area": first(card, "span", "item-price-by-area"),
+         "details": [x.text() for x in card.find("span", "item-detail")]}
+        for card in page.find("article", "item") if card.attrs.get("data-element-id")
+    ]
 
-    return F.filter(arts, qualifies)
+
+ARTICLES = "array<struct<id: string, title: string, price: string, by_area: string, details: array<string>>>"
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     """
     with_arts = homes_pages(pages).select(
         "crawl_id", F.col("section").alias("segment"), "page_no", "fetched_at",
-        listing_articles(F.col("html")).alias("_articles"),
+        H.read_pages("html", listing_articles, ARTICLES).alias("_articles"),
     )
     parsed = with_arts.select(
         "crawl_id", "segment", "page_no", "fetched_at",
@@ -59,36 +63,28 @@ def pages_until_empty(pages: DataFrame, limits: dict[str, int] = PAGE_LIMITS) ->
     Returns parsed page rows (``articles`` count and ``cards``).  The window
     is per crawl over page rows, and a crawl has a handful of pages.
     """
-    parsed = parsed_pages(pages)
-    limit = F.lit(None).cast("int")
-    for seg, n in limits.items():
-        limit = F.when(F.col("segment") == seg, F.lit(n)).otherwise(limit)
+    within = F.lit(False)
+    for segment, n in limits.items():
+        within = within | ((F.col("section") == segment) & (F.col("page_no") <= n))
+    parsed = parsed_pages(pages.filter(within))  # later pages cannot change the result, so they are not parsed
     w = Window.partitionBy("crawl_id")
     first_empty = F.min(F.when(F.col("articles") == 0, F.col("page_no"))).over(w)
     return (
         parsed.withColumn("_first_empty", first_empty)
-        .filter(F.col("page_no") <= limit)
         .filter(F.col("_first_empty").isNull() | (F.col("page_no") < F.col("_first_empty")))
         .drop("_first_empty")
     )
 
 
-def _details(article) -> F.Column:
-    return F.transform(H.child_html_with_class(article, "span", "item-detail"), lambda d: F.lower(inner_text(d)))
-
-
 CARD_TYPE = (
     "struct<position: int, id: string, title: string, price: bigint, price_mq: double, rooms: bigint, area: bigint>"
 )
 
 
 def card_fields(a: F.Column, position: F.Column) -> F.Column:
-    """Typed fields of one listing card (the HTML of one ``<article>``)."""
-    tag = H.opening_tag(a)
-    title = trim_ws(H.first_child_text_with_class(a, "a", "item-link"))
-    price_text = H.first_child_text_with_class(a, "span", "item-price")
-    by_area_text = H.first_child_text_with_class(a, "span", "item-price-by-area")
-    details = _details(a)
+    """Typed fields of one listing card (see :func:`listing_articles`)."""
+    title, price_text, by_area_text = trim_ws(a["title"]), a["price"], a["by_area"]
+    details = F.transform(a["details"], F.lower)
     area_d = F.try_element_at(F.filter(details, lambda d: d.contains("m²")), F.lit(-1))
     rooms_d = F.try_element_at(
         F.filter(details, lambda d: ~d.contains("m²") & d.rlike("bilocale|trilocale|quadrilocale|local")),
@@ -107,7 +103,7 @@ def card_fields(a: F.Column, position: F.Column) -> F.Column:
     price_mq = F.when((shown == 0) & (area > 0), round_half_away(price / area, 2)).otherwise(shown)
     return F.struct(
         position.cast("int").alias("position"),
-        H.attr(tag, "data-element-id").alias("id"),
+        a["id"].alias("id"),
         F.coalesce(title, F.lit("N/A")).alias("title"),
         price.alias("price"),
         price_mq.alias("price_mq"),

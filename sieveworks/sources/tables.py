@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sieveworks.schemas import TABLES
 
@@ -16,26 +17,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table by name from a folder of Parquet tables.
 
-    Known tables are read with their fixed schema, so a corrupt or
-    differently-shaped file fails the job instead of silently becoming empty.
+    Known tables are read with their fixed schema.  A file that lacks one of
+    its columns fails the job: read with that schema, the column would come
+    back as nulls and the result silently be empty.
     """
-    reader = spark.read
-    if name in TABLES:
-        reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(tables_dir, name))
-
-
-class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, d).listings``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+    path = table_path(tables_dir, name)
+    stored = spark.read.parquet(path)
+    if name not in TABLES:
+        return stored
+    declared = StructType.fromDDL(TABLES[name])
+    if missing := sorted(set(declared.names) - set(stored.columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def table_glob(tables_dir: str, name: str) -> str:

@@ -45,7 +45,7 @@ def run_product_stream(spark: SparkSession, responses_source: str, site_document
                        state_root: str, checkpoint: str, max_files_per_trigger: int | None = None,
                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every response file available now; return all admitted catalogue rows."""
-    paths = hi.strip_common_root(hi.category_paths(spark, hi.menu_items(site_documents))).persist()
+    paths = hi.strip_common_root(hi.category_paths(hi.menu_items(site_documents))).persist()
     reader = spark.readStream.schema(TABLES["responses"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

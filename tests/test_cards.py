@@ -79,13 +79,13 @@ def test_fallback_and_notes(spark):
     pg = pages(spark, [(1, "/x/Storia Antica-2.pdf", 1, "t"), (1, "/y/other.pdf", 2, "t")])
     notes = rows_of(cd.build_notes(cd.fallback_clozes(drafts), pg))
     n11 = next(n for n in notes if (n["doc_id"], n["para_no"]) == (1, 1))
-    assert n11["tags"] == ["automated_gemini", "source_storia_antica_2"]
-    assert n11["options"]["duplicateScopeOptions"] == {"deckName": "University Studies", "checkChildren": False}
+    assert n11["tags"] == ["generated", "source_storia_antica_2"]
+    assert n11["options"]["duplicateScopeOptions"] == {"deckName": "Documents", "checkChildren": False}
     n21 = next(n for n in notes if n["doc_id"] == 2)
     assert n21["tags"][1] == "source_"
     kept = rows_of(cd.dedupe_notes(cd.build_notes(cd.fallback_clozes(drafts), pg)))
     assert {(r["doc_id"], r["para_no"]) for r in kept} == {(1, 1), (1, 2)}
-    existing = spark.createDataFrame([("University Studies", "{{c1::ok}} bene")], "deckName string, Text string")
+    existing = spark.createDataFrame([("Documents", "{{c1::ok}} bene")], "deckName string, Text string")
     kept2 = rows_of(cd.dedupe_notes(cd.build_notes(cd.fallback_clozes(drafts), pg), existing))
     assert {(r["doc_id"], r["para_no"]) for r in kept2} == {(1, 2)}
 

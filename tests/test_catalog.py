@@ -39,8 +39,9 @@ def doc(cells=None, table=None, code="1", label="4,50 € / kg", menu=(10, 20)):
 
 
 @pytest.mark.parametrize("label,expected", [
-    ("di cui saturi", "Grassi saturi"), ("Grassi monoinsaturi", "Grassi saturi"), ("Sodio", "Sale"),
-    ("Vitamina C", None), ("Energia per porzione", None), ("protein", "Proteine"), ("Lipidi", None),
+    ("di cui saturi", "Grassi saturi"), ("Grassi monoinsaturi", None), ("Grassi totali", "Grassi"), ("- di cui zuccheri", "Zuccheri"), ("sale**", "Sale"),
+    ("Acidi grassi omega 3", None), ("Fibra alimentare", "Fibre"), ("Protiene", "Proteine"), ("Sodio", "Sale"),
+    ("Vitamina C", None), ("Energia per porzione", None), ("protein", "Proteine"), ("Lipidi", "Grassi"),
     ("", None), (None, None), ("Carboidrati di cui zuccheri", "Zuccheri"),
 ])
 def test_label_rules(spark, label, expected):
@@ -51,7 +52,7 @@ def test_label_rules(spark, label, expected):
 def test_fuzzy_score(spark):
     df = spark.createDataFrame([("protein",)], "l string")
     c = df.select(nu.classify_label(F.col("l")).alias("c")).first()["c"]
-    assert c["rule"] == "fuzzy" and c["score"] == pytest.approx(87.5)
+    assert c["rule"] == "fuzzy" and c["score"] == pytest.approx(600 / 7)
 
 
 def test_cells_then_table_fallback(spark):
@@ -96,11 +97,11 @@ def menu_doc(spark, items):
 
 def test_tree_root_strip_orphan_and_cycle(spark):
     items = [(1, "Shop", None), (2, "Fresh", 1), (3, "Eggs", 2), (2, "Fresco", 1)]
-    paths = {r["category_id"]: r for r in rows_of(hi.strip_common_root(hi.category_paths(spark, hi.menu_items(menu_doc(spark, items)))))}
+    paths = {r["category_id"]: r for r in rows_of(hi.strip_common_root(hi.category_paths(hi.menu_items(menu_doc(spark, items)))))}
     assert paths[3]["path"] == "Fresco -> Eggs" and paths[3]["level_1"] == "Shop" and paths[3]["level_3"] == "Eggs"
     assert paths[1]["path"] == ""
     items2 = items + [(9, "Orphan", 99), (5, "A", 6), (6, "B", 5)]
-    paths2 = {r["category_id"]: r for r in rows_of(hi.strip_common_root(hi.category_paths(spark, hi.menu_items(menu_doc(spark, items2)))))}
+    paths2 = {r["category_id"]: r for r in rows_of(hi.strip_common_root(hi.category_paths(hi.menu_items(menu_doc(spark, items2)))))}
     assert paths2[3]["path"] == "Shop -> Fresco -> Eggs"
     assert paths2[9]["path"] == "Orphan" and not paths2[9]["cycle"]
     assert paths2[5]["cycle"] and paths2[5]["path"] == "B -> A"
