@@ -50,7 +50,7 @@ def test_label_rules(spark, label, expected):
 
 
 def test_fuzzy_score(spark):
-    df = spark.createDataFrame([("protein",)], "l string")
+    df = spark.createDataFrame([("enrgia",)], "l string")
     c = df.select(nu.classify_label(F.col("l")).alias("c")).first()["c"]
     assert c["rule"] == "fuzzy" and c["score"] == pytest.approx(600 / 7)
 
