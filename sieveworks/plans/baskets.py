@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sieveworks.operators import basket as bk
+from sieveworks.operators import catalog as cat
+from sieveworks.plans.catalog import recategorize_catalog
 from sieveworks.sources.tables import read_table
 
 
@@ -21,6 +24,14 @@ def food_pools(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pools(spark, tables_dir)
 
 
+def catalog_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foods a basket can be planned from, taken from the collected catalogue with its categories filled."""
+    products = cat.first_products(read_table(spark, tables_dir, "catalog")).drop("category")
+    foods = products.join(recategorize_catalog(spark, tables_dir).select("line_no", "category"), "line_no").filter(
+        (F.col("name") != "") & ~cat.is_missing_category(F.col("category")))
+    return bk.food_pools(foods.withColumnRenamed("id", "scenario_id")).withColumnRenamed("scenario_id", "id")
+
+
 def constraint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pool foods each category or group minimum can draw on, and whether it applies."""
     return bk.constraint_coverage(_pools(spark, tables_dir), read_table(spark, tables_dir, "diet_constraints"))
