@@ -139,7 +139,7 @@ def training_order(docs: DataFrame, ranks_path: str, seed: int = 11, length: int
     slot = F.pandas_udf(lambda index: pd.Series(order.slot(index.to_numpy())), LongType())
     shards = max(1, -(-total // per_shard))
     return (
-        packed.join(offsets, F.col("part") == F.col("of"))
+        packed.join(F.broadcast(offsets), F.col("part") == F.col("of"))  # 16 bytes per scan task
         .withColumn("slot", slot(F.col("before") + F.col("place")))
         .withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
