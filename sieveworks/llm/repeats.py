@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieveworks.llm.similarity import bit_table, has_bit
+from sieveworks.llm.similarity import DOC_BITS, bit_table, has_bit
 from sieveworks.session import stage
 from sieveworks.sources.tables import read_table
 
@@ -257,6 +257,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[has_bit(holders.value, batch["doc_id"].to_numpy() % DOC_BITS)]
             for at in range(0, len(batch), 1000):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][at:at + 1000], batch["text"][at:at + 1000]):
@@ -278,6 +279,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     varied = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("again").alias("loop")).filter("n > 1 or loop")
     single = stage(firsts.select("doc_id", "start", "key").join(varied.select("key", "n"), "key"), "repeats")
     varied_keys = texts.sparkSession.sparkContext.broadcast(marked(single.select("key")))
+    holders = texts.sparkSession.sparkContext.broadcast(
+        bit_table(single.select(F.pmod("doc_id", F.lit(DOC_BITS)).alias("bit")), DOC_BITS))
     compared = single.join(texts.mapInPandas(cut, "doc_id long, start long, key long, segment binary"),
                            ["doc_id", "start", "key"]).dropDuplicates(["doc_id", "start", "key"])
     shape = "doc_id long, start long, key long, segment binary"
