@@ -80,6 +80,12 @@ def shared_root(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store Spark reads ``path`` from."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new path under the shared root for one run of one job; its writer creates it."""
     return "/".join([shared_root(spark).rstrip("/"), name, f"run-{uuid.uuid4().hex}"])

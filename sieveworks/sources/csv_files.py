@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sieveworks.operators.incremental import number_within_groups
 from sieveworks.schemas import LISTING_COLUMNS
+from sieveworks.session import path_exists
+from sieveworks.sources.sinks import write_delimited_decimal_comma
 
 # Header names of a stored master file, in file order, with our column names.
 MASTER_HEADER = [
@@ -35,19 +37,13 @@ CATALOG_HEADER = [
 ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_master(spark: SparkSession, path: str, segment: str) -> DataFrame:
     """One segment master as listing rows; ``seq`` is the file line order.
 
     Malformed rows fail the read (``FAILFAST``).  Line order comes from the
     file offset of each row, so it is stable however the file is split.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LISTING_COLUMNS)
     raw = (
         spark.read.schema(MASTER_FILE_SCHEMA)
@@ -70,26 +66,34 @@ def read_delimited(spark: SparkSession, path: str, header: list[tuple[str, str]]
     """All-string read of a delimited file with a header; missing values are ''.
 
     The header is checked before any work: a missing required column raises.
-    Rows with the wrong number of fields are dropped.
+    Rows with text beyond the last column are dropped, shorter rows are
+    filled up with ''; neither depends on the columns a caller selects.
     """
     probe = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("sep", sep).csv(path)
     names = [c.lstrip("﻿") for c in probe.columns]
     missing = [c for c in required if c not in names]
     if missing:
         raise ValueError(f"{path} lacks required columns {missing}")
-    schema = ", ".join(f"`{c}` STRING" for c in probe.columns)
+    schema = ", ".join(f"`{c}` STRING" for c in [*probe.columns, "_beyond"])
     rows = (
         spark.read.schema(schema)
         .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("sep", sep)
-        .option("mode", "DROPMALFORMED")
+        .option("mode", "PERMISSIVE")
         .csv(path)
+        .filter("_beyond is null").drop("_beyond")
     )
     rows = rows.toDF(*names)
     wanted = [(src, dst) for src, dst in header if src in names]
     return rows.select(*[F.coalesce(F.col(f"`{src}`"), F.lit("")).alias(dst) for src, dst in wanted])
 
 
+def write_catalog(products: DataFrame, path: str) -> str:
+    """Append typed product rows to the catalogue file, as :func:`read_delimited` reads it back."""
+    named = products.select(*[F.col(dst).alias(src) for src, dst in CATALOG_HEADER])
+    return write_delimited_decimal_comma(named, path, named.columns)
+
+
 def write_master(listings: DataFrame, path: str) -> str:
     """A segment master as a comma CSV with the stored header, rows in ``seq`` order."""
     out = listings.orderBy("seq").select(*[F.col(dst).alias(src) for src, dst in MASTER_HEADER])

@@ -1,27 +1,23 @@
 """Replay-safe state tables for ``foreachBatch`` streams.
 
 Each micro-batch ``N`` reads the committed state of batches ``< N`` and
-appends its own output as partition ``batch=N``.  Spark's file commit makes
-a partition appear only when its job commits, so an existing ``batch=N`` is
-complete: a replayed batch (after a stop, a restart or an executor loss)
-finds it and writes nothing, and a batch that never committed is computed
-again from the same earlier state.  Nothing is admitted twice, nothing is
-lost, and no file is ever overwritten or removed.
+writes its own output to a new folder ``batch=N/try=...``.  A folder counts
+only with its ``_SUCCESS`` marker, which is written last: a replayed batch
+(after a stop, a restart or an executor loss) finds the marker and writes
+nothing, while one that was stopped half-way is computed again from the same
+earlier state.  Nothing is admitted twice, nothing is lost, and no file is
+ever overwritten or removed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+from sieveworks.session import path_exists
 
 
 COMPACT_EVERY = 20
@@ -42,6 +38,19 @@ def _snapshots(spark: SparkSession, root: str, name: str) -> list[int]:
     return sorted(out)
 
 
+def _complete(spark: SparkSession, root: str, name: str, first: int = 0, before: int | None = None) -> list[str]:
+    """The finished folder of every batch from ``first`` on, up to ``before``."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    top = path_of(os.path.join(root, name))
+    fs, found = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), []
+    for batch in fs.listStatus(top) if fs.exists(top) else ():
+        number = int(batch.getPath().getName().removeprefix("batch="))
+        if number >= first and (before is None or number < before):
+            tries = sorted(t.getPath().toString() for t in fs.listStatus(batch.getPath()))
+            found += [t for t in tries if fs.exists(path_of(t, "_SUCCESS"))][:1]
+    return found
+
+
 def read_state(spark: SparkSession, root: str, name: str, schema: str, before_batch: int | None = None) -> DataFrame:
     """Committed rows of state table ``name`` (all batches, or those before ``before_batch``).
 
@@ -50,46 +59,38 @@ def read_state(spark: SparkSession, root: str, name: str, schema: str, before_ba
     batch's read does not grow with the whole history.
     """
     full = f"{schema}, batch BIGINT"
-    path = os.path.join(root, name)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full)
     usable = [k for k in _snapshots(spark, root, name) if before_batch is None or k <= before_batch]
-    df = spark.read.schema(full).parquet(path)
+    upto = usable[-1] if usable else 0
+    df = spark.createDataFrame([], full)
+    if paths := _complete(spark, root, name, upto, before_batch):
+        df = spark.read.schema(full).option("basePath", os.path.join(root, name)).parquet(*paths).drop("try")
     if usable:
-        upto = usable[-1]
-        snap = spark.read.schema(full).parquet(os.path.join(root, "_snapshots", name, f"upto={upto}"))
-        df = snap.unionByName(df.filter(F.col("batch") >= upto))
-    if before_batch is not None:
-        df = df.filter(F.col("batch") < before_batch)
+        df = df.unionByName(spark.read.schema(full).parquet(os.path.join(root, "_snapshots", name, f"upto={upto}")))
     return df
 
 
 def compact_state(spark: SparkSession, root: str, name: str, schema: str, batch_id: int,
-                  every: int = COMPACT_EVERY) -> None:
+                  every: int = COMPACT_EVERY, keys: list[str] | None = None) -> None:
     """Every ``every`` batches, write the committed state before ``batch_id`` once as a snapshot.
 
     The snapshot keeps each row's batch number, so readers that pick the
-    latest batch per key see the same rows.  An existing snapshot is left
-    as it is (a replayed batch writes nothing).
+    latest batch per key see the same rows; with ``keys``, only these rows
+    are kept.  An existing snapshot is left as it is (a replayed batch writes
+    nothing), and one that was stopped half-way is never read.
     """
     if batch_id == 0 or batch_id % every:
         return
     target = os.path.join(root, "_snapshots", name, f"upto={batch_id}")
-    if _exists(spark, target):
+    if path_exists(spark, target):
         return
-    read_state(spark, root, name, schema, before_batch=batch_id).write.mode("errorifexists").parquet(target)
+    state = read_state(spark, root, name, schema, before_batch=batch_id)
+    (latest_per_key(state, keys) if keys else state).write.mode("errorifexists").parquet(target)
 
 
 def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Append ``df`` as partition ``batch=batch_id`` of state table ``name``, once."""
-    if _exists(df.sparkSession, os.path.join(root, name, f"batch={batch_id}")):
-        return
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        .write.mode("append")
-        .partitionBy("batch")
-        .parquet(os.path.join(root, name))
-    )
+    """Write ``df`` as batch ``batch_id`` of state table ``name``, unless that batch is complete."""
+    if not _complete(df.sparkSession, root, name, batch_id, batch_id + 1):
+        df.write.parquet(os.path.join(root, name, f"batch={batch_id}", f"try={uuid.uuid4().hex}"))
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

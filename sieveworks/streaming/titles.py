@@ -41,7 +41,7 @@ def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | No
     write_state(new_passes, state_root, "passes", batch_id)
     write_state(combined, state_root, "titles", batch_id)
     compact_state(spark, state_root, "passes", PASS_STATE, batch_id + 1, compact_every)
-    compact_state(spark, state_root, "titles", TITLE_STATE, batch_id + 1, compact_every)
+    compact_state(spark, state_root, "titles", TITLE_STATE, batch_id + 1, compact_every, keys=["run_id"])
 
 
 def collected(spark: SparkSession, state_root: str, cap: int | None = tt.CAP,

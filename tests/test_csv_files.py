@@ -41,3 +41,11 @@ def test_catalogue_round_trip_with_decimal_comma(spark, tmp_path):
     assert back[0]["id"] == "001" and back[0]["price_per_kg"] == "3,5" and back[0]["fat"] == "2,25"
     with pytest.raises(ValueError):
         cf.read_delimited(spark, path, header=header, required=("id", "missing"))
+
+
+def test_rows_of_other_lengths_do_not_depend_on_the_columns_read(spark, tmp_path):
+    # a damaged catalogue file, made up for the test: one row too short, one too long
+    (tmp_path / "c.csv").write_text("ID;Nome Prodotto;URL\n1;Pane;u1\n2;Latte\n3;Olio;u3;more\n")
+    rows = cf.read_delimited(spark, str(tmp_path / "c.csv"))
+    assert sorted(tuple(r.values()) for r in rows_of(rows)) == [("1", "Pane", "u1"), ("2", "Latte", "")]
+    assert rows.count() == rows.select("id").count() == len(rows_of(rows.select("url"))) == 2

@@ -11,6 +11,7 @@ from sieveworks.plans import ingest
 from sieveworks.streaming import listings as sl
 from sieveworks.streaming import products as sp
 from sieveworks.streaming import titles as st
+from sieveworks.streaming.state import compact_state, read_state, write_state
 
 from helpers import rows_of
 
@@ -86,3 +87,16 @@ def test_product_stream_admits_each_code_once(spark, sf001, tmp_path):
     batch_codes = {r["id"] for r in rows_of(pc.build_catalog(spark, sf001))}
     # a code whose latest response succeeds is admitted by the stream at some batch
     assert batch_codes <= {r["id"] for r in rows_of(out)}
+
+
+def test_half_written_batch_is_written_again_and_snapshots_keep_one_version(spark, tmp_path):
+    root, shape = str(tmp_path), "run_id STRING, n INT"
+    broken = tmp_path / "t" / "batch=0" / "try=0"
+    spark.createDataFrame([("a", 9)], shape).write.parquet(str(broken))
+    (broken / "_SUCCESS").unlink()  # as a job leaves it that is stopped before its end
+    for batch in range(4):
+        for _ in range(2):  # the second call is a replay
+            write_state(spark.createDataFrame([("a", batch), ("a", batch)], shape).coalesce(1), root, "t", batch)
+        compact_state(spark, root, "t", shape, batch + 1, every=2, keys=["run_id"])
+    assert [r["n"] for r in rows_of(read_state(spark, root, "t", shape, before_batch=1))] == [0, 0]
+    assert [r["n"] for r in rows_of(read_state(spark, root, "t", shape))] == [3, 3]
