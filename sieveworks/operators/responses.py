@@ -13,33 +13,36 @@ from pyspark.sql import functions as F
 _NO_STATUS = 2**31 - 1
 
 
-def latest_response(responses: DataFrame, source: str) -> DataFrame:
-    """One row per key: the latest response by ``requested_at``.
+RESPONSE_COLUMNS = ("requested_at", "status", "content_type", "body", "error")
+
+
+def latest_response(responses: DataFrame, source: str, columns: tuple[str, ...] = RESPONSE_COLUMNS) -> DataFrame:
+    """One row per key: ``columns`` of the latest response by ``requested_at``.
 
     Among equal times the lowest status wins, NULL status last; a remaining
-    tie prefers the response with a body (the greater text).  Also counts
+    tie prefers a response with a body (the greater hash).  Also counts
     the key's distinct responses as ``attempts``.  A grouped ``max_by`` keeps
     map-side partial aggregation, so a key retried many times costs no sort.
     """
     rows = responses.filter(F.col("source") == source)
-    # latest first; then lowest status (NULL last); then a response with a body, greater text first
+    # latest first; then lowest status (NULL last); then a response with a body, greater hash first
     order = F.struct(
         F.col("requested_at"),
         -F.coalesce(F.col("status"), F.lit(_NO_STATUS)),
-        F.coalesce(F.col("body"), F.lit("")),
+        F.col("body").isNotNull(),
+        F.xxhash64("body"),
     )
-    cols = ["requested_at", "status", "content_type", "body", "error"]
     return (
         rows.groupBy("key")
         .agg(
-            F.max_by(F.struct(*cols), order).alias("_r"),
+            F.max_by(F.struct(*columns), order).alias("_r"),
             # distinct responses, with the body represented by its 64-bit hash so
             # the distinct step does not shuffle whole bodies
             F.count_distinct(
                 F.struct("requested_at", "status", "content_type", "error", F.xxhash64("body").alias("_b"))
             ).alias("attempts"),
         )
-        .select("key", *[F.col(f"_r.{c}").alias(c) for c in cols], F.col("attempts").cast("int"))
+        .select("key", *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("attempts").cast("int"))
     )
 
 

@@ -16,8 +16,8 @@ from sieveworks.operators.incremental import unseen
 from sieveworks.schemas import NUTRIENTS
 from sieveworks.sources import product_docs as pd_
 from sieveworks.sources import sitemaps as sm
+from sieveworks.sources.csv_files import write_catalog
 from sieveworks.sources.sinks import (
-    write_delimited_decimal_comma,
     write_json_lines,
     write_new_version,
     write_snapshot,
@@ -211,7 +211,7 @@ def sample_pending_codes(spark: SparkSession, tables_dir: str, n: int = 100, see
 
 def product_fetch_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product code's outcome: parsed, parse failure, not found, rate limited, timeout or error."""
-    return pd_.fetch_status(_latest(spark, tables_dir))
+    return pd_.fetch_status(read_table(spark, tables_dir, "responses"))
 
 
 def product_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,6 +320,9 @@ def run_build_catalog(spark: SparkSession, responses: DataFrame, site_documents:
                       catalog: DataFrame, out_dir: str, run_id: str) -> CatalogRun:
     """Catalogue job: append typed rows (decimal comma, ``;``) and write dead letters.
 
+    The appended file, read with ``read_delimited``, is the next run's
+    ``catalog``, so that run goes on where this one ended.
+
     Dead letters hold the raw body of every status-200 response that is not
     a usable document, plus parsed products without any nutrient; they go to
     a new file per run, written only when there are some.
@@ -334,8 +337,7 @@ def run_build_catalog(spark: SparkSession, responses: DataFrame, site_documents:
     n = rows.count()
     path = None
     if n > 0:
-        path = write_delimited_decimal_comma(rows.select(*PRODUCT_COLUMNS), os.path.join(out_dir, "catalog"),
-                                             PRODUCT_COLUMNS)
+        path = write_catalog(rows, os.path.join(out_dir, "catalog"))
     letters = pd_.dead_letters(todo).unionByName(
         rejected.join(todo.select(F.col("key").alias("code"), "requested_at", "body"), "code", "inner")
     )

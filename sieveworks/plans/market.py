@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.operators import market as mk
+from sieveworks.session import path_exists
 from sieveworks.sources.sinks import write_lines, write_new_version
 from sieveworks.sources.tables import read_table
 
@@ -130,6 +131,19 @@ def zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mk.zone_report(valid, mk.score_candidates(valid, history))
 
 
+def send_alerts(outbox: DataFrame, log_dir: str, run_id: str, send_fn) -> str:
+    """Send the messages of ``outbox`` that no earlier run delivered, and log every outcome.
+
+    The outcomes are written once, as this run's part of the log, before the
+    function returns; the next run skips all ids delivered so far and tries
+    failed ones again.  Should a task or the job be lost after a message went
+    out and before its outcome is stored, that message is sent again.
+    """
+    spark, shape = outbox.sparkSession, "id string, delivered boolean"
+    log = spark.read.schema(shape).parquet(log_dir) if path_exists(spark, log_dir) else spark.createDataFrame([], shape)
+    return write_new_version(mk.deliver_alerts(outbox, log.filter("delivered"), send_fn), log_dir, run_id)
+
+
 @dataclass
 class ScreeningRun:
     """What one screening run produced and where it wrote it."""

@@ -73,7 +73,7 @@ def test_cells_then_table_fallback(spark):
         ("9", 404, None, None),
     ])
     latest = pd_.latest_product_responses(rs)
-    status = {r["code"]: (r["status"], r["attempts"]) for r in rows_of(pd_.fetch_status(latest))}
+    status = {r["code"]: (r["status"], r["attempts"]) for r in rows_of(pd_.fetch_status(rs))}
     assert status["1"][0] == "SUCCESS" and status["4"][0] == "PARSE_FAILURE" and status["7"][0] == "PARSE_FAILURE"
     assert status["6"] == ("SUCCESS", 2) and status["8"][0] == "TIMEOUT" and status["9"][0] == "NOT_FOUND"
     dead = {r["code"] for r in rows_of(pd_.dead_letters(latest))}

@@ -10,6 +10,8 @@ from sieveworks.plans import catalog as pc
 from sieveworks.plans import ingest
 from sieveworks.plans.cards import write_notes_payload
 from sieveworks.plans.titles import write_title_files
+from sieveworks.plans.market import send_alerts
+from sieveworks.sources.csv_files import read_delimited
 from sieveworks.sources.tables import read_table
 
 from helpers import rows_of
@@ -35,8 +37,11 @@ def test_catalogue_job_appends_rows_and_dead_letters(spark, sf001, tmp_path):
 
     run = pc.run_build_catalog(spark, t("responses"), t("site_documents"), t("catalog"), str(tmp_path), "r1")
     assert run.appended > 0 and run.dead_letter_path
-    rows = spark.read.option("header", True).option("sep", ";").csv(run.catalog_path)
+    rows = read_delimited(spark, run.catalog_path)
     assert rows.count() == run.appended and "price_per_kg" in rows.columns
+    stored = t("catalog").select("id").unionByName(rows.select("id"))
+    again = pc.run_build_catalog(spark, t("responses"), t("site_documents"), stored, str(tmp_path / "next"), "r2")
+    assert again.appended == 0 and again.catalog_path is None
     letters = [json.loads(line) for f in os.listdir(run.dead_letter_path) if f.endswith(".json")
                for line in open(os.path.join(run.dead_letter_path, f))]
     assert letters and all("code" in x for x in letters)
@@ -72,6 +77,15 @@ def test_alerts_delivered_once(spark):
     assert failing == [{"id": "b", "delivered": False}]
 
 
+def test_alert_log_outlives_the_run(spark, tmp_path):
+    outbox = spark.createDataFrame([("a", "m1"), ("b", "m2")], "id string, message string")
+    log = str(tmp_path / "log")
+    send_alerts(outbox, log, "r1", lambda i, m: i == "a")
+    second = send_alerts(outbox, log, "r2", lambda i, m: True)
+    assert rows_of(spark.read.parquet(second)) == [{"id": "b", "delivered": True}]
+    assert spark.read.parquet(send_alerts(outbox, log, "r3", lambda i, m: True)).count() == 0
+
+
 def test_category_path_file_and_backfill_job(spark, sf001, tmp_path):
     paths = pc.map_categories(spark, sf001)
     written = pc.write_category_paths(paths, str(tmp_path / "paths"))
