@@ -172,6 +172,13 @@ def fallback_text(explanation: Column) -> Column:
     return F.when(F.size(w) >= 3, F.concat(F.lit("{{c1::"), first, F.lit("}} "), rest))
 
 
+def calls_due(explanation: Column, cloze: Column) -> Column:
+    """Model calls a draft still needs: 0 with both replies, 1 without a cloze, 2 without an explanation."""
+    explained = F.coalesce(trim_ws(explanation) != "", F.lit(False))
+    clozed = F.coalesce(trim_ws(cloze) != "", F.lit(False))
+    return F.when(explained & clozed, F.lit(0)).when(explained, F.lit(1)).otherwise(F.lit(2))
+
+
 def choose_card_text(cards: DataFrame, cloze_col: str = "cloze", explanation_col: str = "explanation") -> DataFrame:
     """Final text per card: the repaired model cloze, else a cloze of the explanation."""
     cloze = repair_cloze(trim_ws(F.col(cloze_col)))

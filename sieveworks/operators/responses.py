@@ -13,36 +13,26 @@ from pyspark.sql import functions as F
 _NO_STATUS = 2**31 - 1
 
 
-RESPONSE_COLUMNS = ("requested_at", "status", "content_type", "body", "error")
-
-
-def latest_response(responses: DataFrame, source: str, columns: tuple[str, ...] = RESPONSE_COLUMNS) -> DataFrame:
-    """One row per key: ``columns`` of the latest response by ``requested_at``.
-
-    Among equal times the lowest status wins, NULL status last; a remaining
-    tie prefers a response with a body (the greater hash).  Also counts
-    the key's distinct responses as ``attempts``.  A grouped ``max_by`` keeps
-    map-side partial aggregation, so a key retried many times costs no sort.
+def latest_response(responses: DataFrame, source: str) -> DataFrame:
+    """One row per key: its latest response by ``requested_at``, and ``attempts``.
+
+    Among equal times the lowest status wins, then the greatest body,
+    content type and error in turn; NULL loses to any value.  The maximum of
+    one struct holds both the order and the row, so a task sends at most one
+    body per key.  ``attempts`` counts the key's distinct responses, each
+    body represented by its 64-bit hash.
     """
-    rows = responses.filter(F.col("source") == source)
-    # latest first; then lowest status (NULL last); then a response with a body, greater hash first
-    order = F.struct(
-        F.col("requested_at"),
-        -F.coalesce(F.col("status"), F.lit(_NO_STATUS)),
-        F.col("body").isNotNull(),
-        F.xxhash64("body"),
+    ranked = F.struct(
+        "requested_at",
+        (-F.coalesce(F.col("status"), F.lit(_NO_STATUS))).alias("_rank"),
+        "body", "content_type", "error", "status",
     )
+    seen = F.struct("requested_at", "status", "content_type", "error", F.xxhash64("body").alias("_b"))
     return (
-        rows.groupBy("key")
-        .agg(
-            F.max_by(F.struct(*columns), order).alias("_r"),
-            # distinct responses, with the body represented by its 64-bit hash so
-            # the distinct step does not shuffle whole bodies
-            F.count_distinct(
-                F.struct("requested_at", "status", "content_type", "error", F.xxhash64("body").alias("_b"))
-            ).alias("attempts"),
-        )
-        .select("key", *[F.col(f"_r.{c}").alias(c) for c in columns], F.col("attempts").cast("int"))
+        responses.filter(F.col("source") == source)
+        .groupBy("key")
+        .agg(F.max(ranked).alias("_r"), F.count_distinct(seen).cast("int").alias("attempts"))
+        .select("key", "_r.requested_at", "_r.status", "_r.content_type", "_r.body", "_r.error", "attempts")
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.operators import cards as cd
-from sieveworks.session import shared_root
+from sieveworks.session import shared_root, stage
+from sieveworks.sources.sinks import write_new_version
 from sieveworks.sources.tables import read_table
 
 
@@ -100,6 +101,36 @@ def make_flashcards(pages: DataFrame, model_fn: cd.ModelFn, n: int = 5, deck: st
     return notes.join(kept, ["doc_id", "para_no"], "left_semi")
 
 
+def resume_flashcards(pages: DataFrame, drafts: DataFrame, model_fn: cd.ModelFn, store_dir: str,
+                      run_id: str) -> DataFrame:
+    """Ask the model only for the replies that ``drafts`` lacks, store them and choose every card's text.
+
+    New replies are written as version ``run_id`` under ``store_dir``, in the
+    shape of ``drafts``; read together with it, they are the next run's
+    drafts.  A failed call stores nothing, so the next run asks again.
+    Explanations are stored before clozes are asked for; a lost task repeats
+    only its own calls.
+    """
+    keys = ["doc_id", "para_no"]
+    work = stage(
+        cd.split_paragraphs(pages).join(cd.latest_drafts(drafts), keys, "left")
+        .withColumn("calls_due", cd.calls_due(F.col("explanation"), F.col("cloze"))),
+        "flashcard-work",
+    )
+    asked = stage(explanations(work.filter("calls_due = 2").select(*keys, "text"), model_fn), "flashcard-explanations")
+    explained = asked.select(*keys, "explanation").unionByName(
+        work.filter("calls_due = 1").select(*keys, "explanation"))
+    drafted = stage(clozes(explained, model_fn).select(*keys, "explanation", "cloze"), "flashcard-clozes")
+    # a reply is newer than the draft it completes, whatever the clocks say
+    at = F.greatest(F.current_timestamp(), F.col("generated_at") + F.expr("INTERVAL 1 MICROSECOND"))
+    replies = drafted.join(work.select(*keys, "calls_due", "generated_at"), keys).filter(
+        (F.col("calls_due") == 2) | F.col("cloze").isNotNull())
+    stored = write_new_version(replies.select(*keys, "explanation", "cloze", at.alias("generated_at")), store_dir, run_id)
+    new = pages.sparkSession.read.schema(replies.select(*drafts.columns).schema).parquet(stored)
+    cards = cd.fallback_clozes(drafts.unionByName(new)).select(*keys, F.col("text").alias("card"))
+    return work.select(*keys, "calls_due").join(cards, keys, "left")
+
+
 def write_notes_payload(notes: DataFrame, path: str) -> str:
     """The notes as JSON lines (one note object per line), to a new path."""
     notes.drop("doc_id", "para_no").write.mode("errorifexists").json(path)

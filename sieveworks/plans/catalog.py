@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieveworks.functions.text import trim_ws
 from sieveworks.operators import catalog as cat
 from sieveworks.operators import hierarchy as hi
 from sieveworks.operators import nutrients as nu
 from sieveworks.operators.ranking import ranked_per_group as ranked_top_per_group
-from sieveworks.operators.incremental import unseen
+from sieveworks.operators.incremental import first_per_key, unseen
+from sieveworks.session import scratch
 from sieveworks.schemas import NUTRIENTS
 from sieveworks.sources import product_docs as pd_
 from sieveworks.sources import sitemaps as sm
@@ -309,6 +311,49 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*PRODUCT_COLUMNS)
 
 
+CATALOG_FILE = ["code", "name", "price_per_kg", "category", "url", *NUTRIENTS]
+
+
+def start_catalog(catalog: DataFrame, root: str) -> str:
+    """Begin a catalogue table with each stored product once (its lowest line), as run 0."""
+    typed = cat.typed_catalog(catalog).withColumn("code", trim_ws("id"))
+    path = f"{root}/run=0"
+    first_per_key(typed, ["code"], ["line_no"]).select(*CATALOG_FILE).write.parquet(path)
+    return path
+
+
+def extend_catalog(responses: DataFrame, site_documents: DataFrame, root: str, run: int) -> str | None:
+    """One catalogue run: add the listed products that the table at ``root`` lacks.
+
+    Products come from the sitemaps; those without a usable document or any
+    nutrient are left for a later run.  Rows of earlier runs never change.
+    Returns the folder written, None when there is nothing to add.
+    """
+    stored = responses.sparkSession.read.parquet(root).select("code")
+    todo = unseen(sm.product_codes(site_documents).select("code").distinct(), stored, ["code"])
+    wanted = responses.join(todo.withColumnRenamed("code", "key"), "key", "left_semi")
+    docs = pd_.parsed_documents(pd_.latest_product_responses(wanted))
+    paths = hi.strip_common_root(hi.category_paths(hi.menu_items(site_documents)))
+    rows = catalog_rows(docs, paths)[0].select(*CATALOG_FILE).persist()
+    path = None if rows.isEmpty() else f"{root}/run={run}"
+    if path:
+        rows.write.parquet(path)
+    rows.unpersist()
+    return path
+
+
+def product_catalog_history(spark: SparkSession, tables_dir: str, first_run_until: str = "2026-07-01") -> DataFrame:
+    """The catalogue after two runs, the first over responses before a date (UTC), with the run that wrote each row."""
+    root = scratch(spark, "catalogue")
+    responses = read_table(spark, tables_dir, "responses")
+    site_documents = read_table(spark, tables_dir, "site_documents")
+    start_catalog(read_table(spark, tables_dir, "catalog"), root)
+    early = F.col("requested_at") < F.lit(f"{first_run_until} 00:00:00 UTC").cast("timestamp")
+    extend_catalog(responses.filter(early), site_documents, root, 1)
+    extend_catalog(responses, site_documents, root, 2)
+    return spark.read.parquet(root).select("code", "run", "name", "price_per_kg", "category", "url")
+
+
 @dataclass
 class CatalogRun:
     appended: int

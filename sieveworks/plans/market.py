@@ -107,6 +107,11 @@ def merge_deal_history(spark: SparkSession, tables_dir: str, run_ts: str | None
     return mk.merge_deal_history(history, scored, accepted_at)
 
 
+def revalue_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deal accepted in the past, valued at today's zone prices."""
+    return mk.revalue_deals(read_table(spark, tables_dir, "deal_history"), zone_medians(spark, tables_dir))
+
+
 def profit_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total positive renovation profit per province centroid, for a map layer."""
     stored = mk.stored_listings(read_table(spark, tables_dir, "listings"))
@@ -131,6 +136,24 @@ def zone_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mk.zone_report(valid, mk.score_candidates(valid, history))
 
 
+ALERT_LOG = "id string, message string, delivered boolean, version string"
+
+
+def alert_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Every message handed over so far, with the run (``version``) that did so and whether it was delivered."""
+    if path_exists(spark, log_dir):
+        return spark.read.schema(ALERT_LOG).parquet(log_dir)
+    return spark.createDataFrame([], ALERT_LOG)
+
+
+def deliveries(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Per announced listing: its message, the run that sent it and how often it was delivered."""
+    first = F.min_by(F.struct("message", "version"), "version")
+    return alert_log(spark, log_dir).filter("delivered").groupBy("id").agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("deliveries")
+    ).select("id", "_first.message", F.col("_first.version").alias("run"), "deliveries")
+
+
 def send_alerts(outbox: DataFrame, log_dir: str, run_id: str, send_fn) -> str:
     """Send the messages of ``outbox`` that no earlier run delivered, and log every outcome.
 
@@ -139,9 +162,8 @@ def send_alerts(outbox: DataFrame, log_dir: str, run_id: str, send_fn) -> str:
     failed ones again.  Should a task or the job be lost after a message went
     out and before its outcome is stored, that message is sent again.
     """
-    spark, shape = outbox.sparkSession, "id string, delivered boolean"
-    log = spark.read.schema(shape).parquet(log_dir) if path_exists(spark, log_dir) else spark.createDataFrame([], shape)
-    return write_new_version(mk.deliver_alerts(outbox, log.filter("delivered"), send_fn), log_dir, run_id)
+    sent = alert_log(outbox.sparkSession, log_dir).filter("delivered")
+    return write_new_version(mk.deliver_alerts(outbox, sent, send_fn), log_dir, run_id)
 
 
 @dataclass

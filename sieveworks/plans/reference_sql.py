@@ -110,7 +110,8 @@ SELECT scenario_id, kind, name, foods, pool_size, foods > 0 AS applied FROM coun
 
 ENRICH_GEO_SQL = """
 WITH g AS (
-  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST, coalesce(body, '') DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST,
+         body DESC NULLS LAST, content_type DESC NULLS LAST, error DESC NULLS LAST) AS rn
   FROM responses WHERE source = 'geo'
 )
 SELECT key AS listing_id,
@@ -251,7 +252,8 @@ SELECT outcome, count(*) AS lookups, count(*) / (SELECT count(*) FROM e) AS shar
 
 LATEST_PRODUCT_SQL = """
 SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST, coalesce(body, '') DESC) AS rn,
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY requested_at DESC, status ASC NULLS LAST,
+         body DESC NULLS LAST, content_type DESC NULLS LAST, error DESC NULLS LAST) AS rn,
          count(DISTINCT (requested_at, status, content_type, body, error)) OVER (PARTITION BY key) AS attempts
   FROM responses WHERE source = 'product'
 ) WHERE rn = 1
@@ -690,7 +692,20 @@ SELECT id,
 FROM d
 """
 
+REVALUE_DEALS_SQL = f"""
+WITH medians AS ({ZONE_MEDIANS_SQL}),
+valued AS (
+  SELECT h.id, h.geo_id, h.potential_profit AS recorded_profit, m.premium_median_mq AS median_now,
+         m.premium_median_mq * h.area - (h.price + 1000.0 * h.area) AS profit_now
+  FROM (SELECT DISTINCT id, geo_id, potential_profit, area, price FROM deal_history) h
+  LEFT JOIN medians m USING (geo_id)
+)
+SELECT *, profit_now - recorded_profit AS profit_change, coalesce(profit_now >= 40000, false) AS still_pays
+FROM valued
+"""
+
 ORACLES = {
+    "revalue_deals": REVALUE_DEALS_SQL,
     "deal_alerts": DEAL_ALERTS_SQL,
     "build_notes": BUILD_NOTES_SQL,
     "dedupe_notes": DEDUPE_NOTES_SQL,

@@ -43,16 +43,12 @@ def latest_product_responses(responses: DataFrame) -> DataFrame:
 
 
 def fetch_status(responses: DataFrame) -> DataFrame:
-    """Route each product code by its latest response.
-
-    Bodies are judged where they are read, so none is shuffled.
-    """
-    judged = responses.withColumn("usable", (F.col("status") == 200) & is_usable_document(F.col("body")))
-    latest = latest_response(judged, "product", ("status", "usable"))
+    """Route each product code by its latest response."""
+    latest = latest_product_responses(responses)
     s = F.col("status")
     status = (
         F.when(s.isNull(), F.lit("TIMEOUT"))
-        .when(F.col("usable"), F.lit("SUCCESS"))
+        .when((s == 200) & is_usable_document(F.col("body")), F.lit("SUCCESS"))
         .when(s == 200, F.lit("PARSE_FAILURE"))
         .when(s == 404, F.lit("NOT_FOUND"))
         .when(s == 429, F.lit("RATE_LIMITED"))

@@ -70,11 +70,11 @@ def test_alerts_delivered_once(spark):
     outbox = spark.createDataFrame([("a", "m1"), ("b", "m2")], "id string, message string")
     sent = spark.createDataFrame([("a",)], "id string")
     delivered = rows_of(mk.deliver_alerts(outbox, sent, lambda i, m: True))
-    assert delivered == [{"id": "b", "delivered": True}]
+    assert delivered == [{"id": "b", "message": "m2", "delivered": True}]
     none = mk.deliver_alerts(outbox, outbox.select("id"), lambda i, m: True)
     assert none.count() == 0
     failing = rows_of(mk.deliver_alerts(outbox, sent, lambda i, m: 1 / 0))
-    assert failing == [{"id": "b", "delivered": False}]
+    assert failing == [{"id": "b", "message": "m2", "delivered": False}]
 
 
 def test_alert_log_outlives_the_run(spark, tmp_path):
@@ -82,7 +82,7 @@ def test_alert_log_outlives_the_run(spark, tmp_path):
     log = str(tmp_path / "log")
     send_alerts(outbox, log, "r1", lambda i, m: i == "a")
     second = send_alerts(outbox, log, "r2", lambda i, m: True)
-    assert rows_of(spark.read.parquet(second)) == [{"id": "b", "delivered": True}]
+    assert rows_of(spark.read.parquet(second)) == [{"id": "b", "message": "m2", "delivered": True}]
     assert spark.read.parquet(send_alerts(outbox, log, "r3", lambda i, m: True)).count() == 0
 
 

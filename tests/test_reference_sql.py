@@ -8,6 +8,7 @@ from sieveworks.plans.reference_sql import ORACLES
 from helpers import assert_same_rows, duckdb_rows, rows_of
 
 QUERIES = {
+    "revalue_deals": market.revalue_deals,
     "valid_listings": market.valid_listings,
     "zone_medians": market.zone_medians,
     "zone_stats": market.zone_stats,
