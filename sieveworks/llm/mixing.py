@@ -6,16 +6,17 @@ documents trade words until one of them is taken or left: the sum of words
 never changes, and every document keeps its expected number of copies.
 Blocks of documents are settled in parallel; each leaves at most one open
 document, and these meet in the blocks of the next level until one per
-source is left.
+source is left.  That one is taken by chance, and documents from all over the
+source are taken or left to even out the words this is off by.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.operators.incremental import number_within_groups
@@ -60,13 +61,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return weighed.select("source", "source_size", F.least("limit", F.col("weight") * share).alias("target"))
 
 
-def settle(block: pd.DataFrame, *, last: bool) -> pd.DataFrame:
+def _chance(hashed: Column) -> Column:
+    """A hash as a number from 0 to 1."""
+    return F.pmod(F.xxhash64(hashed, F.lit("chance")), F.lit(2**53 - 1)) / float(2**53)
+
+
+def settle(block: pd.DataFrame) -> pd.DataFrame:
     """Make the fractions of one block whole, but for one document at most.
 
     ``part`` is the open fraction of a copy, ``chance`` a fixed number from 0
-    to 1.  Large documents trade first, so the one left open is small.  In
-    the ``last`` block of a source it is taken with its fraction as chance,
-    and the words this is off by are evened out by documents of the block.
+    to 1.  Large documents trade first.
     """
     block = block.sort_values(["size", "chance"], ascending=[False, True], kind="stable", ignore_index=True)
     part, size, chance = block["part"].to_numpy(float, copy=True), block["size"].to_numpy(float), block["chance"].to_numpy()
@@ -85,42 +89,79 @@ def settle(block: pd.DataFrame, *, last: bool) -> pd.DataFrame:
         part[i] = round(theirs) if abs(theirs - round(theirs)) < 1e-9 else theirs
         if not 0.0 < part[held] < 1.0:
             held = i if 0.0 < part[i] < 1.0 else -1
-    if last and held >= 0:
-        taken = float(chance[held] < part[held])
-        over, part[held] = (taken - part[held]) * size[held], taken
-        for i in range(len(part)):
-            change = size[i] if part[i] else -size[i]
-            if abs(over - change) < abs(over):
-                over, part[i] = over - change, 1.0 - part[i]
     return block[["doc_id", "source", "size"]].assign(part=np.clip(part, 0.0, 1.0))
 
 
+def close(sizes: pd.DataFrame) -> pd.DataFrame:
+    """Whether a source's open document is taken, and how many others change for it.
+
+    ``sizes`` has the number ``n`` of documents by ``size`` and ``part``, with
+    the open document's own size, part and chance in every row.  The open one
+    is taken with its part as chance.  The words this is off by are evened
+    out by documents taken before or left before, large ones first.  Where
+    the others are too few for that, the choice that is off by less counts.
+    """
+    sizes = sizes.sort_values(["size", "part"], ascending=False, ignore_index=True)
+    open_size, open_part, chance = sizes.loc[0, ["open_size", "open_part", "chance"]]
+    whole = sizes["part"].isin([0.0, 1.0])
+
+    def evened(taken: bool) -> tuple[float, list[int]]:
+        over, changes = (taken - open_part) * open_size, []
+        for size, part, n, others in zip(sizes["size"], sizes["part"], sizes["n"], whole):
+            gain = size if part else -size
+            changes.append(min(n, max(0, math.ceil(over / gain - 0.5))) if others else int(taken))
+            over -= gain * changes[-1] if others else 0
+        return abs(over), changes
+
+    off, changes = evened(chance < open_part)
+    if not whole.any() or off > sizes["size"][whole].min() / 2:
+        changes = min((off, changes), evened(chance >= open_part))[1]
+    return sizes[["source", "size", "part"]].assign(changes=changes)
+
+
 def round_copies(open_docs: DataFrame, seed: int, block: int = BLOCK) -> DataFrame:
     """Whole copies for documents with a fraction ``part`` each, source by source.
 
     Takes and returns ``doc_id, source, size, part``.
     """
     schema, done, level = "doc_id long, source string, size long, part double", None, 0
-    left = stage(open_docs, "mixing")
+    left, is_open = stage(open_docs, "mixing"), F.expr("part > 0 and part < 1")
     while True:
         counts = left.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
         most = counts.agg(F.max("blocks")).first()[0] or 0
-        last = most <= 1
         place = F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "size")
         settled = stage(
             left.join(counts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("block", F.pmod(place, F.col("blocks")))
-            .withColumn("chance", F.pmod(F.xxhash64(place, F.lit("chance")), F.lit(2**53 - 1)) / float(2**53))
+            .withColumn("chance", _chance(place))
             .select("doc_id", "source", "size", "part", "chance", "block")
             .groupBy("source", "block")
-            .applyInPandas(partial(settle, last=last), schema),
+            .applyInPandas(settle, schema),
             "mixing",
         )
-        whole = settled.filter("part = 0 or part = 1")
+        whole = settled if most <= 1 else settled.filter(~is_open)
         done = whole if done is None else done.unionByName(whole)
-        if last:
-            return done
-        left, level = settled.filter("part > 0 and part < 1"), level + 1
+        if most <= 1:
+            break
+        left, level = settled.filter(is_open), level + 1
+
+    place = F.xxhash64(F.lit(seed), F.lit("close"), "doc_id", "size")
+    last = done.filter(is_open).select(F.col("source").alias("of"), F.col("size").alias("open_size"),
+                                       F.col("part").alias("open_part"), _chance(place).alias("chance"))
+    changes = (
+        done.groupBy("source", "size", "part").agg(F.count(F.lit(1)).alias("n"))
+        .join(F.broadcast(last), F.col("source").eqNullSafe(F.col("of"))).drop("of")  # a row per source
+        .groupBy("source").applyInPandas(close, "source string, size long, part double, changes long")
+    )
+    changes = stage(changes.filter(is_open | (F.col("changes") > 0)).select(
+        F.col("source").alias("of"), F.col("size").alias("of_size"), F.col("part").alias("of_part"), "changes"), "mixing")
+    found = done.join(changes, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size"))
+                      & (F.col("part") == F.col("of_part")), "left").drop("of", "of_size", "of_part")
+    numbered = number_within_groups(found.filter("changes is not null").withColumn("place", place),
+                                    ["source", "size", "part"], [F.col("place"), F.col("doc_id")], "number")
+    part = F.when(is_open, F.col("changes")).when(F.col("number") <= F.col("changes"), 1 - F.col("part")).otherwise(F.col("part"))
+    return found.filter("changes is null").drop("changes").unionByName(
+        numbered.select("doc_id", "source", "size", part.cast("double").alias("part")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 7) -> DataFrame:

@@ -220,3 +220,18 @@ def test_mix_meets_its_targets(docs, rows, nothing):
     assert sum(target.values()) == pytest.approx(sum(sizes.values()))
     assert all(target[s] <= 3 * sizes[s] + 1e-6 and abs(taken[s] - target[s]) <= largest[s] / 2 for s in sizes)
     assert mixing.mix_sources(nothing).count() == 0
+
+
+def test_small_documents_even_out_a_long_one_in_any_number_of_blocks(spark):
+    sizes = [("a", 400)] * 300 + [("a", 40_000)] + [("b", 30 + k % 50) for k in range(900)] + [(None, 70)]
+    units = spark.createDataFrame([(k, *row, 0.4) for k, row in enumerate(sizes)], "doc_id long, source string, size long, part double")
+    for block in (20, 4096):
+        for seed in range(3):
+            got = mixing.round_copies(units, seed, block).collect()
+            assert sorted((r.doc_id, r.source, r.size) for r in got if r.source) == [
+                (k, *row) for k, row in enumerate(sizes) if row[0]] and len(got) == len(sizes)
+            off = Counter()
+            for r in got:
+                assert r.part in (0, 1)
+                off[r.source] += (r.part - 0.4) * r.size
+            assert abs(off["a"]) <= 200.001 and abs(off["b"]) <= 15.001 and off[None] == pytest.approx(-28)
