@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from sieveworks.sources.tables import read_table
 
-# Edits allowed per character of an item, and the words an item needs to be evidence.
+# Edits allowed per character of an item.
 ERROR_RATE = 1 / 16
-LEAST_WORDS = 5
 # Bytes of items that are searched together.
 BLOCK_BYTES = 8 * 1024 * 1024
 _GAPS = re.compile(r"[\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: no spaces stand between their words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LEAKS = "array<struct<item_id: long, distance: int, passage: string>>"
 
 
@@ -33,6 +34,12 @@ def plain(text: str | None) -> str:
     return _GAPS.sub(" ", text.lower()).strip() if text else ""
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word goes on from before ``at`` to after it, as far as spaces tell."""
+    around = text[at - 1:at + 1] if at else ""
+    return len(around) == 2 and " " not in around and not _UNSPACED.search(around)
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """Least edits that turn ``item`` into some part of ``text``, and that part's end.
 
@@ -60,7 +67,7 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Finds items of a benchmark in texts, each with its own error budget."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
+    def __init__(self, items: list[tuple[int | None, str]], error_rate: float = ERROR_RATE):
         self.items = items
         self.budgets = [int(len(text) * error_rate) for _, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
@@ -74,13 +81,18 @@ class ItemSearch:
             self.pieces.add_word(piece, (len(piece), at))
         self.pieces.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int, str]]:
+    def find(self, text: str) -> list[tuple[int | None, int, str]]:
         """Item id, edits and passage of each item in ``text`` (as :func:`plain` gives it), best match only."""
         starts: dict[int, set[int]] = {}
+        exact: set[int] = set()
         for last, (length, at) in self.pieces.iter(text):
             for k, offset in at:
-                starts.setdefault(k, set()).add(last + 1 - length - offset)
-        found = []
+                if self.budgets[k]:
+                    starts.setdefault(k, set()).add(last + 1 - length - offset)
+                elif k not in exact and (" " in self.items[k][1] or not (
+                        inside_word(text, last + 1 - length) or inside_word(text, last + 1))):
+                    exact.add(k)
+        found = [(self.items[k][0], 0, self.items[k][1]) for k in exact]
         for k, begins in starts.items():
             (item_id, item), budget = self.items[k], self.budgets[k]
             best, begins = None, sorted(begins)
@@ -94,14 +106,13 @@ class ItemSearch:
                     best = distance, text[max(0, low + end - len(item)):low + end]
             if best:
                 found.append((item_id, *best))
-        return sorted(found)
+        return sorted(found, key=lambda x: (x[0] is None, x[0] or 0, *x[1:]))
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
     """The benchmark's items as :func:`plain` text, a bounded block at a time.
 
-    Items of fewer than five words are no evidence of a leak and are left
-    out, as are null texts.
+    Only items without any letter or digit are left out.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES)
@@ -109,11 +120,11 @@ def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     for k in range(blocks):
         rows = benchmark.filter(part == k).select("item_id", "text").distinct().collect()
         items = [(row["item_id"], plain(row["text"])) for row in rows]
-        if items := sorted((i, text) for i, text in items if i is not None and text.count(" ") >= LEAST_WORDS - 1):
+        if items := sorted((x for x in items if x[1]), key=lambda x: (x[0] is None, x[0] or 0, x[1])):
             yield items
 
 
-def leaks(spark: SparkSession, items: list[tuple[int, str]], text: Column) -> Column:
+def leaks(spark: SparkSession, items: list[tuple[int | None, str]], text: Column) -> Column:
     """A column with the items of one block that a text holds; null for none of them."""
     sent = spark.sparkContext.broadcast(items)
 
@@ -132,8 +143,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item counts as held if some part of the document differs from it by
     at most one edit in sixteen characters, signs, case and white space
-    aside.  Repeated rows are reported each; texts and items that are null
-    or empty match nothing.
+    aside.  An item of one word under sixteen characters must stand there as
+    a word, not inside another.  Repeated rows are reported each, items
+    without an id with a null ``item_id``; texts and items that are null or
+    empty match nothing.
     """
     found = None
     for items in item_blocks(benchmark):

@@ -235,3 +235,16 @@ def test_small_documents_even_out_a_long_one_in_any_number_of_blocks(spark):
                 assert r.part in (0, 1)
                 off[r.source] += (r.part - 0.4) * r.size
             assert abs(off["a"]) <= 200.001 and abs(off["b"]) <= 15.001 and off[None] == pytest.approx(-28)
+
+
+def test_leaks_of_short_items_in_any_script_and_without_id(spark):
+    # Items and texts are made up for the test.
+    items = [(1, "Who wrote Emma?"), (2, "水的沸点是多少度"), (3, "น้ำเดือดที่กี่องศา"), (4, "art"), (5, "?!"),
+             (None, "Name the largest planet that orbits our sun.")]
+    texts = ["Quiz: who wrote Emma? Austen.", "他问：水的沸点是多少度？一百度。", "ถามว่าน้ำเดือดที่กี่องศาครับ", "a party, smart",
+             "modern art!", "Name the largest planet that orbits our sun", "?!"]
+    mine = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in decontamination.find_leaks(mine, bench).collect()}
+    assert found == {(0, 1, 0), (1, 2, 0), (2, 3, 0), (4, 4, 0), (5, None, 0)}
+    assert sorted(r.doc_id for r in decontamination.remove_leaks(mine, bench).collect()) == [3, 6]
