@@ -28,7 +28,7 @@ from sieveworks.sources.tables import read_table
 SAMPLE_PAGES = 300
 PATH_BITS, WORD_BITS = 96, 64
 STATE = 24
-# Blocks labelled in one go, and those read as one sequence: longer pages go in pieces.
+# Blocks read in one go, and those of one page among them: longer pages go on from the state reached.
 TOGETHER, MOST_BLOCKS = 8192, 512
 
 _MARKUP = re.compile(
@@ -159,10 +159,11 @@ class Labeller:
             **{f"bias{d}": np.repeat([1.0, 0.0, 0.0, 0.0], STATE) for d in "fb"},
             "out": rng.normal(0, 0.1, 2 * STATE), "bias": np.zeros(1)}
 
-    def _read(self, x: np.ndarray, real: np.ndarray, d: str, learn: bool = False) -> tuple[np.ndarray, list]:
-        """States after each block, reading forward or backward, and what learning needs."""
+    def _read(self, x: np.ndarray, real: np.ndarray, d: str, learn: bool = False,
+              reached: tuple | None = None) -> tuple[np.ndarray, list, tuple]:
+        """States after each block, reading forward or backward, what learning needs, and where to go on from."""
         given = x @ self.w["in" + d] + self.w["bias" + d]
-        h, c = np.zeros((2, len(x), STATE), given.dtype)
+        h, c = reached or np.zeros((2, len(x), STATE), given.dtype)
         states, kept = np.zeros((*x.shape[:2], STATE), given.dtype), []
         for t in range(x.shape[1]) if d == "f" else range(x.shape[1] - 1, -1, -1):
             z = given[:, t] + h @ self.w["state" + d]
@@ -175,11 +176,22 @@ class Labeller:
                 kept.append((t, h, c, f, i, o, g, shown, m))
             h, c = m * (o * shown), m * new
             states[:, t] = h
-        return states, kept
+        return states, kept, (h, c)
 
-    def scores(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        both = np.concatenate([self._read(x, real, d)[0] for d in "fb"], axis=2)
-        return both @ self.w["out"] + self.w["bias"]
+    def scores(self, pages: list[list[Block]], paths: dict, most: int) -> np.ndarray:
+        """A row of scores per page, each in view of the whole page; vectors of ``most`` blocks are held at a time."""
+        longest = max(map(len, pages))
+        scores = np.tile(self.w["bias"], (len(pages), longest))
+        starts, held = range(0, longest, most), -1
+        for k, d in enumerate("fb"):
+            reached = None
+            for start in starts if d == "f" else reversed(starts):
+                if start != held:
+                    x, real = _padded([[_vector(b, paths) for b in page[start:start + most]] for page in pages])
+                    held = start
+                states, _, reached = self._read(x, real, d, reached=reached)
+                scores[:, start:start + most] += states @ self.w["out"][k * STATE:(k + 1) * STATE]
+        return scores
 
     def gradients(self, x: np.ndarray, real: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over real blocks."""
@@ -207,7 +219,8 @@ def _padded(pages: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     longest = max(map(len, pages))
     x, real = np.zeros((len(pages), longest, PATH_BITS + WORD_BITS + 3), np.float32), np.zeros((len(pages), longest), np.float32)
     for k, page in enumerate(pages):
-        x[k, :len(page)], real[k, :len(page)] = page, 1
+        if page:
+            x[k, :len(page)], real[k, :len(page)] = page, 1
     return x, real
 
 
@@ -267,16 +280,14 @@ def train(pages: list[str], turns: int = 6, rate: float = 0.01) -> dict[str, np.
 def main_blocks(pages: list[str | None], model: Labeller, paths: dict) -> list[list[str]]:
     """The texts of each page's main blocks."""
     read = [blocks(page) for page in pages]
-    pieces = sorted(((k, at) for k, page in enumerate(read) for at in range(0, len(page), MOST_BLOCKS)),
-                    key=lambda x: len(read[x[0]]) - x[1])
-    main = {}
-    while pieces:
-        longest = min(MOST_BLOCKS, len(read[pieces[-1][0]]) - pieces[-1][1])
-        some, pieces = pieces[-(TOGETHER // longest):], pieces[:-(TOGETHER // longest)]
-        x, real = _padded([[_vector(b, paths) for b in read[k][start:start + MOST_BLOCKS]] for k, start in some])
-        for (k, start), scores in zip(some, model.scores(x, real)):
-            main[k, start] = [b[1] for b, score in zip(read[k][start:start + MOST_BLOCKS], scores) if score > 0]
-    return [[text for at in range(0, len(page), MOST_BLOCKS) for text in main[k, at]] for k, page in enumerate(read)]
+    left = sorted((k for k, page in enumerate(read) if page), key=lambda k: len(read[k]))
+    main: list[list[str]] = [[] for _ in read]
+    while left:
+        many = TOGETHER // min(MOST_BLOCKS, len(read[left[-1]])) or 1
+        some, left = left[-many:], left[:-many]
+        for k, scores in zip(some, model.scores([read[k] for k in some], paths, MOST_BLOCKS)):
+            main[k] = [b[1] for b, score in zip(read[k], scores) if score > 0]
+    return main
 
 
 def extract(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:

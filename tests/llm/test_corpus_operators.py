@@ -248,3 +248,16 @@ def test_leaks_of_short_items_in_any_script_and_without_id(spark):
     found = {(r.doc_id, r.item_id, r.distance) for r in decontamination.find_leaks(mine, bench).collect()}
     assert found == {(0, 1, 0), (1, 2, 0), (2, 3, 0), (4, 4, 0), (5, None, 0)}
     assert sorted(r.doc_id for r in decontamination.remove_leaks(mine, bench).collect()) == [3, 6]
+
+
+def test_long_pages_are_labelled_as_a_whole(monkeypatch):
+    rng = random.Random(6)
+    pages = ["".join(f"<{tag}>{prose(rng, 5)}</{tag}>" for tag in rng.choices(["p", "div", "h2", "li"], k=k)) for k in (90, 31, 7, 64)]
+    model = main_text.Labeller()
+    model.w = {name: w * 4 for name, w in model.w.items()}
+    whole = main_text.main_blocks([*pages, None], model, {})
+    assert 20 < len(whole[0]) < 70 and whole[-1] == []
+    monkeypatch.setattr(main_text, "MOST_BLOCKS", 8)
+    assert main_text.main_blocks([*pages, None], model, {}) == whole
+    read = [main_text.blocks(page) for page in pages]
+    assert model.scores(read, {}, most=8) == pytest.approx(model.scores(read, {}, most=100))
