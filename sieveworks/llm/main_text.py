@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieveworks.session import stage
 from sieveworks.sources.tables import read_table
 
 SAMPLE_PAGES = 300
@@ -230,6 +231,17 @@ def _named_part(names: tuple[str, ...]) -> int | None:
     return 0 if plain & OTHER_PARTS else 1 if plain & MAIN_PARTS else None
 
 
+def _likely_part(block: Block, longest: int) -> int:
+    """A guess where no markup names main text: long texts without many links are, outside other named parts."""
+    names, text, linked = block
+    return int(_named_part(names) != 0 and linked < 0.5 and 2 * len(text) >= longest)
+
+
+def names_main_text(page: str | None) -> bool:
+    """Whether the markup of ``page`` names some block main text."""
+    return any(_named_part(names) for names, _, _ in blocks(page))
+
+
 def _set_anew(main: list[str], other: list[str], rng: np.random.Generator) -> list[tuple[Block, int]]:
     """A page's main text in another usual layout, among parts that are not."""
     def pick(texts, most):
@@ -250,15 +262,27 @@ def _set_anew(main: list[str], other: list[str], rng: np.random.Generator) -> li
 
 
 def train(pages: list[str], turns: int = 6, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Weights learnt from pages whose markup names parts, and from their texts set anew."""
+    """Weights learnt from pages whose markup names parts, and from their texts set anew.
+
+    If no page names its main text, the long texts of each page count as it.
+    Without such texts either, the weights find no main text anywhere.
+    """
     rng, examples, paths = np.random.default_rng(5), [], {}
-    for page in pages:
-        named = [(block, _named_part(block[0])) for block in blocks(page)[:MOST_BLOCKS]]
+    read = [[(block, _named_part(block[0])) for block in blocks(page)] for page in pages]
+    if not any(label for page in read for _, label in page):
+        for page in read:
+            longest = max((len(b[1]) for b, label in page if label != 0 and b[2] < 0.5), default=0)
+            page[:] = [(b, _likely_part(b, longest)) for b, _ in page]
+    for page in read:
+        first = next((k for k, (_, label) in enumerate(page) if label), 0) // MOST_BLOCKS * MOST_BLOCKS
+        named = page[first:first + MOST_BLOCKS]
         main, other = ([block[1] for block, label in named if label == k] for k in (1, 0))
         if main:
             examples += [[(b, label or 0) for b, label in named], _set_anew(main, other, rng), _set_anew(main, other, rng)]
     ready = [([_vector(b, paths) for b, _ in page], [label for _, label in page]) for page in examples]
     model = Labeller()
+    if not ready:
+        return model.w | {"out": np.zeros(2 * STATE), "bias": -np.ones(1)}
     first, second = ({k: np.zeros_like(v) for k, v in model.w.items()} for _ in range(2))
     step = 0
     for _ in range(turns):
@@ -290,11 +314,36 @@ def main_blocks(pages: list[str | None], model: Labeller, paths: dict) -> list[l
     return main
 
 
+def training_sample(pages: DataFrame, most: int) -> DataFrame:
+    """``html`` of the first ``most`` pages, by hash of their id, whose markup names main text.
+
+    Pages are read for it a share of all hashes at a time, until there are
+    enough.  If no page names its main text, the first ones of all are taken.
+    """
+    @F.pandas_udf("boolean")
+    def named(texts: pd.Series) -> pd.Series:
+        return texts.map(names_main_text).astype(bool)
+
+    placed = pages.filter("html is not null").select("page_id", "html", F.xxhash64("page_id").alias("place"))
+    share = 2 * most / max(1, placed.count())
+    while True:
+        part = placed.filter(F.col("place") < int((share - 0.5) * 2**64)) if share < 1 else placed
+        # Without one of these words in its markup no page names main text.
+        found = part.filter(F.lower("html").rlike("|".join(sorted(MAIN_PARTS)))).filter(named("html"))
+        n = found.select("place").count() if share < 1 else 0
+        if n >= most or share >= 1:
+            break
+        share *= 8
+    first = stage(found.orderBy("place", "page_id").limit(most).select("html"), "main-text")
+    return first if not first.isEmpty() else placed.orderBy("place", "page_id").limit(most).select("html")
+
+
 def extract(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """Main text of every page, its blocks in page order joined by one space.
 
     The labeller learns from at most ``sample_pages`` pages, the first by
-    hash of their id.  Null and empty pages, and pages without main text,
+    hash of their id whose markup names main text; if there are none, from
+    the long texts of others.  Null and empty pages, and pages without main text,
     give an empty text.  Repeated rows stay; other columns are not read.
     """
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -304,8 +353,7 @@ def extract(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
 
     rows = pages.select("page_id", "url", "html")
     sample = (
-        rows.filter("html is not null").withColumn("place", F.xxhash64("page_id"))
-        .orderBy("place", "page_id").limit(sample_pages).select("html").repartition(1)
+        training_sample(rows, sample_pages).repartition(1)
         .sortWithinPartitions("html").mapInPandas(learn, "name string, shape array<int>, values binary").collect()
     )
     weights = {row["name"]: np.frombuffer(row["values"], np.float32).reshape(row["shape"]) for row in sample}

@@ -261,3 +261,23 @@ def test_long_pages_are_labelled_as_a_whole(monkeypatch):
     assert main_text.main_blocks([*pages, None], model, {}) == whole
     read = [main_text.blocks(page) for page in pages]
     assert model.scores(read, {}, most=8) == pytest.approx(model.scores(read, {}, most=100))
+
+
+def test_labeller_learns_from_the_pages_that_name_main_text(spark):
+    rng = random.Random(8)
+
+    def page(k, tag):
+        return (f"<body><nav><ul><li><a>{prose(rng, 2)}</a></li></ul></nav><{tag}>"
+                + "".join(f"<p>text{k} {prose(rng, 40)}.</p>" for _ in range(4)) + f"</{tag}><footer>{prose(rng, 3)}</footer></body>")
+
+    rows = [(k, "u", page(k, "article" if k % 50 == 7 else "div")) for k in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    sample = {r.html for r in main_text.training_sample(pages, 5).collect()}
+    assert len(sample) == 5 and all("<article>" in html for html in sample)
+    assert main_text.training_sample(pages, 20).count() == 8
+    unnamed = pages.filter("page_id % 50 != 7")
+    assert main_text.training_sample(unnamed, 20).count() == 20
+    got = main_text.extract(unnamed, 20).collect()
+    assert sum(r.text.count(f"text{r.page_id} ") == 4 for r in got) > 0.95 * len(got)
+    nothing = main_text.Labeller(main_text.train(["<nav>a</nav>"]))
+    assert main_text.main_blocks(["<p>a b c</p>"], nothing, {}) == [[]]
