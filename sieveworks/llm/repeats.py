@@ -29,7 +29,8 @@ PART = 32
 ANCHOR_BITS = 1 << 28
 # Windows of a long text handled at a time, and bytes sorted at a time.
 TEXT_STEP, SORTED_BYTES = 1 << 20, 4 << 20
-# An anchor with more different segments is divided by a longer common part.
+# An anchor with more different segments is divided by a longer common part,
+# and a part with more different pieces by whole windows.
 CROWDED = 5_000
 SPANS = "doc_id long, start long, windows int"
 
@@ -215,6 +216,36 @@ def _divided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "start", "key", "segment"])
 
 
+def _first_places(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first place of each different piece, and the spans of its later places."""
+    firsts = stage(pieces.groupBy("key", "segment").agg(
+        F.min("doc_id").alias("doc_id"), F.min_by("start", F.struct("doc_id", "start")).alias("start"),
+        F.count(F.lit(1)).alias("n")), "repeats")
+    copied = firsts.filter("n > 1").select("key", "segment", F.col("doc_id").alias("first_doc"), F.col("start").alias("first_start"))
+    later = pieces.join(copied, ["key", "segment"]).filter("doc_id != first_doc or start != first_start").select(
+        "doc_id", "start", (F.length("segment") - (WINDOW - 1)).alias("windows"))
+    return firsts.select("doc_id", "start", "key", "segment"), later
+
+
+def settle_equal(pieces: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces still to be compared, at most ``most`` under one key, and spans found to be later copies.
+
+    Equal pieces are settled by their first place.  Where more than ``most``
+    different ones share a key, each window is settled by its own.
+    """
+    firsts, later = _first_places(pieces)
+    crowded = stage(firsts.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most).select("key"), "repeats")
+    if crowded.isEmpty():
+        return firsts, later
+    windows = (
+        firsts.join(crowded, "key")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length("segment") - WINDOW)))
+        .select("doc_id", (F.col("start") + F.col("at")).alias("start"), "key",
+                F.substring("segment", F.col("at") + 1, F.lit(WINDOW)).alias("segment"))
+    )
+    return firsts.join(crowded, "key", "left_anti"), later.unionByName(_first_places(windows)[1])
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Spans of windows that also start earlier: ``doc_id, start, windows``, in bytes.
 
@@ -284,8 +315,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     compared = single.join(texts.mapInPandas(cut, "doc_id long, start long, key long, segment binary"),
                            ["doc_id", "start", "key"]).dropDuplicates(["doc_id", "start", "key"])
     shape = "doc_id long, start long, key long, segment binary"
-    crowded = compared.filter(F.col("n") > CROWDED).drop("n").mapInPandas(_divided, shape)
-    grouped = compared.filter(F.col("n") <= CROWDED).drop("n").unionByName(crowded)
+    if single.filter(F.col("n") > CROWDED).isEmpty():
+        grouped = compared.drop("n")
+    else:
+        compared = stage(compared, "repeats")
+        pieces = stage(compared.filter(F.col("n") > CROWDED).drop("n").mapInPandas(_divided, shape), "repeats")
+        different, equal = settle_equal(pieces, CROWDED)
+        grouped, copies = compared.filter(F.col("n") <= CROWDED).drop("n").unionByName(different), copies.unionByName(equal)
     later = grouped.repartition("key").sortWithinPartitions("key").mapInPandas(_sorted_groups, SPANS)
     return copies.unionByName(later)
 

@@ -281,3 +281,16 @@ def test_labeller_learns_from_the_pages_that_name_main_text(spark):
     assert sum(r.text.count(f"text{r.page_id} ") == 4 for r in got) > 0.95 * len(got)
     nothing = main_text.Labeller(main_text.train(["<nav>a</nav>"]))
     assert main_text.main_blocks(["<p>a b c</p>"], nothing, {}) == [[]]
+
+
+def test_a_common_passage_leaves_few_pieces_to_compare(spark):
+    shared = prose(random.Random(3), 60).encode()[:107]
+    rows = [(k, 10, 1, shared) for k in range(50)] + [(k, 200, 2, shared[7:100] + b"%07d" % k) for k in range(40)]
+    rows += [(k, 400, 3, b"%03d" % k + shared[:97] + b"same") for k in range(30)]
+    pieces = spark.createDataFrame([(*row[:3], bytearray(row[3])) for row in rows], "doc_id long, start long, key long, segment binary")
+    left, later = repeats.settle_equal(pieces, most=35)
+    assert Counter(r.key for r in left.collect()) == {1: 1, 3: 30}
+    assert sorted(map(tuple, later.collect())) == [(k, 10, 8) for k in range(1, 50)]
+    left, later = repeats.settle_equal(pieces, most=20)
+    assert Counter(r.key for r in left.collect()) == {1: 1}
+    assert sorted(r.start + k for r in later.collect() if r.start > 200 for k in range(r.windows)) == [402] * 20 + [403] * 29 + [404] * 29
