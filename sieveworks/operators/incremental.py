@@ -70,3 +70,37 @@ def number_within_groups(df: DataFrame, group: list[str], order: list[Column], o
         .withColumn(out, number.cast("long"))
         .drop("_part", "_mid", "_first", "_offset", "_at", *[f"_in_{g}" for g in group])
     )
+
+
+# Running aggregates: how rows of one task are summed up, and how an earlier task's total joins in.
+_RUNNING = {"sum": (F.sum, lambda a, b: a + b), "xor": (F.bit_xor, lambda a, b: a.bitwiseXOR(b))}
+
+
+def running(df: DataFrame, group: list[str], order: list[Column], totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """``df`` with running totals within each group in ``order``, a row's own value included.
+
+    ``totals`` maps a new column to ``("sum" or "xor", column of whole
+    numbers)``.  As in :func:`number_within_groups`, a group is spread over
+    all tasks: each task adds up its own rows, and a table with one row per
+    (task, group) says what came before it.
+    """
+    keys = [F.col(g) for g in group]
+    placed = stage(
+        df.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}),
+        "running",
+    )
+    sums = placed.groupBy("_part", *group).agg(*[_RUNNING[how][0](of).alias(f"_{out}") for out, (how, of) in totals.items()])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(
+        F.col("_part").alias("_at"), *[F.col(g).alias(f"_in_{g}") for g in group],
+        *[F.coalesce(_RUNNING[how][0](f"_{out}").over(earlier), F.lit(0)).alias(f"_{out}") for out, (how, _) in totals.items()])
+    same = F.col("_part") == F.col("_at")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_in_{g}"))
+    within = Window.partitionBy("_part", *group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    own = placed.withColumns({out: _RUNNING[how][0](of).over(within) for out, (how, of) in totals.items()})
+    return own.join(before, same).select(
+        *[F.col(c) for c in df.columns],
+        *[_RUNNING[how][1](F.col(f"_{out}"), F.col(out)).cast("long").alias(out) for out, (how, _) in totals.items()])

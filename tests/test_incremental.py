@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sieveworks.operators.incremental import first_per_key, merge_keep_first, number_within_groups
+from sieveworks.operators.incremental import first_per_key, merge_keep_first, number_within_groups, running
 
 from helpers import rows_of
 
@@ -52,3 +52,14 @@ def test_numbering_survives_uneven_partitions(spark):
         stats = got.groupBy("g").agg(F.max("n").alias("hi"), F.count("*").alias("c")).collect()
         assert all(r["hi"] == r["c"] for r in stats)
         got.unpersist()
+
+
+def test_running_totals_span_tasks_in_a_hot_group(spark):
+    rows = [("hot", k, k * 7919 % 101 - 50, 1 << k % 60) for k in range(500)] + [("b", 1, 5, 3), (None, 2, 6, 1), (None, 1, 4, 7)]
+    df = spark.createDataFrame(rows, "name string, at long, value long, bits long").repartition(7)
+    got = running(df, ["name"], [F.col("at")], {"total": ("sum", "value"), "mix": ("xor", "bits")}).collect()
+    expected, so_far = {}, {}
+    for name, at, value, bits in sorted(rows, key=lambda r: (str(r[0]), r[1])):
+        total, mix = so_far.get(name, (0, 0))
+        so_far[name] = expected[name, at] = (total + value, mix ^ bits)
+    assert {(r.name, r.at): (r.total, r.mix) for r in got} == expected
