@@ -206,10 +206,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 
 def repeat_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mixed corpus itself: each row of ``docs`` as often as the mix takes it."""
-    copies = mix_sources(docs, seed=seed).groupBy("doc_id", "source").agg(F.max("copies").alias("_copies")).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_from"), "_copies").filter("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_from")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    mixed = mix_sources(docs, seed=seed).filter("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    taken = rows.join(mixed, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 10_000
 PASSES = 10
 KEEP_FROM = 0.3
-REMEMBERED_TOKENS = 400_000
+REMEMBERED_TOKENS = 100_000
 _REPEAT = 97  # bucket of a token followed by itself, whatever the token
 
 

@@ -23,7 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieveworks.llm.batches import slices
 from sieveworks.llm.graphs import components
+from sieveworks.operators.incremental import number_within_groups
 from sieveworks.session import stage
 from sieveworks.sources.tables import read_table
 
@@ -35,7 +37,7 @@ COMMON = 50
 SHINGLE_BITS, DOC_BITS = 1 << 24, 1 << 26
 # Largest set that is ever considered small, and the cost of comparing a pair in rows.
 MOST_SMALL, COMPARISON = 20, 10
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 class WordHashes(dict):
@@ -143,7 +145,7 @@ class NearCopies:
 
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = WordHashes()
-            for batch in batches:
+            for batch in slices(batches):
                 found = [shingles(text, hashes, width) for text in batch["text"]]
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"], "size": [len(x) for x in found],
@@ -158,7 +160,7 @@ class NearCopies:
 
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = WordHashes()
-            for batch in batches:
+            for batch in slices(batches):
                 rarest, subsets = [], []
                 for text in batch["text"]:
                     found = shingles(text, hashes, width)
@@ -181,11 +183,9 @@ class NearCopies:
 
         def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = WordHashes()
-            for batch in batches:
+            for batch in slices(batches):
                 batch = batch[has_bit(sent.value, batch["doc_id"].to_numpy() % DOC_BITS)]
-                for start in range(0, len(batch), 500):
-                    part = batch[start:start + 500]
-                    yield pd.DataFrame({"doc_id": part["doc_id"], "all": [shingles(t, hashes, width) for t in part["text"]]})
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "all": [shingles(t, hashes, width) for t in batch["text"]]})
 
         return self.docs.filter("doc_id is not null").mapInPandas(read, "doc_id long, all array<long>")
 
@@ -285,9 +285,20 @@ def near_copy_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT
 
 
 def keep_one_of_each(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest doc_id of each group, all columns as they were."""
-    rest = near_copy_groups(docs, width, percent).filter("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(rest, docs["doc_id"] == F.col("_copy"), "left_anti")
+    """One row of each group of near copies, all columns as they were.
+
+    The row with the smallest doc_id stays.  Rows that share a doc_id, or
+    have none, are documents of their own here: copies among them go, other
+    texts stay.  A copy without a doc_id goes before one that has one.
+    """
+    if docs.groupBy(docs["doc_id"]).agg(F.count(F.lit(1)).alias("rows")).filter((F.col("rows") > 1) | F.col("doc_id").isNull()).isEmpty():
+        groups = near_copy_groups(docs, width, percent)
+        copies = groups.filter("doc_id != component_id").select("doc_id")
+        return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].cast("long").alias("id"), docs["text"].alias("text"))
+    rows = stage(number_within_groups(rows, [], [F.col("id").asc_nulls_last(), F.xxhash64("text")], "doc_id"), "similarity")
+    first = near_copy_groups(rows, width, percent).filter("doc_id = component_id").select("doc_id")
+    return rows.join(first, "doc_id").select("row.*")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

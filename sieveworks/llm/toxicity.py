@@ -32,7 +32,7 @@ START = 4
 STRONG, WEAK, LEAST_CONTEXTS = 30.0, 6.0, 3
 FOLDS = 5
 N_FEATURES = 8
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 # "You" and "your" in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti tus usted".split())

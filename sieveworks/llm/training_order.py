@@ -13,6 +13,7 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ END_OF_TEXT = 50256
 SEQUENCE_TOKENS = 2048
 # Sequences in a shard: 32 MiB of two-byte IDs.
 SHARD_SEQUENCES = 8192
+# Sequences a task hands over at once: 1 MiB.
+HELD_SEQUENCES = 256
 PACKED = "part long, place long, n_tokens int, doc_ids array<long>, starts array<int>, tokens binary"
 
 
@@ -74,6 +77,15 @@ class Permutation:
         return self._walk(slot, back=True)
 
 
+@lru_cache(maxsize=1)
+def _encoding(ranks_file: bytes):
+    """The tokenizer of a rank file, built once per worker process."""
+    import tiktoken
+
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def pack(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
     """Documents as token sequences of ``length``, each scan task's own one after another.
 
@@ -85,10 +97,7 @@ def pack(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
         sent = docs.sparkSession.sparkContext.broadcast(lines.read())
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, sent.value.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encode = _encoding(sent.value).encode_ordinary
         part, place = TaskContext.get().partitionId(), 0
         held, ids, starts = array("H"), [], []
         for batch in batches:
@@ -106,7 +115,7 @@ def pack(docs: DataFrame, ranks_path: str, length: int) -> DataFrame:
                     if len(held) == length:
                         rows.append((part, place, length, ids, starts, held.tobytes()))
                         place, held, ids, starts = place + 1, array("H"), [], []
-                if len(rows) >= 2048:
+                if len(rows) >= HELD_SEQUENCES:
                     yield pd.DataFrame(rows, columns=["part", "place", "n_tokens", "doc_ids", "starts", "tokens"])
                     rows = []
             yield pd.DataFrame(rows, columns=["part", "place", "n_tokens", "doc_ids", "starts", "tokens"])

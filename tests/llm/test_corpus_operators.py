@@ -294,3 +294,23 @@ def test_a_common_passage_leaves_few_pieces_to_compare(spark):
     left, later = repeats.settle_equal(pieces, most=20)
     assert Counter(r.key for r in left.collect()) == {1: 1}
     assert sorted(r.start + k for r in later.collect() if r.start > 200 for k in range(r.windows)) == [402] * 20 + [403] * 29 + [404] * 29
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    rng = random.Random(12)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    rows = [(5, one, 1), (3, one + " end", 2), (3, two, 3), (3, two, 4), (None, two, 5), (None, three, 6), (None, three, 7), (9, None, 8), (9, None, 9)]
+    clashing = "doc_id long, text string, _copy long"
+    kept = similarity.keep_one_of_each(spark.createDataFrame(rows, clashing)).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", "", one + " end", two, three])
+    assert all(r.doc_id == 3 for r in kept if r.text in (one + " end", two))
+    plain = spark.createDataFrame([(5, one, 1), (3, one, 2), (4, None, 3)], clashing)
+    assert sorted(r._copy for r in similarity.keep_one_of_each(plain).collect()) == [2, 3]
+
+
+def test_mixed_corpus_repeats_rows_whatever_their_columns(spark):
+    rows = [(k, "word " * (k % 7 + 1), "ab"[k % 2], k) for k in range(200)] + [(None, "x y", None, 0), (300, None, "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies long")
+    got = Counter(r.doc_id for r in mixing.repeat_documents(docs).collect())
+    assert got == {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect() if r.copies}
+    assert mixing.repeat_documents(docs).columns == docs.columns
