@@ -157,6 +157,59 @@ def training_order(docs: DataFrame, ranks_path: str, seed: int = 11, length: int
     )
 
 
+def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write the rows of :func:`training_order` as one binary file per shard.
+
+    ``folder`` must be one that all executors and readers share.  A sequence
+    stands at its ``offset``, and nothing else is in the files.  A shard is
+    written under a name of its task's own and then renamed, so a task that
+    runs again, or twice at once, leaves the same file.  Returns ``shard,
+    path, first_slot, sequences``.
+    """
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        store, root = fs.FileSystem.from_uri(folder)
+        out, own, shard, first, last = None, None, None, 0, 0
+        for batch in batches:
+            for slot, at, tokens in zip(batch["slot"], batch["shard"], batch["tokens"]):
+                if out is None:
+                    store.create_dir(root)
+                    own, shard, first = f"{root}/.task-{TaskContext.get().taskAttemptId()}", int(at), int(slot)
+                    out = store.open_output_stream(own)
+                elif at != shard or slot != last + 1:
+                    raise ValueError("write_shards needs the rows as training_order returns them")
+                out.write(tokens)
+                last = int(slot)
+        if out is not None:
+            out.close()
+            store.move(own, f"{root}/{_shard_name(shard)}")
+            yield pd.DataFrame({"shard": [shard], "path": [f"{root}/{_shard_name(shard)}"], "first_slot": [first],
+                                "sequences": [last - first + 1]})
+
+    return stage(ordered.select("slot", "shard", "tokens").mapInPandas(
+        write, "shard int, path string, first_slot long, sequences long"), "shards")
+
+
+def _shard_name(shard: int) -> str:
+    return f"shard-{shard:08d}.bin"
+
+
+def read_from(folder: str, slot: int = 0, length: int = SEQUENCE_TOKENS, per_shard: int = SHARD_SEQUENCES) -> Iterator[np.ndarray]:
+    """The sequences from ``slot`` on, in training order, as a trainer reads them."""
+    from pyarrow import fs
+
+    store, root = fs.FileSystem.from_uri(folder)
+    while store.get_file_info(path := f"{root}/{_shard_name(slot // per_shard)}").is_file:
+        with store.open_input_file(path) as shard:
+            shard.seek(slot % per_shard * 2 * length)
+            while tokens := shard.read(2 * length):
+                yield np.frombuffer(tokens, np.uint16)
+                slot += 1
+        if slot % per_shard:
+            return
+
+
 def training_sequences(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """All documents as shuffled token sequences, ready for a trainer that only reads forward.
 

@@ -314,3 +314,16 @@ def test_mixed_corpus_repeats_rows_whatever_their_columns(spark):
     got = Counter(r.doc_id for r in mixing.repeat_documents(docs).collect())
     assert got == {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect() if r.copies}
     assert mixing.repeat_documents(docs).columns == docs.columns
+
+
+def test_shards_are_written_once_and_read_from_any_slot(docs, tmp_path):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], training_order.RANKS_FILE)
+    ordered = training_order.training_order(docs, ranks, length=64, per_shard=16)
+    rows = {r.slot: r.tokens for r in ordered.collect()}
+    for _ in range(2):  # a second run replaces each file by the same one
+        written = training_order.write_shards(ordered, str(tmp_path)).collect()
+    assert sum(r.sequences for r in written) == len(rows) and all(r.first_slot == r.shard * 16 for r in written)
+    assert sorted(p.name for p in tmp_path.iterdir() if p.suffix == ".bin") == sorted(os.path.basename(r.path) for r in written)
+    for start in (0, 5, 16, len(rows) - 1, len(rows)):
+        read = [tokens.tobytes() for tokens in training_order.read_from(str(tmp_path), start, 64, 16)]
+        assert read == [rows[slot] for slot in range(start, len(rows))]
