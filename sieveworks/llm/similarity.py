@@ -185,7 +185,8 @@ class NearCopies:
             hashes = WordHashes()
             for batch in slices(batches):
                 batch = batch[has_bit(sent.value, batch["doc_id"].to_numpy() % DOC_BITS)]
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "all": [shingles(t, hashes, width) for t in batch["text"]]})
+                if len(batch):
+                    yield pd.DataFrame({"doc_id": batch["doc_id"], "all": [shingles(t, hashes, width) for t in batch["text"]]})
 
         return self.docs.filter("doc_id is not null").mapInPandas(read, "doc_id long, all array<long>")
 
