@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sieveworks.operators import basket as bk
 from sieveworks.operators import catalog as cat
+from sieveworks.operators import catalog_basket
 from sieveworks.plans.catalog import recategorize_catalog
+from sieveworks.session import stage
 from sieveworks.sources.tables import read_table
 
 
@@ -32,6 +34,15 @@ def catalog_foods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.food_pools(foods.withColumnRenamed("id", "scenario_id")).withColumnRenamed("scenario_id", "id")
 
 
+def plan_catalog_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest balanced basket that the collected catalogue offers, as one row with its lines."""
+    foods = catalog_foods(spark, tables_dir).withColumn("shelf", F.element_at(F.split("category", " -> "), -1))
+    found = catalog_basket.best_basket(stage(foods.drop("category"), "basket"))
+    row = ("Optimal", float(found[0]), [tuple(line) for line in found[1].itertuples(index=False)]) if found else ("Infeasible", None, [])
+    return spark.createDataFrame(
+        [row], "status string, total_cost double, lines array<struct<id: string, name: string, kg: double, cost: double>>")
+
+
 def constraint_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pool foods each category or group minimum can draw on, and whether it applies."""
     return bk.constraint_coverage(_pools(spark, tables_dir), read_table(spark, tables_dir, "diet_constraints"))
