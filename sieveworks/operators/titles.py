@@ -34,12 +34,16 @@ def title_items(page: H.Element) -> list[str]:
     return H.attribute_values(page, "div", "data-title", ("data-testid", "titleItem"))
 
 
-def pass_titles(snapshots: DataFrame) -> DataFrame:
-    """Per stored pass: its run, feed, time and the array of distinct visible titles."""
+def visible_titles(snapshots: DataFrame) -> DataFrame:
+    """Every stored pass with the array of its distinct visible titles, repeated passes included."""
     raw = H.read_pages("html", title_items, "array<string>")
     cleaned = F.filter(F.transform(raw, trim_ws), lambda t: t != "")
-    parsed = snapshots.select("run_id", "feed", "pass_no", "captured_at", F.array_distinct(cleaned).alias("titles"))
-    return distinct_snapshots(parsed)
+    return snapshots.select("run_id", "feed", "pass_no", "captured_at", F.array_distinct(cleaned).alias("titles"))
+
+
+def pass_titles(snapshots: DataFrame) -> DataFrame:
+    """Per stored pass: its run, feed, time and the array of distinct visible titles."""
+    return distinct_snapshots(visible_titles(snapshots))
 
 
 def titles_of(parsed: DataFrame) -> DataFrame:

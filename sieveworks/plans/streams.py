@@ -26,17 +26,14 @@ def ingest_listings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_glob(tables_dir, "result_pages"),
         read_table(spark, tables_dir, "responses"),
         read_table(spark, tables_dir, "listings"),
-        os.path.join(root, "state"),
-        os.path.join(root, "checkpoint"),
+        root,
     )
 
 
 def collect_titles_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles each run collects when its snapshots arrive as a stream, with bounded per-run state."""
     root = scratch(spark, "collect_titles_stream")
-    return st.run_title_stream(
-        spark, table_glob(tables_dir, "title_snapshots"), os.path.join(root, "state"), os.path.join(root, "checkpoint")
-    )
+    return st.run_title_stream(spark, table_glob(tables_dir, "title_snapshots"), os.path.join(root, "checkpoint"))
 
 
 def ingest_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +44,5 @@ def ingest_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_glob(tables_dir, "responses"),
         read_table(spark, tables_dir, "site_documents"),
         read_table(spark, tables_dir, "catalog"),
-        os.path.join(root, "state"),
-        os.path.join(root, "checkpoint"),
+        root,
     )

@@ -39,22 +39,25 @@ def listing_articles(page: H.Element) -> list[dict]:
 ARTICLES = "array<struct<id: string, title: string, price: string, by_area: string, details: array<string>>>"
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Homes pages parsed where they are read: card count and typed cards per page.
-
-    Parsing happens before any shuffle, so only the small parsed rows move;
-    identical repeated pages (same crawl and page number) are then kept once.
-    """
+def page_rows(pages: DataFrame) -> DataFrame:
+    """Homes pages parsed where they are read: card count and typed cards per stored page."""
     with_arts = homes_pages(pages).select(
         "crawl_id", F.col("section").alias("segment"), "page_no", "fetched_at",
         H.read_pages("html", listing_articles, ARTICLES).alias("_articles"),
     )
-    parsed = with_arts.select(
+    return with_arts.select(
         "crawl_id", "segment", "page_no", "fetched_at",
         F.size("_articles").cast("int").alias("articles"),
         page_cards(F.col("_articles")).alias("cards"),
     )
-    return first_per_key(parsed, ["crawl_id", "page_no"], ["fetched_at"])
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """:func:`page_rows` with identical repeated pages (same crawl and page number) kept once.
+
+    Parsing happens before any shuffle, so only the small parsed rows move.
+    """
+    return first_per_key(page_rows(pages), ["crawl_id", "page_no"], ["fetched_at"])
 
 
 def pages_until_empty(pages: DataFrame, limits: dict[str, int] = PAGE_LIMITS) -> DataFrame:

@@ -1,69 +1,72 @@
 """Title collection from snapshots arriving as a stream.
 
-State per run: the run's first ``cap`` titles by (first pass, title) and
-the item count of every pass seen.  Because later-arriving passes can only
-lower a title's first pass, a title pushed out of the top ``cap`` never
-needs to come back, so the state stays bounded by the cap whatever order
-passes arrive in.  The result at any time is the batch rule applied to the
-state.
+Spark's state store keeps one record per run: its first ``cap`` titles by
+(first pass, title) and the item count of every pass seen.  Passes that arrive
+later can only lower a title's first pass, so a title pushed out of the top
+``cap`` never needs to come back, and the state stays bounded by the cap
+whatever order passes arrive in.  The result at any time is the batch rule
+applied to the stored state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sieveworks.operators import titles as tt
-from sieveworks.operators.ranking import ranked_per_group
 from sieveworks.schemas import TABLES
-from sieveworks.streaming.state import COMPACT_EVERY, compact_state, latest_per_key, read_state, write_state
 
-TITLE_STATE = "run_id STRING, title STRING, first_pass INT"
-PASS_STATE = "run_id STRING, feed STRING, pass_no INT, items BIGINT"
+RUN_STATE = "feed string, titles array<string>, first_passes array<int>, passes array<int>, items array<long>"
 
 
-def update_batch(batch: DataFrame, batch_id: int, state_root: str, cap: int | None = tt.CAP,
-                 compact_every: int = COMPACT_EVERY) -> None:
-    spark = batch.sparkSession
-    prev_passes = read_state(spark, state_root, "passes", PASS_STATE, before_batch=batch_id).drop("batch")
-    parsed = tt.pass_titles(batch).join(prev_passes.select("run_id", "pass_no"), ["run_id", "pass_no"], "left_anti")
-    new_passes = tt.items_of(parsed)
-    new_titles = tt.titles_of(parsed).select("run_id", "title", F.col("pass_no").alias("first_pass"))
-    touched = new_passes.select("run_id").distinct()
-    prev_titles = latest_per_key(
-        read_state(spark, state_root, "titles", TITLE_STATE, before_batch=batch_id), ["run_id"]
-    ).drop("batch").join(touched, "run_id", "left_semi")
-    combined = prev_titles.unionByName(new_titles).groupBy("run_id", "title").agg(
-        F.min("first_pass").cast("int").alias("first_pass")
-    )
-    if cap is not None:
-        combined = ranked_per_group(combined, ["run_id"], cap, [F.col("first_pass"), F.col("title")], "_r").drop("_r")
-    write_state(new_passes, state_root, "passes", batch_id)
-    write_state(combined, state_root, "titles", batch_id)
-    compact_state(spark, state_root, "passes", PASS_STATE, batch_id + 1, compact_every)
-    compact_state(spark, state_root, "titles", TITLE_STATE, batch_id + 1, compact_every, keys=["run_id"])
+def _keep_first_titles(cap: int | None):
+    """A function that adds a run's new passes to what is stored of the run."""
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        feed, titles, first_passes, passes, items = state.get if state.exists else (None, [], [], [], [])
+        first, seen = dict(zip(titles, first_passes)), dict(zip(passes, items))
+        for batch in batches:
+            for pass_no, name, shown in zip(batch["pass_no"], batch["feed"], batch["titles"]):
+                if pass_no in seen:
+                    continue  # a stored copy of the pass
+                seen[int(pass_no)], feed = len(shown), name if feed is None else max(feed, name)
+                for title in shown:
+                    first[title] = min(int(pass_no), first.get(title, int(pass_no)))
+        kept = sorted(first.items(), key=lambda found: (found[1], found[0]))[:cap]
+        state.update((feed, [t for t, _ in kept], [p for _, p in kept], list(seen), list(seen.values())))
+        yield pd.DataFrame({"run_id": [key[0]]})
+
+    return update
+
 
+def collected(spark: SparkSession, checkpoint: str, cap: int | None = tt.CAP, patience: int = tt.PATIENCE) -> DataFrame:
+    """Each run's titles as the state store of the stream at ``checkpoint`` has them now."""
+    runs = spark.read.format("statestore").load(checkpoint).select("key.run_id", "value.groupState.*")
+    firsts = runs.select("run_id", F.inline(F.arrays_zip(F.col("titles").alias("title"), F.col("first_passes").alias("first_pass"))))
+    passes = runs.select("run_id", "feed", F.inline(F.arrays_zip(F.col("passes").alias("pass_no"), F.col("items").alias("items"))))
+    return tt.collect_from(firsts.toDF("run_id", "title", "first_pass"), passes.toDF("run_id", "feed", "pass_no", "items"), cap, patience)
 
-def collected(spark: SparkSession, state_root: str, cap: int | None = tt.CAP,
-              patience: int = tt.PATIENCE) -> DataFrame:
-    firsts = latest_per_key(read_state(spark, state_root, "titles", TITLE_STATE), ["run_id"]).drop("batch")
-    passes = read_state(spark, state_root, "passes", PASS_STATE).drop("batch")
-    return tt.collect_from(firsts, passes, cap, patience)
 
+def run_title_stream(spark: SparkSession, snapshots_source: str, checkpoint: str, cap: int | None = tt.CAP,
+                     patience: int = tt.PATIENCE, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every snapshot file available now, then return each run's collected titles.
 
-def run_title_stream(spark: SparkSession, snapshots_source: str, state_root: str, checkpoint: str,
-                     cap: int | None = tt.CAP, patience: int = tt.PATIENCE,
-                     max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Process every snapshot file available now, then return each run's collected titles."""
+    Calling again with the same ``checkpoint`` goes on where the last call ended.
+    """
     reader = spark.readStream.schema(TABLES["title_snapshots"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        reader.parquet(snapshots_source)
-        .writeStream.foreachBatch(lambda df, bid: update_batch(df, bid, state_root, cap, compact_every))
+        tt.visible_titles(reader.parquet(snapshots_source)).select("run_id", "feed", "pass_no", "titles")
+        .groupBy("run_id")
+        .applyInPandasWithState(_keep_first_titles(cap), "run_id string", RUN_STATE, "update", GroupStateTimeout.NoTimeout)
+        .writeStream.format("noop").outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return collected(spark, state_root, cap, patience)
+    return collected(spark, checkpoint, cap, patience)

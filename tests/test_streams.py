@@ -1,5 +1,6 @@
 """Streams survive stops and restarts and end equal to their batch forms."""
 
+import functools
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,6 @@ from sieveworks.plans import ingest
 from sieveworks.streaming import listings as sl
 from sieveworks.streaming import products as sp
 from sieveworks.streaming import titles as st
-from sieveworks.streaming.state import compact_state, read_state, write_state
 
 from helpers import rows_of
 
@@ -42,38 +42,47 @@ def test_listing_stream_restart_equals_batch(spark, sf001, tmp_path):
     files = sorted(os.listdir(all_dir))
     responses = spark.read.parquet(f"{sf001}/responses.parquet")
     listings = spark.read.parquet(f"{sf001}/listings.parquet")
-    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
+    run = functools.partial(sl.run_listing_stream, spark, str(src), responses, listings, str(tmp_path / "stream"),
+                            max_files_per_trigger=1)
     for f in files[:2]:
         os.link(all_dir / f, src / f)
-    sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1, compact_every=2)
+    run()
     for f in files[2:]:
         os.link(all_dir / f, src / f)
-    out = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1,
-                                compact_every=2)
-    again = sl.run_listing_stream(spark, str(src), responses, listings, state, ck, max_files_per_trigger=1,
-                                  compact_every=2)
-    assert os.path.isdir(os.path.join(state, "_snapshots", "admitted"))
+    out, again = run(), run()
     cols = ["id", "title", "price", "price_mq", "rooms", "area", "url", "geo_id", "segment"]
     batch = ingest.ingest_listings(spark, sf001).select(*cols)
     assert out.select(*cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(out.select(*cols)).count() == 0
-    assert again.count() == out.count()
+    assert again.exceptAll(out).count() == 0 and again.count() == out.count()
     assert out.groupBy("segment", "id").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_crawl_without_its_first_page_counts_as_in_the_batch_job(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/result_pages.parquet").filter("site = 'homes'")
+    gap = pages.filter("page_no > 1")
+    none = spark.createDataFrame([], spark.read.parquet(f"{sf001}/listings.parquet").schema)
+    responses = spark.read.parquet(f"{sf001}/responses.parquet")
+    source, root = str(tmp_path / "src"), str(tmp_path / "stream")
+    expected = {(r.segment, r.id) for r in ingest.first_occurrences(ingest.kept_articles(gap)).collect()}
+    gap.coalesce(1).write.parquet(source)
+    got = {(r.segment, r.id) for r in sl.run_listing_stream(spark, source, responses, none, root).collect()}
+    assert got == expected and expected
+    pages.filter("page_no = 1").coalesce(1).write.mode("append").parquet(source)
+    got = {(r.segment, r.id) for r in sl.run_listing_stream(spark, source, responses, none, root).collect()}
+    assert got == {(r.segment, r.id) for r in ingest.first_occurrences(ingest.kept_articles(pages)).collect()}
+
+
 def test_title_stream_any_pass_order_equals_batch(spark, sf001, tmp_path):
     src = tmp_path / "src"
     split_table(f"{sf001}/title_snapshots.parquet", str(src), 5, order_key=["pass_no"], reverse=True)
-    state, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     for cap, patience in ((1400, 5), (40, 2)):
-        out = st.run_title_stream(spark, str(src), state + str(cap), ck + str(cap), cap, patience,
-                                  max_files_per_trigger=1, compact_every=2)
+        checkpoint = str(tmp_path / f"ck{cap}")
+        out = st.run_title_stream(spark, str(src), checkpoint, cap, patience, max_files_per_trigger=1)
         batch = tt.collect_titles(spark.read.parquet(f"{sf001}/title_snapshots.parquet"), cap, patience)
         assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
-        per_run = rows_of(
-            spark.read.parquet(os.path.join(state + str(cap), "titles")).groupBy("run_id", "batch").count()
-        )
-        assert max(r["count"] for r in per_run) <= cap
+        state = spark.read.format("statestore").load(checkpoint)
+        assert state.agg(F.max(F.size("value.groupState.titles"))).first()[0] <= cap
 
 
 def test_product_stream_admits_each_code_once(spark, sf001, tmp_path):
@@ -81,22 +90,10 @@ def test_product_stream_admits_each_code_once(spark, sf001, tmp_path):
     split_table(f"{sf001}/responses.parquet", str(src), 3, order_key=["requested_at"])
     docs = spark.read.parquet(f"{sf001}/site_documents.parquet")
     catalog = spark.read.parquet(f"{sf001}/catalog.parquet")
-    out = sp.run_product_stream(spark, str(src), docs, catalog, str(tmp_path / "state"), str(tmp_path / "ck"),
-                                max_files_per_trigger=1, compact_every=2)
+    out = sp.run_product_stream(spark, str(src), docs, catalog, str(tmp_path / "products"), max_files_per_trigger=1)
     assert out.groupBy("code").count().filter(F.col("count") > 1).count() == 0
     batch_codes = {r["id"] for r in rows_of(pc.build_catalog(spark, sf001))}
     # a code whose latest response succeeds is admitted by the stream at some batch
     assert batch_codes <= {r["id"] for r in rows_of(out)}
-
-
-def test_half_written_batch_is_written_again_and_snapshots_keep_one_version(spark, tmp_path):
-    root, shape = str(tmp_path), "run_id STRING, n INT"
-    broken = tmp_path / "t" / "batch=0" / "try=0"
-    spark.createDataFrame([("a", 9)], shape).write.parquet(str(broken))
-    (broken / "_SUCCESS").unlink()  # as a job leaves it that is stopped before its end
-    for batch in range(4):
-        for _ in range(2):  # the second call is a replay
-            write_state(spark.createDataFrame([("a", batch), ("a", batch)], shape).coalesce(1), root, "t", batch)
-        compact_state(spark, root, "t", shape, batch + 1, every=2, keys=["run_id"])
-    assert [r["n"] for r in rows_of(read_state(spark, root, "t", shape, before_batch=1))] == [0, 0]
-    assert [r["n"] for r in rows_of(read_state(spark, root, "t", shape))] == [3, 3]
+    again = sp.run_product_stream(spark, str(src), docs, catalog, str(tmp_path / "products"), max_files_per_trigger=1)
+    assert again.count() == out.count() and sp.dead_letters(spark, str(tmp_path / "products")).count() > 0
