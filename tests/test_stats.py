@@ -3,7 +3,9 @@
 import random
 import statistics
 
-from sieveworks.operators.stats import median_by
+from pyspark.sql import functions as F
+
+from sieveworks.operators.stats import median_by, value_range
 
 from helpers import rows_of
 
@@ -26,3 +28,14 @@ def test_median_by_matches_statistics(spark):
     assert set(got) == set(groups)
     for g, vals in groups.items():
         assert got[g] == (statistics.median(vals), len(vals))
+
+
+def test_only_the_middle_of_a_hot_group_is_sorted(spark):
+    rng = random.Random(3)
+    rows = [(None if k % 2 else "b", rng.choice([-1, 1]) * rng.lognormvariate(0, 4)) for k in range(4001)]
+    rows += [("edge", v) for v in (0.0, -0.5, 2.0, 1.9999999999999998, 1e305, -3e-310)] + [("two", 1.0), ("two", 1e9)]
+    got = {r["g"]: r["m"] for r in rows_of(median_by(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m"))}
+    assert got == {g: statistics.median(v for h, v in rows if h == g) for g in (None, "b", "edge", "two")}
+    values = sorted({v for _, v in rows})
+    places = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(value_range(F.col("v"))).collect()]
+    assert places == sorted(places) and len(set(places)) > 0.8 * len(places)
