@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sieveworks.functions.numbers import parse_locale_float
 from sieveworks.functions.text import trim_ws
 from sieveworks.operators import catalog as cat
 from sieveworks.operators import hierarchy as hi
+from sieveworks.operators import names
 from sieveworks.operators import nutrients as nu
 from sieveworks.operators.ranking import ranked_per_group as ranked_top_per_group
 from sieveworks.operators.incremental import first_per_key, unseen
@@ -281,6 +283,55 @@ def unrecognized_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy(F.desc("occurrences"), F.asc("label"))
 
 
+def match_foods(foods: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per distinct ``name`` of ``foods`` the catalogue product with the closest name, all NULL where none is close."""
+    foods = foods.select("name").distinct().withColumn("clean", names.clean_name("name"))
+    products = cat.first_products(catalog).select("id", "name", "price_per_kg")
+    vocabulary = products.select("id", names.clean_name("name").alias("word"))
+    found = names.closest(foods.select(F.col("clean").alias("name")), vocabulary).select(
+        F.col("name").alias("clean"), F.col("id").alias("product_id"), "score")
+    named = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price_per_kg")
+    return foods.join(found.join(named, "product_id"), "clean", "left").select(
+        "name", "product_id", "product_name", "price_per_kg", "score")
+
+
+def match_foods_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalogue product, and its price, that each planned food can be bought as."""
+    return match_foods(read_table(spark, tables_dir, "foods"), read_table(spark, tables_dir, "catalog"))
+
+
+# Terms of labels that are about a portion or a daily share, then minerals and vitamin C.
+MICRONUTRIENT_RULES = [
+    ("porzion", None), ("vnr", None), ("nrv", None), ("riferimento", None), ("calcio", "Calcio"), ("ferro", "Ferro"),
+    ("magnesio", "Magnesio"), ("potassio", "Potassio"), ("zinco", "Zinco"), ("vitamina c", "Vitamina C"),
+]
+
+
+def named_amounts(docs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Amounts in mg that the caller's label ``rules`` find in product documents, one per code and nutrient.
+
+    ``rules`` is a table of ``term, name, place`` as
+    :func:`names.named_by_rules` takes it.  The nutrition block's cells count;
+    where they give no amount, the nutrition table does.
+    """
+    entries = pd_.label_entries(docs).withColumn("nutrient", names.named_by_rules(F.col("label"), rules))
+    number = r"([0-9.,]+)(?U:\s*)"
+    unit = F.lower(F.regexp_extract("t", rf"(?i){number}(mg|g)", 2))
+    amount = parse_locale_float(F.regexp_extract("t", rf"(?i){number}(mg|g)", 1)) * F.when(unit == "g", 1000.0).otherwise(1.0)
+    amounts = entries.filter("nutrient is not null").withColumn("amount_mg", F.when(unit != "", amount)).filter("amount_mg is not null")
+    # 'cells' sorts before 'table', so the first origin is the cells' where they give any amount.
+    firsts = amounts.groupBy("code", "origin", "nutrient").agg(F.min_by("amount_mg", "pos").alias("amount_mg"))
+    per_code = firsts.groupBy("code").agg(F.min("origin").alias("origin"), F.collect_list(F.struct("origin", "nutrient", "amount_mg")).alias("found"))
+    return per_code.select("code", "origin", F.explode("found").alias("one")).filter("one.origin = origin").select(
+        "code", "one.nutrient", "one.amount_mg")
+
+
+def product_micronutrients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minerals and vitamin C of each product, named by a table of label rules."""
+    rules = spark.createDataFrame([(*rule, place) for place, rule in enumerate(MICRONUTRIENT_RULES)], "term string, name string, place int")
+    return named_amounts(pd_.parsed_documents(_latest(spark, tables_dir)), rules)
+
+
 def catalog_rows(docs: DataFrame, paths: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed product rows and the products rejected for having no nutrient."""
     fields = pd_.product_fields(docs)
