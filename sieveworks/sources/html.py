@@ -6,6 +6,7 @@ texts and attributes a job asks for leave the parser.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -73,10 +74,48 @@ class _Tree(HTMLParser):
         self.open[-1].inside.append(data)
 
 
+_TAG, _STOP = re.compile(r"<(?=[a-zA-Z/])"), re.compile(r"""[>"']""")
+
+
+# A plain tag, without < or > in its attributes; most pages have no others.
+_PLAIN = re.compile(r"""<[a-zA-Z/](?>[^<>"']+|"[^"<>]*"|'[^'<>]*')*+>""")
+
+
+def closed_tags(page: str) -> str:
+    """The page with the ``<`` of every tag that never ends written as ``&lt;``, without a last comment that never does.
+
+    Parsers look for the end of such a tag again and again, up to the end of
+    the page.  Here each stretch between quotes is looked at once.
+    """
+    if page.count("<") == len(_PLAIN.findall(page)):
+        return page
+    ends: dict[int, bool] = {}  # whether a tag that is outside quotes at this place ends
+    last = {sign: page.rfind(sign) for sign in "\"'>"}
+    tail = page[last[">"] + 1:].split("<!--")[0].replace("<", "&lt;")
+    kept, done, start, stop = [], 0, 0, None
+    for tag in _TAG.finditer(page, 0, last[">"] + 1):
+        at, passed = tag.end(), []
+        while at not in ends:
+            if stop is None or not start <= at <= stop.start():
+                start, stop = at, _STOP.search(page, at)
+            if stop is None or stop[0] == ">":
+                ends[at] = stop is not None
+            elif last[stop[0]] <= stop.start():
+                ends[at] = False
+            else:
+                passed.append(at)
+                at = page.index(stop[0], stop.end()) + 1
+        ends.update(dict.fromkeys(passed, ends[at]))
+        if not ends[at]:
+            kept += [page[done:tag.start()], "&lt;"]
+            done = tag.end()
+    return "".join([*kept, page[done:last[">"] + 1], tail])
+
+
 def parse(page: str | None) -> Element:
     """The page as a tree; comments are left out, and an unclosed tag ends with the one around it."""
     tree = _Tree()
-    tree.feed(page or "")
+    tree.feed(closed_tags(page or ""))
     tree.close()
     return tree.open[0]
 

@@ -1,5 +1,9 @@
 """Parsing of awkward pages and bodies, deep menus and large numbering; all inputs are made up for the test."""
 
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +12,7 @@ from sieveworks.operators.hierarchy import category_paths
 from sieveworks.operators.incremental import number_within_groups
 from sieveworks.operators.responses import is_json_object
 from sieveworks.operators.titles import title_items
+from sieveworks.sources import html as H
 from sieveworks.sources.html import parse
 from sieveworks.sources.listing_pages import listing_articles
 from sieveworks.sources.tables import read_table
@@ -51,3 +56,21 @@ def test_a_table_without_a_required_column_fails(spark, tmp_path):
     spark.createDataFrame([("1", "x")], "id string, name string").write.parquet(str(tmp_path / "catalog.parquet"))
     with pytest.raises(ValueError, match="url"):
         read_table(spark, str(tmp_path), "catalog")
+
+
+def test_tags_that_never_end_become_text_in_one_pass():
+    rng = random.Random(2)
+    for _ in range(3000):
+        page = "".join(rng.choice(["<", ">", '"', "'", "a", " ", "</", "<b ", "é"]) for _ in range(rng.randint(0, 14)))
+        expected = list(page)
+        for k, sign in enumerate(page):
+            if sign == "<" and (page[k + 1:k + 2].isalpha() or page[k + 1:k + 2] == "/") and page[k + 1:k + 2] != "é":
+                if not re.match(r"""<(?:"[^"]*"|'[^']*'|[^"'>])*>""", page[k:]):
+                    expected[k] = "&lt;"
+            elif sign == "<" and ">" not in page[k:]:
+                expected[k] = "&lt;"
+        assert H.closed_tags(page) == "".join(expected)
+    for piece in ("<p ", '<a b="', "<!-- ", "<li>x", "</a "):
+        started = time.process_time()
+        H.parse(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - started < 10  # reading each rest of the page again would take hours
