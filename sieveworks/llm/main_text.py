@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.session import stage
+from sieveworks.sources.html import closed_tags
 from sieveworks.sources.tables import read_table
 
 SAMPLE_PAGES = 300
@@ -72,7 +73,7 @@ def blocks(page: str | None) -> list[Block]:
     found: list[Block] = []
     path: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
-    linked, at, page = 0, 0, page or ""
+    linked, at, page = 0, 0, closed_tags(page or "")
 
     def close() -> None:
         nonlocal linked
