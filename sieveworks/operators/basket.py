@@ -154,6 +154,28 @@ def plan_summary(solutions: DataFrame) -> DataFrame:
     return solutions.filter(F.col("row_kind") == "summary").select("scenario_id", "status", "total_cost", "items")
 
 
+def without_each_requirement(pools: DataFrame, constraints: DataFrame, infeasible: DataFrame) -> DataFrame:
+    """For the ``infeasible`` scenarios, what leaving out any one requirement would do.
+
+    Each scenario is solved again once per (kind, name) of its constraints,
+    without these rows.  Such a variant is a scenario of its own, so all are
+    solved in parallel.
+    """
+    rows = constraint_rows(constraints).join(infeasible.select("scenario_id"), "scenario_id")
+    left_out = rows.select("scenario_id", F.col("kind").alias("without"), F.col("name").alias("named")).distinct().withColumn(
+        "variant", F.to_json(F.struct("scenario_id", "without", "named")))
+    others = rows.join(left_out, "scenario_id").filter(~(F.col("kind").eqNullSafe(F.col("without")) & F.col("name").eqNullSafe(F.col("named"))))
+    solved = plan_summary(solve_scenarios(
+        pools.join(left_out.select("scenario_id", "variant"), "scenario_id").drop("scenario_id").withColumnRenamed("variant", "scenario_id"),
+        others.select(F.col("variant").alias("scenario_id"), "kind", "name", "categories", "lower", "upper")))
+    # A scenario whose only requirement is left out is met by buying nothing.
+    found = left_out.join(solved.select(F.col("scenario_id").alias("variant"), "status", "total_cost"), "variant", "left")
+    return found.select(
+        "scenario_id", F.col("without").alias("kind"), F.col("named").alias("name"),
+        F.coalesce(F.col("status") == "Optimal", F.lit(True)).alias("solvable"),
+        F.when(F.col("status").isNull(), 0.0).otherwise(F.col("total_cost")).alias("total_cost"))
+
+
 def basket_lines(solutions: DataFrame) -> DataFrame:
     """Shopping lines of each optimal basket: foods above 1 g with grams, cost and nutrient amounts."""
     lines = solutions.filter((F.col("row_kind") == "line") & (F.col("kg") > bs.MIN_KG))

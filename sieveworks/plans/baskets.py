@@ -53,6 +53,14 @@ def plan_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.plan_summary(_solutions(spark, tables_dir))
 
 
+def explain_infeasible_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scenario without a basket and per requirement, whether leaving it out gives one, and at what cost."""
+    pools, constraints = stage(_pools(spark, tables_dir), "basket"), read_table(spark, tables_dir, "diet_constraints")
+    summary = bk.plan_summary(bk.solve_scenarios(pools, constraints))
+    infeasible = stage(summary.filter("status = 'Infeasible'").select("scenario_id"), "basket")
+    return bk.without_each_requirement(pools, constraints, infeasible)
+
+
 def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shopping lines of each optimal basket: kg, grams, cost and nutrient amounts."""
     return bk.basket_lines(_solutions(spark, tables_dir))
@@ -60,7 +68,7 @@ def basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def basket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each optimal basket's cost and nutrient totals beside the scenario's bounds."""
-    solutions = _solutions(spark, tables_dir).persist()
+    solutions = stage(_solutions(spark, tables_dir), "basket")
     return bk.basket_totals(
         bk.basket_lines(solutions), bk.plan_summary(solutions), read_table(spark, tables_dir, "diet_constraints")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieveworks.operators import market as mk
-from sieveworks.session import path_exists
+from sieveworks.session import path_exists, stage
 from sieveworks.sources.sinks import write_lines, write_new_version
 from sieveworks.sources.tables import read_table
 
@@ -46,6 +46,13 @@ def zone_medians_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price level of every zone by month, quarter and year, from summaries stored per day."""
+    summaries = stage(mk.daily_prices(_valid(spark, tables_dir)), "daily-prices")
+    day, year = F.col("first_seen"), F.date_format("first_seen", "yyyy")
+    return mk.prices_by_period(summaries, F.date_format(day, "yyyy-MM"), F.concat(year, F.lit("-Q"), F.quarter(day)), year)
+
+
 def zone_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median price per m² and number of to-renovate listings per zone."""
     return mk.zone_stats(_valid(spark, tables_dir))
