@@ -101,19 +101,45 @@ def test_edit_distance_and_leaks(spark, docs, nothing):
     assert decontamination.find_leaks(mine, bench.limit(0)).count() == 0 == decontamination.find_leaks(nothing, bench).count()
 
 
-def test_search_equals_scoring_everything(docs, rows):
+def test_search_equals_scoring_everything(docs, rows, nothing):
     texts = {k: Counter(w.lower() if w.isascii() else w.encode().lower().decode() for w in t.split())
              for k, t, *_ in rows if t is not None}
     mean = sum(c.total() for c in texts.values()) / len(texts)
     df = Counter(w for c in texts.values() for w in c)
     found = {}
-    for r in search.best_matches(docs, docs.filter("doc_id % 20 = 0"), k=5).collect():
-        found.setdefault(r.query_id, []).append((r.place, r.doc_id, round(r.score, 6)))
-    for q in (k for k in texts if k % 20 == 0 and texts[k]):
-        scores = {d: sum(math.log1p((len(texts) - df[w] + .5) / (df[w] + .5)) * c[w] * 2.2
-                         / (c[w] + 1.2 * (.25 + .75 * c.total() / mean)) for w in texts[q] if w in c) for d, c in texts.items() if d != q}
-        best = sorted(((-round(s, 6), d) for d, s in scores.items() if s > 0))[:5]
-        assert [-s for s, _ in best] == pytest.approx([s for *_, s in sorted(found[q])], abs=2e-6)
+    for r in search.best_matches(docs, docs.filter("doc_id % 3 = 0"), k=5).orderBy("query_id", "place").collect():
+        found.setdefault(r.query_id, []).append((round(r.score, 5), r.doc_id))
+    expected = {}
+    for q in (k for k in texts if k % 3 == 0):
+        scores = {d: math.fsum(math.log1p((len(texts) - df[w] + .5) / (df[w] + .5)) * c[w] * 2.2
+                               / (c[w] + 1.2 * (.25 + .75 * c.total() / mean)) for w in texts[q] if w in c)
+                  for d, c in texts.items() if d != q}
+        if best := sorted((-round(s, 5), d) for d, s in scores.items() if s > 0)[:5]:
+            expected[q] = [(-s, d) for s, d in best]
+    assert found == expected
+    assert search.best_matches(nothing, docs).count() == search.best_matches(docs, nothing).count() == 0
+
+
+def test_search_leaves_out_only_documents_under_the_known_score():
+    rng = np.random.default_rng(3)
+    vocabulary = np.arange(1, 400)
+    chance = 1 / vocabulary / (1 / vocabulary).sum()
+    docs = []
+    for k in range(900):
+        words, counts = np.unique(rng.choice(vocabulary, rng.integers(1, 80), p=chance), return_counts=True)
+        docs += [(k, words, counts), (1000 + k, words, counts)][:1 + (k % 9 == 0)]
+    shard = search.Shard(docs, vocabulary, np.log(1 / chance), 40.0)
+    for k in range(0, 900, 7):
+        query, scores = docs[k][1] - 1, np.zeros(len(docs))
+        for term in query:
+            at = slice(*shard.first[term:term + 2])
+            scores[shard.doc[at]] += shard.weight[at]
+        scores[k] = 0
+        order = np.lexsort((shard.ids, -scores))[:10]
+        for least in (0.0, scores[order[4]], scores[order[0]] + 1):
+            best, got = shard.search(query, 10, docs[k][0], least)
+            expected = [d for d in order if scores[d] >= least and scores[d] > 0]
+            assert best.tolist() == expected and got.tolist() == scores[expected].tolist()
 
 
 def test_training_order_is_a_permutation_and_round_trips(docs, rows, nothing):
