@@ -1,17 +1,16 @@
 """Document text to cloze flashcards.
 
 Paragraphs are cut from page text without gluing a whole document into one
-row: each page is split on its own, and a window over a document's pages
-decides whether the page break itself separates paragraphs.  Pieces are then
-grouped per paragraph, so a group is never larger than the paragraph it
-produces.
+row or task: each page is split on its own, and the two pages beside a page
+break decide whether it separates paragraphs.  Pieces are then grouped per
+paragraph, so a group is never larger than the paragraph it produces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +23,7 @@ from sieveworks.functions.text import (
     trim_ws,
     words,
 )
-from sieveworks.operators.incremental import first_per_key
+from sieveworks.operators.incremental import first_per_key, number_within_groups, running
 
 # A paragraph break: newline, any whitespace (possibly none), newline.
 PARAGRAPH_BREAK = r"(?U)\n\s*\n"
@@ -59,42 +58,34 @@ def split_paragraphs(pages: DataFrame) -> DataFrame:
     joined with a newline, so the break separates paragraphs when the
     whitespace around that newline holds another newline; a whole page of
     whitespace contributes the newline before it as context.  A running sum
-    of breaks over the document's pages gives every piece its paragraph.
+    of breaks gives every piece its paragraph; it is taken over ranges of
+    pages, so that a document with many pages is spread over all tasks.
     """
-    # one exchange by document serves the de-duplication, the page window and the paragraph grouping
-    by_doc = pages.select("doc_id", "page_no", "text").repartition("doc_id")
-    distinct = first_per_key(by_doc, ["doc_id", "page_no"], ["text"]).filter(F.col("text") != "")
-    split = distinct.select(
+    distinct = first_per_key(pages.select("doc_id", "page_no", "text"), ["doc_id", "page_no"], ["text"])
+    split = distinct.filter(F.col("text") != "").select(
         "doc_id", "page_no", F.split(F.col("text"), PARAGRAPH_BREAK, -1).alias("pieces")
-    ).withColumns(
-        {
-            "n": F.size("pieces"),
-            "head": F.col("pieces")[0],
-            "tail": F.element_at("pieces", -1),
-        }
     )
-    w = Window.partitionBy("doc_id").orderBy("page_no")
-    ordered = split.withColumns(
-        {
-            "_i": F.row_number().over(w),
-            "_prev_tail": F.lag("tail").over(w),
-            "_prev_n": F.lag("n").over(w),
-            "_is_last": F.lead("page_no").over(w).isNull(),
-        }
-    )
-    left_ctx = F.when((F.col("_prev_n") == 1) & (F.col("_i") > 2), F.lit("\n")).otherwise(F.lit(""))
-    right_ctx = F.when((F.col("n") == 1) & ~F.col("_is_last"), F.lit("\n")).otherwise(F.lit(""))
+    numbered = number_within_groups(split, ["doc_id"], [F.col("page_no")], "page")
+    ends = numbered.select(
+        "doc_id", "page", F.size("pieces").alias("n"),
+        F.col("pieces")[0].alias("head"), F.element_at("pieces", -1).alias("tail"),
+    ).withColumn("blank", (F.col("n") == 1) & (trim_ws(F.col("head")) == ""))
+    before = ends.select("doc_id", (F.col("page") + 1).alias("page"), F.col("tail").alias("_prev_tail"), F.col("blank").alias("_prev_blank"))
+    after = ends.select("doc_id", (F.col("page") - 1).alias("page"), F.lit(True).alias("_has_next"))
+    beside = ends.join(before, ["doc_id", "page"], "left").join(after, ["doc_id", "page"], "left")
+    left_ctx = F.when(F.col("_prev_blank") & (F.col("page") > 2), F.lit("\n")).otherwise(F.lit(""))
+    right_ctx = F.when(F.col("blank") & F.col("_has_next"), F.lit("\n")).otherwise(F.lit(""))
     junction = F.concat(left_ctx, F.col("_prev_tail"), F.lit("\n"), F.col("head"), right_ctx)
-    breaks = ordered.withColumn(
-        "_junction",
-        F.when(F.col("_i") > 1, junction.rlike(PARAGRAPH_BREAK).cast("int")).otherwise(F.lit(0)),
+    breaks = beside.select(
+        "doc_id", "page", (F.col("n") - 1).alias("_inside"),
+        (F.col("n") - 1 + F.when(F.col("page") > 1, junction.rlike(PARAGRAPH_BREAK).cast("int")).otherwise(F.lit(0))).alias("_breaks"),
     )
-    running = breaks.withColumn(
-        "_cum", F.sum(F.col("n") - 1 + F.col("_junction")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    first = running(breaks, ["doc_id"], [F.col("page")], {"_cum": ("sum", "_breaks")}).select(
+        "doc_id", "page", (F.col("_cum") - F.col("_inside")).alias("_first")
     )
-    pieces = running.select(
-        "doc_id", "page_no", F.posexplode("pieces").alias("k", "piece"), "_cum", "n"
-    ).withColumn("para", F.col("_cum") - (F.col("n") - 1) + F.col("k"))
+    pieces = numbered.join(first, ["doc_id", "page"]).select(
+        "doc_id", "page_no", "_first", F.posexplode("pieces").alias("k", "piece")
+    ).withColumn("para", F.col("_first") + F.col("k"))
     grouped = pieces.groupBy("doc_id", "para").agg(
         F.array_sort(F.collect_list(F.struct("page_no", "k", "piece"))).alias("_parts")
     )
@@ -102,10 +93,9 @@ def split_paragraphs(pages: DataFrame) -> DataFrame:
     text = F.regexp_replace(trim_ws(raw), "\n", " ")
     paras = grouped.select("doc_id", "para", text.alias("text")).withColumn("n_words", F.size(words(F.col("text"))))
     kept = paras.filter(F.col("n_words") >= MIN_WORDS)
-    wp = Window.partitionBy("doc_id").orderBy("para")
-    return kept.select(
+    return number_within_groups(kept, ["doc_id"], [F.col("para")], "para_no").select(
         "doc_id",
-        F.row_number().over(wp).cast("int").alias("para_no"),
+        F.col("para_no").cast("int").alias("para_no"),
         "text",
         F.col("n_words").cast("int").alias("n_words"),
     )

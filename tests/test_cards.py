@@ -1,6 +1,7 @@
 """Paragraph splitting, cloze repair and fallback, notes and dedupe."""
 
 import datetime
+import random
 
 import pytest
 
@@ -58,6 +59,17 @@ def test_matches_plain_split_on_stored_pages(spark, data_root, scale):
         assert all(n == len(t.split()) for _, t, n in got.get(doc_id, []))
 
 
+def test_one_document_of_many_pages(spark):
+    rng = random.Random(5)
+    parts = ["uno due tre quattro cinque sei", "sette otto nove dieci undici", "\n", " ", "\n\n", "\n \t\n", ""]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 7))) for _ in range(3000)]
+    stored = pages(spark, [(1, "p", k, text) for k, text in enumerate(texts)]).repartition(7)
+    expected = brute.paragraphs(texts)
+    got = sorted(rows_of(cd.split_paragraphs(stored)), key=lambda r: r["para_no"])
+    assert [r["para_no"] for r in got] == list(range(1, len(expected) + 1))
+    assert [r["text"] for r in got] == expected
+
+
 def test_fallback_and_notes(spark):
     drafts = spark.createDataFrame(
         [
