@@ -2,9 +2,12 @@
 
 import datetime
 
+import pytest
+
 from sieveworks.operators import market as mk
+from sieveworks.operators.catalog_basket import BALANCED_DAY
 from sieveworks.operators.responses import latest_response
-from sieveworks.plans import cards, catalog, daily, market
+from sieveworks.plans import baskets, cards, catalog, daily, market
 from sieveworks.schemas import TABLES
 from sieveworks.sources.tables import read_table
 
@@ -43,6 +46,26 @@ def test_market_day_screens_the_master_it_wrote(spark, sf001, tmp_path):
     assert again.ingest.master_path is None and again.screening.deals == 0
 
 
+def test_shop_day_buys_from_the_catalogue_it_wrote(spark, sf001, tmp_path):
+    pages, responses, docs, stored = (read_table(spark, sf001, n) for n in ("result_pages", "responses", "site_documents", "catalog"))
+    bought = daily.run_shop_day(pages, responses, docs, stored, str(tmp_path)).toPandas()
+    whole = spark.read.parquet(str(tmp_path / "catalogue")).toPandas().set_index("id")
+    assert whole.index.is_unique and set(whole["run"]) == {0, 1} and whole["backfilled"].any()
+    assert not whole.loc[whole["backfilled"], "category"].isin(["", "Nessuna", "N/A"]).any()
+
+    lines = bought.join(whole[["price_per_kg", "protein", "energy", "run"]], on="id")
+    assert lines["cost"].tolist() == pytest.approx((lines["kg"] * lines["price_per_kg"]).tolist())
+    assert (lines["added_today"] == (lines["run"] > 0)).all()
+    for name in ("protein", "energy"):
+        low, high = BALANCED_DAY.nutrients[name]
+        total = (lines["kg"] * lines[name] * 10).sum()
+        assert (low or 0) - 1e-5 <= total <= (high or float("inf")) + 1e-5
+    assert bought["cost"].sum() <= baskets.plan_catalog_basket(spark, sf001).first()["total_cost"] + 1e-6
+
+    nothing = daily.run_shop_day(pages.limit(0), responses.limit(0), docs.limit(0), stored.limit(0), str(tmp_path / "none"))
+    assert nothing.count() == 0
+
+
 def test_log_of_deliveries_keeps_the_first_message(spark, tmp_path):
     log, shape = str(tmp_path / "log"), "id string, message string"
     market.send_alerts(spark.createDataFrame([("a", "old")], shape), log, "1", lambda i, m: True)
