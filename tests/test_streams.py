@@ -73,6 +73,18 @@ def test_crawl_without_its_first_page_counts_as_in_the_batch_job(spark, sf001, t
     assert got == {(r.segment, r.id) for r in ingest.first_occurrences(ingest.kept_articles(pages)).collect()}
 
 
+def test_listing_stream_with_zones_too_many_to_send_to_every_task(spark, sf001, tmp_path):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = sl.run_listing_stream(spark, f"{sf001}/result_pages.parque[t]", spark.read.parquet(f"{sf001}/responses.parquet"),
+                                    spark.read.parquet(f"{sf001}/listings.parquet"), str(tmp_path / "stream"))
+        got = sorted((r.segment, r.id, r.url, r.geo_id) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == sorted((r.segment, r.id, r.url, r.geo_id) for r in ingest.ingest_listings(spark, sf001).collect()) and got
+
+
 def test_title_stream_any_pass_order_equals_batch(spark, sf001, tmp_path):
     src = tmp_path / "src"
     split_table(f"{sf001}/title_snapshots.parquet", str(src), 5, order_key=["pass_no"], reverse=True)
