@@ -27,8 +27,9 @@ PART = 32
 # Bits that mark repeated anchors: 32 MiB.  When it is full, segments that
 # occur once are compared too.
 ANCHOR_BITS = 1 << 28
-# Windows of a long text handled at a time, and bytes sorted at a time.
-TEXT_STEP, SORTED_BYTES = 1 << 20, 4 << 20
+# Windows of a long text handled at a time, and bytes sorted at a time, which
+# take about a hundred times their size in memory.
+TEXT_STEP, SORTED_BYTES = 1 << 20, 1 << 20
 # An anchor with more different segments is divided by a longer common part,
 # and a part with more different pieces by whole windows.
 CROWDED = 5_000

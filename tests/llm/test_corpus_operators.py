@@ -5,9 +5,11 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +186,18 @@ def test_repeats_equal_a_search_of_every_window(docs, rows, nothing, monkeypatch
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_comparing_many_segments_takes_little_memory():
+    text = np.random.default_rng(2).integers(97, 123, (20_000, 130)).astype(np.uint8)
+    segments = pd.DataFrame({"doc_id": np.arange(40_000), "start": 0, "key": np.arange(40_000) // 2,
+                             "segment": [row.tobytes() for row in text for _ in range(2)]})
+    tracemalloc.start()
+    spans = pd.concat(repeats._sorted_groups(segments[at:at + 10_000] for at in range(0, 40_000, 10_000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(spans["doc_id"]) == list(range(1, 40_000, 2)) and set(spans["windows"]) == {31}
+    assert peak < 200 << 20
+
+
 def test_suffix_order():
     rng = np.random.default_rng(1)
     for size in (1, 2, 50, 700):
