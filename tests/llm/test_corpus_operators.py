@@ -144,6 +144,24 @@ def test_search_leaves_out_only_documents_under_the_known_score():
             assert best.tolist() == expected and got.tolist() == scores[expected].tolist()
 
 
+def test_shards_hand_on_only_what_reaches_the_score_known_before(spark, monkeypatch):
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 30), k -> pmod(xxhash64(id, k), 500))) as text")
+    queries, handed_on, best = docs.filter("doc_id % 200 = 0"), [], search._best
+
+    def counted(found, k):
+        handed_on.append(found.count())
+        return best(found, k)
+
+    monkeypatch.setattr(search, "_best", counted)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one task for each file
+    try:
+        assert search.best_matches(docs.repartition(40), queries).count() == 20 * 10
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert handed_on[-1] < 20 * 10 * 20  # each of 40 shards has ten matches for every query
+
+
 def test_training_order_is_a_permutation_and_round_trips(docs, rows, nothing):
     for n in (1, 2, 3, 17, 1000):
         order = training_order.Permutation(n, seed=5)
