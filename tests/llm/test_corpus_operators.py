@@ -162,6 +162,41 @@ def test_shards_hand_on_only_what_reaches_the_score_known_before(spark, monkeypa
     assert handed_on[-1] < 20 * 10 * 20  # each of 40 shards has ten matches for every query
 
 
+@pytest.mark.parametrize("text", [
+    "concat_ws(' ', transform(sequence(1, 30), k -> pmod(xxhash64(id, k), 500)))",
+    "if(id % 2 = 0, 'one text with many copies', concat('one text with ', id))",
+])
+def test_matches_handed_on_do_not_grow_with_the_number_of_shards(spark, monkeypatch, text):
+    docs = spark.range(4000).selectExpr("id as doc_id", f"{text} as text")
+    queries, handed_on, best = docs.filter("doc_id % 200 = 0"), [], search._best
+
+    def counted(found, k):
+        handed_on.append(found.count())
+        return best(found, k)
+
+    def matches(files):
+        return sorted(map(tuple, search.best_matches(docs.repartition(files), queries).collect()))
+
+    expected = matches(1)
+    monkeypatch.setattr(search, "_best", counted)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one task for each file
+    try:
+        assert matches(160) == expected and len(expected) == 20 * 10
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert sum(handed_on) < 20 * 10 * 8
+
+
+def test_search_in_many_parts_equals_search_in_one(spark, docs, monkeypatch):
+    def matches():
+        return sorted(map(tuple, search.best_matches(docs, docs, k=4).collect()))
+
+    expected = matches()
+    monkeypatch.setattr(search, "FIRST_DOCS", 3)
+    assert matches() == expected
+
+
 def test_training_order_is_a_permutation_and_round_trips(docs, rows, nothing):
     for n in (1, 2, 3, 17, 1000):
         order = training_order.Permutation(n, seed=5)
